@@ -35,6 +35,9 @@ from clicksift.sources.signatures import read_signatures as split_signatures
 from clicksift.sources.signatures import rule_matchers
 from clicksift.sources.tables import TableDirectory
 from clicksift.sources.uploads import user_agent_lines
+from clicksift.streaming import sessions as streaming_sessions
+from clicksift.streaming import verdicts as streaming_verdicts
+from clicksift.streaming.sources import flat_stream, table_stream
 
 UA_DAYS = 20
 SESSION_DAYS = 3
@@ -544,3 +547,44 @@ def behavioral_review(spark, folder):
     write_csv_file(review, run_folder(spark, "review") + "/review.csv")
     return review
 
+
+
+# --- streams --------------------------------------------------------------------
+# Each stream consumes everything available (an "available now" trigger) with
+# its checkpoint and sink in a new run folder, then returns what it committed.
+
+def _run_stream(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_classify_hits(spark, folder):
+    t = tables(spark, folder)
+    base = run_folder(spark, "stream-verdicts")
+    raw = table_stream(t, "web_hits")
+    hits = raw.select("hit_id", "timestamp", F.col(hit_source.DEFAULT_FIELDS.useragent_path).alias("useragent"))
+    _run_stream(streaming_verdicts.stream_classify_hits(hits, _rules(spark, folder), f"{base}/sink",
+                                                        f"{base}/checkpoint", available_now=True))
+    return streaming_verdicts.classified_hits(spark, f"{base}/sink")
+
+
+def stream_new_bot_detection(spark, folder):
+    t = tables(spark, folder)
+    base = run_folder(spark, "stream-discovery")
+    streams = [table_stream(t, table).select(F.col(hit_source.DEFAULT_FIELDS.useragent_path).alias("useragent"),
+                                             "timestamp")
+               for table in hit_source.SITE_TABLES.values()]
+    hits = reduce(DataFrame.unionByName, streams)
+    _run_stream(streaming_verdicts.stream_new_bots(hits, _keys(spark, folder), _rules(spark, folder),
+                                                   f"{base}/sink", f"{base}/checkpoint", available_now=True))
+    return streaming_verdicts.new_bots(spark, f"{base}/sink")
+
+
+def stream_sessionize(spark, folder):
+    t = tables(spark, folder)
+    base = run_folder(spark, "stream-sessions")
+    hits = flat_stream(table_stream(t, "web_hits"))
+    _run_stream(streaming_sessions.stream_sessions(hits, f"{base}/state", f"{base}/checkpoint",
+                                                   available_now=True))
+    return streaming_sessions.sessions(spark, f"{base}/state")

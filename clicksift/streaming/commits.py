@@ -1,0 +1,71 @@
+"""Exactly-once output of ``foreachBatch`` streams.
+
+Each micro-batch writes its parts (sink rows, operator state) to staging
+folders and renames each to ``<root>/<part>/batch_id=<n>``; a marker
+``<root>/_commits/<n>`` written last commits the batch. A replayed batch
+finds its marker and writes nothing; a batch replayed after a crash between
+renames rewrites only the parts that are missing, which hold the same rows
+since the source replays the same input. Readers take the batch folders up
+to the last marker, so they never see a partial batch.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clicksift.sources.tables import filesystem
+
+
+def _hpath(spark: SparkSession, p: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p)
+
+
+def last_committed(spark: SparkSession, root: str) -> int | None:
+    fs, path = filesystem(spark, f"{root}/_commits")
+    if not fs.exists(path):
+        return None
+    ids = [int(s.getPath().getName()) for s in fs.listStatus(path) if s.getPath().getName().isdigit()]
+    return max(ids) if ids else None
+
+
+def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    fs, path = filesystem(spark, f"{root}/_commits/{batch_id}")
+    return fs.exists(path)
+
+
+def commit(spark: SparkSession, root: str, batch_id: int, parts: dict[str, DataFrame]) -> bool:
+    """Write the parts of one batch and commit it. Returns False when the
+    batch had already been committed."""
+    if is_committed(spark, root, batch_id):
+        return False
+    for name, df in parts.items():
+        fs, target = filesystem(spark, f"{root}/{name}/batch_id={batch_id}")
+        if fs.exists(target):
+            continue
+        staging = f"{root}/_staging/{name}-{batch_id}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(staging)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(_hpath(spark, staging), target):
+            raise OSError(f"could not move {staging} to {target}")
+    fs, marker = filesystem(spark, f"{root}/_commits/{batch_id}")
+    fs.mkdirs(marker)
+    return True
+
+
+def read_part(spark: SparkSession, root: str, name: str, schema,
+              only_batch: int | None = None) -> DataFrame:
+    """Rows of one part over the committed batches (or one of them), with
+    the ``batch_id`` they came from."""
+    last = last_committed(spark, root)
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    fs, path = filesystem(spark, f"{root}/{name}")
+    if last is None or not fs.exists(path):
+        return spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(f"{root}/{name}")
+    if only_batch is not None:
+        return df.where(F.col("batch_id") == only_batch)
+    return df.where(F.col("batch_id") <= last)
