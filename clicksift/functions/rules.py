@@ -32,8 +32,6 @@ from clicksift.functions.useragent import UNICODE_NOCASE
 # Largest pattern string put into one ``rlike``; class-file string constants
 # must stay below 64 KiB.
 MAX_PATTERN_CHARS = 20_000
-# Runs of taxonomy rules whose categories are searched behind one gate.
-RUNS_PER_GATE = 16
 
 _LITERAL_CHARS = frozenset("abcdefghijklmnopqrstuvwxyz0123456789 _/,;:=-'\"!@%&~<>")
 _QUANTIFIERS = frozenset("?*+{")
@@ -54,10 +52,72 @@ def needs_own_pattern(pattern: str) -> bool:
     return bool(_NEEDS_OWN_PATTERN.search(pattern))
 
 
+def _scan(pattern: str):
+    """Yield ``(index, char, depth)`` for characters outside escapes and
+    character classes; depth counts open groups before the character."""
+    depth, in_class, i = 0, False, 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\":
+            i += 2
+            continue
+        if in_class:
+            in_class = ch != "]"
+        elif ch == "[":
+            in_class = True
+            if pattern[i + 1:i + 2] == "]":
+                i += 1
+        else:
+            if ch == ")":
+                depth -= 1
+            yield i, ch, depth
+            if ch == "(":
+                depth += 1
+        i += 1
+
+
+def has_top_level_bar(pattern: str) -> bool:
+    """True when ``|`` splits the whole pattern (outside groups and classes)."""
+    return any(ch == "|" and d == 0 for _, ch, d in _scan(pattern))
+
+
+def split_top_level(pattern: str) -> list[str]:
+    """``a|b`` as ``[a, b]``: a search for the whole is a search for either."""
+    cuts = [i for i, ch, d in _scan(pattern) if ch == "|" and d == 0]
+    if not cuts:
+        return [pattern]
+    bounds = [-1] + cuts + [len(pattern)]
+    return [pattern[bounds[k] + 1:bounds[k + 1]] for k in range(len(bounds) - 1)]
+
+
+def leading_lookarounds(pattern: str) -> tuple[str, str]:
+    """Split leading ``(?=..)``/``(?!..)`` groups from the rest of a pattern."""
+    end = 0
+    while pattern.startswith(("(?=", "(?!"), end):
+        close = next((i for i, ch, d in _scan(pattern[end:]) if ch == ")" and d == 0), None)
+        if close is None:
+            break
+        end += close + 1
+    return pattern[:end], pattern[end:]
+
+
+def guarded(pattern: str) -> str:
+    """A pattern equal to ``pattern`` that fails fast where it cannot match:
+    when leading lookarounds are followed by a literal, that literal is
+    checked first, so ``(?=.*probe)uptime`` scans ahead only where
+    ``uptime`` starts."""
+    looks, rest = leading_lookarounds(pattern)
+    if not looks:
+        return pattern
+    prefix, _ = literal_prefix(rest)
+    return f"(?={rest[:len(prefix)]}){pattern}" if prefix else pattern
+
+
 def literal_prefix(pattern: str) -> tuple[str, str]:
     """Split a pattern into a lower-cased literal prefix and the remaining
-    regex. Anchored patterns and patterns with ``|`` have no prefix."""
-    if pattern.startswith("^") or "|" in pattern:
+    regex. Anchored patterns and patterns with a top-level ``|`` have no
+    prefix."""
+    if pattern.startswith("^") or has_top_level_bar(pattern):
         return "", pattern
     i = 0
     while i < len(pattern):
@@ -106,7 +166,7 @@ def _alternation(patterns: list[str]) -> str:
         if prefix:
             trie.add(prefix, tail)
         else:
-            trie.add("", tail)
+            trie.add("", guarded(tail))
     return trie.regex()
 
 
@@ -115,10 +175,17 @@ def combined_patterns(patterns, max_chars: int = MAX_PATTERN_CHARS) -> list[str]
     such that a string matches one of them exactly when it matches one of
     ``patterns``. Empty patterns are ignored."""
     merged, own = [], []
-    for p in sorted(set(patterns), key=lambda p: (literal_prefix(p)[0], p)):
+    pieces = set()
+    for p in set(patterns):
         if not p:
             continue
-        (own if needs_own_pattern(p) else merged).append(p)
+        if needs_own_pattern(p):
+            own.append(p)
+        else:
+            pieces.update(x for x in split_top_level(p) if x)
+    for p in sorted(pieces, key=lambda p: (literal_prefix(p)[0], p)):
+        merged.append(p)
+    own.sort()
     out, batch, size = [], [], 0
     for p in merged:
         if batch and size + len(p) + 8 > max_chars:
@@ -154,14 +221,7 @@ class RuleMatcher:
     def vote(self, ua: Column) -> Column:
         return any_match(ua, self.patterns)
 
-    def category(self, ua: Column) -> Column:
-        """Category of the matching rule with the lowest priority, ties to the
-        lowest rule id; ``''`` when no rule matches or its category is null.
-
-        Rules are taken in that order and consecutive rules with the same
-        category form one run; the first run that matches decides. Runs are
-        grouped behind a gate pattern so a UA tries a few gates and the runs
-        of one group, not every rule."""
+    def _runs(self) -> list[tuple[str, list[str]]]:
         runs: list[tuple[str, list[str]]] = []
         for r in self.rules:
             cat = r.category or ""
@@ -169,22 +229,82 @@ class RuleMatcher:
                 runs[-1][1].append(r.pattern)
             else:
                 runs.append((cat, [r.pattern]))
-        groups = [runs[i:i + RUNS_PER_GATE] for i in range(0, len(runs), RUNS_PER_GATE)]
-        expr = None
-        for group in groups:
-            inner = None
-            for cat, pats in group:
-                cond = any_match(ua, pats)
-                inner = F.when(cond, F.lit(cat)) if inner is None else inner.when(cond, F.lit(cat))
-            if len(group) > 1:
-                gate = any_match(ua, [p for _, pats in group for p in pats])
-                branch_cond, branch_val = gate, inner.otherwise(F.lit(""))
-                expr = (F.when(branch_cond, branch_val) if expr is None
-                        else expr.when(branch_cond, branch_val))
-            else:
-                cat, pats = group[0]
-                cond = any_match(ua, pats)
-                expr = F.when(cond, F.lit(cat)) if expr is None else expr.when(cond, F.lit(cat))
-        if expr is None:
+        return runs
+
+    def category(self, ua: Column) -> Column:
+        """Category of the matching rule with the lowest priority, ties to the
+        lowest rule id; ``''`` when no rule matches or its category is null.
+
+        Rules are taken in that order and consecutive rules with the same
+        category form one run; the first run that matches decides. When every
+        rule is position-safe (:func:`position_safe`), one regex finds that
+        run: the UA is prefixed with a fixed pad, and alternative ``k`` looks
+        past the pad for run ``k`` and then consumes ``k`` pad characters, so
+        the length of the match is the run's number. Otherwise the runs are
+        searched by halves with one folded pattern per half."""
+        runs = self._runs()
+        if not runs:
             return F.lit("")
-        return F.coalesce(expr.otherwise(F.lit("")), F.lit(""))
+        every = [p for _, pats in runs for p in pats]
+        if all(position_safe(p) for p in every):
+            found = _first_run_by_length(ua, runs)
+        else:
+            found = _first_run_by_halves(ua, runs)
+        return F.when(any_match(ua, every), F.coalesce(found, F.lit(""))).otherwise(F.lit(""))
+
+
+# Pad put before a UA to number the alternatives of a first-match pattern.
+PAD_CHARS = 255
+_POSITION_UNSAFE = re.compile(r"\\[AGZz]|\(\?<[=!]|\(\?[a-zA-Z-]*m")
+
+
+def position_safe(pattern: str) -> bool:
+    """True when a rule cannot tell whether characters precede the UA: no
+    lookbehind, no anchor other than a leading ``^``, no multi-line flag."""
+    if needs_own_pattern(pattern) or _POSITION_UNSAFE.search(pattern):
+        return False
+    body = pattern[1:] if pattern.startswith("^") else pattern
+    return not any(ch in "^$" for _, ch, _ in _scan(body))
+
+
+def _run_alternative(pats: list[str], k: int) -> str:
+    inner = []
+    for p in pats:
+        for piece in split_top_level(p):
+            if piece.startswith("^"):
+                inner.append(piece[1:])
+                continue
+            inner.append("[\\s\\S]*?(?:" + guarded(piece) + ")")
+    return "(?=[\\s\\S]{%d}(?:%s))[\\s\\S]{%d}" % (PAD_CHARS, "|".join(inner), k)
+
+
+def _first_run_by_length(ua: Column, runs) -> Column:
+    subject = F.concat(F.lit("\u0000" * PAD_CHARS), ua)
+    chunks, chunk, size = [], [], 0
+    for cat, pats in runs:
+        alt_size = sum(len(p) for p in pats) + 40 * len(pats) + 40
+        if chunk and (len(chunk) == PAD_CHARS or size + alt_size > MAX_PATTERN_CHARS):
+            chunks.append(chunk)
+            chunk, size = [], 0
+        chunk.append((cat, pats))
+        size += alt_size
+    chunks.append(chunk)
+    expr = None
+    for chunk in chunks:
+        alternatives = [_run_alternative(pats, k + 1) for k, (_, pats) in enumerate(chunk)]
+        pattern = UNICODE_NOCASE + "^(?:" + "|".join(alternatives) + ")"
+        index = F.length(F.regexp_extract(subject, pattern, 0))
+        cats = F.array(*[F.lit(c) for c, _ in chunk])
+        value = F.when(index > 0, F.element_at(cats, index))
+        expr = value if expr is None else F.coalesce(expr, value)
+    return expr
+
+
+def _first_run_by_halves(ua: Column, runs) -> Column:
+    if len(runs) == 1:
+        cat, pats = runs[0]
+        return F.when(any_match(ua, pats), F.lit(cat))
+    mid = len(runs) // 2
+    left = [p for _, pats in runs[:mid] for p in pats]
+    return F.when(any_match(ua, left), _first_run_by_halves(ua, runs[:mid])).otherwise(
+        _first_run_by_halves(ua, runs[mid:]))

@@ -54,5 +54,8 @@ def allowlisted(ua: Column) -> Column:
 
 
 def keyword_vote(ua: Column) -> Column:
-    """Vote of the fixed keyword detector."""
-    return search(ua, KEYWORD_PATTERN)
+    """Vote of the fixed keyword detector. The alternatives are folded by
+    their literal prefixes (see :mod:`clicksift.functions.rules`), which
+    answers the same yes/no search with fewer steps per position."""
+    from clicksift.functions.rules import any_match
+    return any_match(ua, KEYWORD_ALTERNATIVES)

@@ -114,6 +114,14 @@ def classify(df: DataFrame, ua_col: str, detectors: list[Detector], min_votes: i
     return out.withColumn("category", category)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over two tasks per core. Regex votes cost far
+    more CPU than their input's bytes suggest, and adaptive execution would
+    otherwise pack a few megabytes of distinct UAs into a single task."""
+    n = max(2 * df.sparkSession.sparkContext.defaultParallelism, 1)
+    return df.repartition(n)
+
+
 def classify_user_agents(uas: DataFrame, rules: DataFrame, min_votes: int = 1,
                          ua_col: str = "User_agent") -> DataFrame:
     """Verdicts with the built-in detectors and the taxonomy categorizer."""
@@ -133,7 +141,7 @@ def classify_rows(df: DataFrame, ua_col: str, rules: DataFrame | None = None, mi
     a hot UA on the row side otherwise."""
     if detectors is None:
         detectors, categorizer = builtin_detectors(rules)
-    verdicts = classify(df.select(F.col(ua_col).alias("__ua")).distinct(), "__ua",
+    verdicts = classify(spread(df.select(F.col(ua_col).alias("__ua")).distinct()), "__ua",
                         detectors, min_votes, categorizer)
     joined = df.join(verdicts, F.col(ua_col).eqNullSafe(F.col("__ua")), "left")
     return joined.drop("__ua")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from clicksift.functions.useragent import ua_key
 from clicksift.operators.agents import canonical_user_agents, first_seen_user_agents, union_available
-from clicksift.operators.classify import Categorizer, Detector, builtin_detectors, classify
+from clicksift.operators.classify import Categorizer, Detector, builtin_detectors, classify, spread
 from clicksift.operators.reports import DELTA_WARNING_ROWS, VERDICT_COLUMNS, bot_delta
 from clicksift.plans.workspace import materialize
 from clicksift.sinks.files import publish, write_csv_file
@@ -79,7 +79,7 @@ def discover_new_bots(tables, rules: DataFrame, as_of: dt.date, days: int = 20,
     keys = known_bot_keys(registry)
     candidates, skipped = candidate_user_agents(tables, keys, as_of, days,
                                                 table_names or list(SITE_TABLES.values()), fields, spelling)
-    candidates = materialize(candidates)
+    candidates = materialize(spread(candidates))
     n_candidates = candidates.count()
     if detectors is None:
         detectors, default_categorizer = builtin_detectors(rules)

@@ -184,7 +184,7 @@ def _web_user_agents(spark, folder, keep_null: bool) -> DataFrame:
     uas = _web(spark, folder).select(F.col(hit_source.DEFAULT_FIELDS.useragent_path).alias("User_agent"))
     if not keep_null:
         uas = uas.where(F.col("User_agent").isNotNull())
-    return materialize(uas.distinct())
+    return materialize(cls.spread(uas.distinct()))
 
 
 def allowlist_match(spark, folder):
@@ -270,7 +270,7 @@ def bot_hits_by_category(spark, folder):
 
 def _ua_list_verdicts(spark, folder) -> DataFrame:
     lines = user_agent_lines(tables(spark, folder).read("ua_list"))
-    uas = materialize(lines.select(F.col("user_agent").alias("User_agent")).distinct())
+    uas = materialize(cls.spread(lines.select(F.col("user_agent").alias("User_agent")).distinct()))
     return cls.classify_user_agents(uas, _rules(spark, folder))
 
 

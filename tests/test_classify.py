@@ -225,3 +225,22 @@ def test_python_detector_failure_is_no_vote(spark):
 def test_builtin_detector_order(spark, rules):
     names = [n for n, _ in builtin_detectors(rules)[0]]
     assert names == ["taxonomy", "crawler_list", "catalogue", "keyword"]
+
+
+def test_both_category_searches_agree(spark, tables_root):
+    """The one-regex first-run search equals the search by halves, and a
+    rule set with a lookbehind takes the halves path."""
+    from clicksift.functions.rules import _first_run_by_halves, _first_run_by_length, position_safe
+    folder = f"{tables_root}/sf0.01"
+    matcher = rule_matchers(spark.read.parquet(f"{folder}/ua_rules.parquet"))["taxonomy"]
+    runs = matcher._runs()
+    uas = (spark.read.parquet(f"{folder}/web_hits.parquet")
+           .select(F.col("_ridgeline.device.useragent").alias("ua")).distinct())
+    ua = F.col("ua")
+    rows = uas.select(F.coalesce(_first_run_by_length(ua, runs), F.lit("")).alias("a"),
+                      F.coalesce(_first_run_by_halves(ua, runs), F.lit("")).alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
+    assert not position_safe("(?<=x)bot") and position_safe("^curl/")
+    lookbehind = RuleMatcher([Rule(1, 1, "(?<=;)bot", "A"), Rule(2, 2, "bot", "B")])
+    df = spark.createDataFrame([("x;bot",), ("xbot",), ("none",)], "ua string")
+    assert [r.c for r in df.select(lookbehind.category(F.col("ua")).alias("c")).collect()] == ["A", "B", ""]
