@@ -16,7 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+from clicksift.plans.workspace import materialize
+
+MAX_BUCKETS = 256
+# Values per window partition that one task sorts comfortably.
+ROWS_PER_BUCKET = 2_000_000
 MAX_KEYS = 1_000
 
 
@@ -43,19 +47,32 @@ def value_counts(long: DataFrame, key: str, value: str) -> DataFrame:
     return long.groupBy(key, value).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def cumulative_counts(counts: DataFrame, key: str, value: str, buckets: int = DEFAULT_BUCKETS,
+def cumulative_counts(counts: DataFrame, key: str, value: str, buckets: int | None = None,
                       order: list[str] | None = None) -> DataFrame:
     """Add ``cum_le`` (rows of the key ordered at or before this row) and
     ``n`` (rows of the key) to ``key, value, cnt`` rows. ``order`` breaks
     ties among rows with equal values, so each row then gets its own
-    position; without it, values must be distinct per key."""
-    probs = [i / buckets for i in range(1, buckets)]
-    edge_rows = (counts.groupBy(key)
-                 .agg(F.percentile_approx(value, probs, 10_000).alias("e"))
-                 .limit(MAX_KEYS + 1).collect())
-    if len(edge_rows) > MAX_KEYS:
-        raise ValueError(f"more than {MAX_KEYS} keys to rank")
-    edges_by_key = {r[key]: sorted(set(r["e"] or [])) for r in edge_rows}
+    position; without it, values must be distinct per key.
+
+    ``buckets`` per key defaults to one per ~2 million rows (at most 256);
+    a single bucket needs no edges at all."""
+    # The counts are read more than once (size, edges, ranks): compute them once.
+    counts = materialize(counts)
+    if buckets is None:
+        stats = counts.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("keys")).first()
+        per_key = stats["rows"] / max(stats["keys"], 1)
+        buckets = int(min(MAX_BUCKETS, max(1, -(-per_key // ROWS_PER_BUCKET))))
+        if stats["keys"] > MAX_KEYS:
+            raise ValueError(f"more than {MAX_KEYS} keys to rank")
+    edges_by_key = {}
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        edge_rows = (counts.groupBy(key)
+                     .agg(F.percentile_approx(value, probs, 10_000).alias("e"))
+                     .limit(MAX_KEYS + 1).collect())
+        if len(edge_rows) > MAX_KEYS:
+            raise ValueError(f"more than {MAX_KEYS} keys to rank")
+        edges_by_key = {r[key]: sorted(set(r["e"] or [])) for r in edge_rows}
     with_bucket = counts.withColumn("__b", _bucket_expr(F.col(key), F.col(value), edges_by_key))
     totals = with_bucket.groupBy(key, "__b").agg(F.sum("cnt").alias("__t"))
     w = Window.partitionBy(key).orderBy("__b")
@@ -96,7 +113,7 @@ def quantiles_from_counts(ranked: DataFrame, key: str, value: str, probs: list[f
 
 
 def exact_quantiles(long: DataFrame, key: str, value: str, probs: list[float],
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per ``key``."""
     ranked = cumulative_counts(value_counts(long, key, value), key, value, buckets)
     return quantiles_from_counts(ranked, key, value, probs)

@@ -14,7 +14,7 @@ The review list is for people; nothing in it is added to the registry.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,33 +53,43 @@ def labelled_sessions(raw_hits: DataFrame, registry: DataFrame, as_of: dt.date,
     return label_sessions(sessions_with_features(raw_hits, as_of, days, gap, fields), known_bot_keys(registry))
 
 
-@dataclass
 class BehaviourModel:
-    """Everything the scoring branches produce, for reports to share."""
+    """The scoring branches of labelled sessions, each computed on first use
+    so that a report reads only what it needs. The labelled sessions are
+    checkpointed first: both branches and the final join read them."""
 
-    labelled: DataFrame
-    matrix: DataFrame
-    scores: DataFrame
-    anomalies: DataFrame
-    split: DataFrame
-    model: object
-    proba: DataFrame
+    def __init__(self, labelled: DataFrame, contamination: float = 0.02,
+                 params: BoostingParams = BoostingParams(), seed: int = 42, test_share: float = 0.2):
+        self.labelled = materialize(labelled)
+        self.matrix = feature_matrix(self.labelled)
+        self.contamination, self.params, self.seed, self.test_share = contamination, params, seed, test_share
+
+    @cached_property
+    def scores(self) -> DataFrame:
+        return materialize(ecod_scores(self.matrix))
+
+    @cached_property
+    def anomalies(self) -> DataFrame:
+        return ecod_anomalies(self.scores, self.contamination)
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return materialize(stratified_split(self.labelled, self.test_share, self.seed))
+
+    @cached_property
+    def model(self):
+        return fit_pu_classifier(self.matrix, self.split, self.params)
+
+    @cached_property
+    def proba(self) -> DataFrame:
+        return score_sessions(self.matrix, self.labelled, self.model)
 
 
 def score_behaviour(labelled: DataFrame, contamination: float = 0.02,
                     params: BoostingParams = BoostingParams(), seed: int = 42,
                     test_share: float = 0.2) -> BehaviourModel:
-    """Outlier scores, anomaly flags and PU probabilities of labelled
-    sessions. The labelled sessions are checkpointed first: both branches
-    and the final join read them."""
-    labelled = materialize(labelled)
-    matrix = feature_matrix(labelled)
-    scores = materialize(ecod_scores(matrix))
-    anomalies = ecod_anomalies(scores, contamination)
-    split = materialize(stratified_split(labelled, test_share, seed))
-    model = fit_pu_classifier(matrix, split, params)
-    proba = score_sessions(matrix, labelled, model)
-    return BehaviourModel(labelled, matrix, scores, anomalies, split, model, proba)
+    """Outlier scores, anomaly flags and PU probabilities of labelled sessions."""
+    return BehaviourModel(labelled, contamination, params, seed, test_share)
 
 
 def review_list(m: BehaviourModel, cutoff: float = 0.7) -> DataFrame:

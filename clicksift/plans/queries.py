@@ -417,8 +417,13 @@ def feature_matrix(spark, folder):
     return sessions.feature_matrix(session_features(spark, folder))
 
 
+def _matrix(spark, folder) -> DataFrame:
+    """The feature matrix, checkpointed: ranking reads it more than once."""
+    return materialize(feature_matrix(spark, folder))
+
+
 def _long_features(spark, folder) -> DataFrame:
-    return outliers.to_long(feature_matrix(spark, folder))
+    return outliers.to_long(_matrix(spark, folder))
 
 
 def profile_sessions(spark, folder):
@@ -432,15 +437,15 @@ def profile_sessions_approx(spark, folder):
 # --- outliers -----------------------------------------------------------------
 
 def robust_scale(spark, folder):
-    return outliers.robust_scale(feature_matrix(spark, folder))
+    return outliers.robust_scale(_matrix(spark, folder))
 
 
 def robust_scale_approx(spark, folder):
-    return outliers.robust_scale_approx(feature_matrix(spark, folder))
+    return outliers.robust_scale_approx(_matrix(spark, folder))
 
 
 def ecod_scores(spark, folder):
-    return outliers.ecod_scores(feature_matrix(spark, folder))
+    return outliers.ecod_scores(_matrix(spark, folder))
 
 
 def ecod_anomalies(spark, folder):
