@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicksift.functions.useragent import allowlisted, keyword_vote
-from clicksift.operators import agents, classify as cls, outliers, pu, reports, sessions
+from clicksift.operators import agents, classify as cls, delivery, outliers, pu, reports, sessions
 from clicksift.operators.classify import builtin_detectors, classify_rows
 from clicksift.plans import behaviour, discovery
 from clicksift.plans.workspace import materialize, run_folder
@@ -593,3 +593,23 @@ def stream_sessionize(spark, folder):
     _run_stream(streaming_sessions.stream_sessions(hits, f"{base}/state", f"{base}/checkpoint",
                                                    available_now=True))
     return streaming_sessions.sessions(spark, f"{base}/state")
+
+
+# --- delivery quality -------------------------------------------------------------
+
+def _deliveries(spark, folder) -> DataFrame:
+    t = tables(spark, folder)
+    parts = [t.read(table).select(F.lit(site).alias("site"), F.col("hit_id").alias("event_id"),
+                                  F.col("timestamp").alias("ts"), "ingest_ts")
+             for site, table in hit_source.SITE_TABLES.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def resent_hits(spark, folder):
+    """Hits delivered more than once, per site."""
+    return delivery.resent_hits(_deliveries(spark, folder))
+
+
+def arrival_lateness(spark, folder):
+    """Arrival delay per site and day."""
+    return delivery.arrival_lateness(_deliveries(spark, folder))

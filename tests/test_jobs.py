@@ -132,3 +132,19 @@ def test_pu_model_separates_registered_bots(spark, tables_root):
     anomalies = m.anomalies.join(m.labelled.select("session_id", "known_bot_by_ua"), "session_id")
     unlabelled_outliers = anomalies.where("ecod_is_anomaly = 1 and known_bot_by_ua = 0").select("session_id")
     assert unlabelled_outliers.join(review, "session_id", "left_anti").count() == 0
+
+
+def test_arrival_lateness_against_exact_counts(spark, tables_root):
+    import numpy as np
+    folder = f"{tables_root}/odd"
+    got = {(r.site, r.day): r for r in queries.arrival_lateness(spark, folder).collect()}
+    raw = spark.read.parquet(f"{folder}/web_hits.parquet").select(
+        ((F.unix_micros("ingest_ts") - F.unix_micros("timestamp")) / 1e6).alias("d"),
+        F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int")).alias("day"))
+    for day, group in raw.toPandas().groupby("day"):
+        row = got[("web", day)]
+        delays = np.sort(group["d"].to_numpy())
+        assert row.hits == len(delays) and row.late_hits == int((delays > 3600).sum())
+        assert row.max_delay_seconds == pytest.approx(delays[-1])
+        rank = np.searchsorted(delays, row.p90_delay_seconds, side="right")
+        assert abs(rank - 0.9 * len(delays)) <= 0.01 * len(delays) + 1
