@@ -114,6 +114,40 @@ def classify(df: DataFrame, ua_col: str, detectors: list[Detector], min_votes: i
     return out.withColumn("category", category)
 
 
+def allowlist_match(uas: DataFrame, ua_col: str = "User_agent") -> DataFrame:
+    """Add ``allowlisted``: the UA names a real device or app."""
+    return uas.withColumn("allowlisted", allowlisted(F.col(ua_col)))
+
+
+def keyword_detector(uas: DataFrame, ua_col: str = "User_agent") -> DataFrame:
+    """Add ``keyword_vote``: the fixed keyword pattern is found."""
+    return uas.withColumn("keyword_vote", keyword_vote(F.col(ua_col)))
+
+
+def rule_detector(uas: DataFrame, rules: DataFrame, detector: str, ua_col: str = "User_agent") -> DataFrame:
+    """Add ``<detector>_vote``: some usable rule of that rule set matches."""
+    matcher = rule_matchers(rules)[detector]
+    return uas.withColumn(f"{detector}_vote", matcher.vote(F.col(ua_col)))
+
+
+def taxonomy_detector(uas: DataFrame, rules: DataFrame, ua_col: str = "User_agent") -> DataFrame:
+    return rule_detector(uas, rules, "taxonomy", ua_col)
+
+
+def crawler_list_detector(uas: DataFrame, rules: DataFrame, ua_col: str = "User_agent") -> DataFrame:
+    return rule_detector(uas, rules, "crawler_list", ua_col)
+
+
+def catalogue_detector(uas: DataFrame, rules: DataFrame, ua_col: str = "User_agent") -> DataFrame:
+    return rule_detector(uas, rules, "catalogue", ua_col)
+
+
+def categorize_bots(uas: DataFrame, rules: DataFrame, ua_col: str = "User_agent") -> DataFrame:
+    """Add ``category``: that of the best matching taxonomy rule, or ``''``."""
+    matcher = rule_matchers(rules)["taxonomy"]
+    return uas.withColumn("category", matcher.category(F.col(ua_col)))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin the rows over two tasks per core. Regex votes cost far
     more CPU than their input's bytes suggest, and adaptive execution would
@@ -145,3 +179,8 @@ def classify_rows(df: DataFrame, ua_col: str, rules: DataFrame | None = None, mi
                         detectors, min_votes, categorizer)
     joined = df.join(verdicts, F.col(ua_col).eqNullSafe(F.col("__ua")), "left")
     return joined.drop("__ua")
+
+
+def classify_hits(hits: DataFrame, rules: DataFrame, ua_col: str = "useragent", min_votes: int = 1) -> DataFrame:
+    """Every hit with the verdict of its raw UA (see :func:`classify_rows`)."""
+    return classify_rows(hits, ua_col, rules, min_votes)

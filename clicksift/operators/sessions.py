@@ -84,6 +84,12 @@ def sessionize(hits: DataFrame, gap: int = DEFAULT_GAP_SECONDS,
                     "__first_gap", "__first_flag", "__before")
 
 
+def hit_gaps(hits: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Canonical hits with ``gap_seconds``: whole seconds since the same
+    visitor's previous hit (by time, then event id), null on the first."""
+    return sessionize(hits, DEFAULT_GAP_SECONDS, bucket_seconds).drop("new_session_flag", "session_id")
+
+
 def session_rollup(sessionized: DataFrame) -> DataFrame:
     """One row per session. ``useragent`` and ``referrer`` are the largest
     non-null strings (binary order); ``unique_pages`` counts distinct non-null
@@ -106,19 +112,41 @@ def duration_seconds(start: Column, end: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)).cast("double") / F.lit(1_000_000.0)
 
 
+def hits_per_second_peak(n_hits: Column, duration: Column) -> Column:
+    """Hits per second over the session, at least one second long (a mean
+    rate, whatever the name says)."""
+    return n_hits.cast("double") / F.greatest(duration, F.lit(1.0))
+
+
+def interaction_ratio(n_clicks: Column, n_cart_adds: Column, n_hits: Column) -> Column:
+    """Clicks plus cart adds per hit; a hit can be both, so it reaches 2."""
+    return (n_clicks + n_cart_adds).cast("double") / F.greatest(n_hits.cast("double"), F.lit(1.0))
+
+
+def pages_per_hit(unique_pages: Column, n_hits: Column) -> Column:
+    return unique_pages.cast("double") / F.greatest(n_hits.cast("double"), F.lit(1.0))
+
+
+def referrer_missing(referrer: Column) -> Column:
+    """No hit of the session had a referrer (null or ``''``)."""
+    return F.coalesce(referrer, F.lit("")) == F.lit("")
+
+
+def single_hit_session(n_hits: Column) -> Column:
+    return n_hits == F.lit(1)
+
+
 def session_features(rollup: DataFrame) -> DataFrame:
     """Rollup plus duration, mean hit rate, interaction ratio, page variety,
     missing referrer and single-hit flag; no division can fail."""
-    n_hits = F.col("n_hits").cast("double")
-    dur = duration_seconds(F.col("session_start"), F.col("session_end"))
+    c = F.col
     return (rollup
-            .withColumn("duration_seconds", dur)
-            .withColumn("hits_per_second_peak", n_hits / F.greatest(F.col("duration_seconds"), F.lit(1.0)))
-            .withColumn("interaction_ratio", (F.col("n_clicks") + F.col("n_cart_adds")).cast("double")
-                        / F.greatest(n_hits, F.lit(1.0)))
-            .withColumn("pages_per_hit", F.col("unique_pages").cast("double") / F.greatest(n_hits, F.lit(1.0)))
-            .withColumn("referrer_missing", F.coalesce(F.col("referrer"), F.lit("")) == F.lit(""))
-            .withColumn("single_hit_session", F.col("n_hits") == F.lit(1))
+            .withColumn("duration_seconds", duration_seconds(c("session_start"), c("session_end")))
+            .withColumn("hits_per_second_peak", hits_per_second_peak(c("n_hits"), c("duration_seconds")))
+            .withColumn("interaction_ratio", interaction_ratio(c("n_clicks"), c("n_cart_adds"), c("n_hits")))
+            .withColumn("pages_per_hit", pages_per_hit(c("unique_pages"), c("n_hits")))
+            .withColumn("referrer_missing", referrer_missing(c("referrer")))
+            .withColumn("single_hit_session", single_hit_session(c("n_hits")))
             .select(*FEATURE_COLUMNS))
 
 

@@ -26,7 +26,7 @@ from clicksift.operators.reports import flag_behavioral_bots
 from clicksift.operators.sessions import (DEFAULT_GAP_SECONDS, FEATURE_COLUMNS, feature_matrix, label_sessions,
                                           session_features, session_rollup, sessionize)
 from clicksift.plans.workspace import materialize
-from clicksift.sinks.files import write_csv_file
+from clicksift.sinks.files import write_review
 from clicksift.sources.hits import DEFAULT_FIELDS, HitFields, flatten_hits, lookback
 from clicksift.sources.registry import known_bot_keys
 
@@ -112,5 +112,5 @@ def behavioral_review(raw_hits: DataFrame, registry: DataFrame, as_of: dt.date,
     labelled = labelled_sessions(raw_hits, registry, as_of, days, gap, fields)
     review = review_list(score_behaviour(labelled, contamination, params), cutoff)
     if review_path:
-        write_csv_file(review, review_path)
+        write_review(review, review_path)
     return review

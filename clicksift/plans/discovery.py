@@ -25,7 +25,7 @@ from clicksift.operators.agents import canonical_user_agents, first_seen_user_ag
 from clicksift.operators.classify import Categorizer, Detector, builtin_detectors, classify, spread
 from clicksift.operators.reports import DELTA_WARNING_ROWS, VERDICT_COLUMNS, bot_delta
 from clicksift.plans.workspace import materialize
-from clicksift.sinks.files import publish, write_csv_file
+from clicksift.sinks.files import publish, write_audit
 from clicksift.sources.hits import DEFAULT_FIELDS, SITE_TABLES, HitFields
 from clicksift.sources.registry import known_bot_keys, read_registry
 
@@ -94,7 +94,7 @@ def discover_new_bots(tables, rules: DataFrame, as_of: dt.date, days: int = 20,
                     n_delta, warn_rows)
     run = DiscoveryRun(candidates, verdicts, delta, n_candidates, n_delta, status, skipped)
     if audit_path and n_candidates > 0:
-        run.audit_path = write_csv_file(verdicts.orderBy("User_agent"), audit_path)
+        run.audit_path = write_audit(verdicts, audit_path)
     if publish_path and not dry_run and n_delta > 0:
         publish(delta, publish_path, single_file=True)
         run.published_path = publish_path

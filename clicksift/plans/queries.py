@@ -22,17 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicksift.functions.useragent import allowlisted, keyword_vote
+from clicksift.functions.useragent import keyword_vote
 from clicksift.operators import agents, classify as cls, delivery, outliers, pu, reports, sessions
 from clicksift.operators.classify import builtin_detectors, classify_rows
 from clicksift.plans import behaviour, discovery
 from clicksift.plans.workspace import materialize, run_folder
-from clicksift.sinks.files import read_csv, write_csv_file
+from clicksift.sinks.files import read_csv, write_csv_file, write_review
 from clicksift.sources import hits as hit_source
 from clicksift.sources.registry import known_bot_keys as registry_keys
 from clicksift.sources.registry import read_registry as open_registry
 from clicksift.sources.signatures import read_signatures as split_signatures
-from clicksift.sources.signatures import rule_matchers
 from clicksift.sources.tables import TableDirectory
 from clicksift.sources.uploads import user_agent_lines
 from clicksift.streaming import sessions as streaming_sessions
@@ -188,19 +187,15 @@ def _web_user_agents(spark, folder, keep_null: bool) -> DataFrame:
 
 
 def allowlist_match(spark, folder):
-    uas = _web_user_agents(spark, folder, keep_null=False)
-    return uas.select("User_agent", allowlisted(F.col("User_agent")).alias("allowlisted"))
+    return cls.allowlist_match(_web_user_agents(spark, folder, keep_null=False))
 
 
 def keyword_detector(spark, folder):
-    uas = _web_user_agents(spark, folder, keep_null=False)
-    return uas.select("User_agent", keyword_vote(F.col("User_agent")).alias("keyword_vote"))
+    return cls.keyword_detector(_web_user_agents(spark, folder, keep_null=False))
 
 
 def _rule_vote(spark, folder, detector: str) -> DataFrame:
-    matcher = rule_matchers(_rules(spark, folder))[detector]
-    uas = _web_user_agents(spark, folder, keep_null=False)
-    return uas.select("User_agent", matcher.vote(F.col("User_agent")).alias(f"{detector}_vote"))
+    return cls.rule_detector(_web_user_agents(spark, folder, keep_null=False), _rules(spark, folder), detector)
 
 
 def taxonomy_detector(spark, folder):
@@ -216,9 +211,7 @@ def catalogue_detector(spark, folder):
 
 
 def categorize_bots(spark, folder):
-    matcher = rule_matchers(_rules(spark, folder))["taxonomy"]
-    uas = _web_user_agents(spark, folder, keep_null=False)
-    return uas.select("User_agent", matcher.category(F.col("User_agent")).alias("category"))
+    return cls.categorize_bots(_web_user_agents(spark, folder, keep_null=False), _rules(spark, folder))
 
 
 def classify_user_agents(spark, folder):
@@ -549,7 +542,7 @@ def behavioral_review(spark, folder):
     """The review list, also written as CSV under the run folder."""
     m = _behaviour(spark, folder)
     review = behaviour.review_list(m)
-    write_csv_file(review, run_folder(spark, "review") + "/review.csv")
+    write_review(review, run_folder(spark, "review") + "/review.csv")
     return review
 
 

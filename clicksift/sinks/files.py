@@ -102,3 +102,35 @@ def publish(df: DataFrame, path: str, single_file: bool = True) -> str | None:
         fs.delete(staging_root, True)
     LOG.info("published %s", path)
     return moved_to
+
+
+AUDIT_COLUMNS = ["User_agent", "is_bot", "votes", "detected_by", "category"]
+DELTA_COLUMNS = ["User_agent", "BOT_DETECTION", "category"]
+
+
+def write_audit(verdicts: DataFrame, path: str) -> str:
+    """Every verdict of a run, bot or not, as one headed CSV file."""
+    return write_csv_file(verdicts.select(*AUDIT_COLUMNS).orderBy("User_agent"), path)
+
+
+def publish_delta(delta: DataFrame, path: str, dry_run: bool = False, warn_rows: int = 50_000,
+                  single_file: bool = True) -> dict:
+    """Publish a delta to its fixed path through a staging path. Nothing is
+    written for an empty delta or on a dry run; above ``warn_rows`` rows a
+    warning is logged and the delta is still published. Returns the row
+    count, the volume status and whether it was written."""
+    rows = delta.select(*DELTA_COLUMNS)
+    n = rows.count()
+    status = "empty" if n == 0 else ("over_limit" if n > warn_rows else "normal")
+    if status == "over_limit":
+        LOG.warning("delta has %d rows, above the %d-row warning level; publishing anyway", n, warn_rows)
+    written = n > 0 and not dry_run
+    if written:
+        publish(rows.orderBy("User_agent"), path, single_file=single_file)
+    return {"n_rows": n, "status": status, "published": written}
+
+
+def write_review(review: DataFrame, path: str) -> str:
+    """The behavioural review list, highest probability first, as one CSV
+    file. The list is for people; nothing here touches the registry."""
+    return write_csv_file(review, path)
