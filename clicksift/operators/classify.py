@@ -172,13 +172,17 @@ def classify_rows(df: DataFrame, ua_col: str, rules: DataFrame | None = None, mi
 
     The verdict side holds one row per distinct UA; Spark broadcasts it when
     its measured size allows, and adaptive execution splits the partition of
-    a hot UA on the row side otherwise."""
+    a hot UA on the row side otherwise. The join leads with a 64-bit hash of
+    the UA: most UAs share the prefix ``Mozilla/5.0 (``, which would make the
+    sort of a sort-merge join compare whole strings."""
     if detectors is None:
         detectors, categorizer = builtin_detectors(rules)
     verdicts = classify(spread(df.select(F.col(ua_col).alias("__ua")).distinct()), "__ua",
-                        detectors, min_votes, categorizer)
-    joined = df.join(verdicts, F.col(ua_col).eqNullSafe(F.col("__ua")), "left")
-    return joined.drop("__ua")
+                        detectors, min_votes, categorizer).withColumn("__h", F.xxhash64("__ua"))
+    rows = df.withColumn("__row_h", F.xxhash64(F.col(ua_col)))
+    joined = rows.join(verdicts, (F.col("__row_h") == F.col("__h")) & F.col(ua_col).eqNullSafe(F.col("__ua")),
+                       "left")
+    return joined.drop("__ua", "__h", "__row_h")
 
 
 def classify_hits(hits: DataFrame, rules: DataFrame, ua_col: str = "useragent", min_votes: int = 1) -> DataFrame:
