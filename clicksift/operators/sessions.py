@@ -3,8 +3,9 @@
 Sessionization splits each visitor's hits at silences longer than ``gap``
 whole seconds. A plain window partitioned by visitor would put all hits of
 one visitor in one task, and the heaviest visitors are bots that may hold a
-third of all hits. So the timeline of each visitor is cut into fixed time
-buckets:
+third of all hits. So the timeline of each heavy visitor is cut into short
+time buckets (a visitor is heavy above ``heavy_visitor_hits`` hits, found by
+a pre-aggregated count; every other visitor is one bucket):
 
 1. a window partitioned by ``(visitor, bucket)`` gives the gap to the previous
    hit inside the bucket and a running count of session starts;
@@ -25,7 +26,12 @@ from pyspark.sql import functions as F
 from clicksift.functions.useragent import ua_key
 
 DEFAULT_GAP_SECONDS = 1800
-DEFAULT_BUCKET_SECONDS = 3600
+# Visitors above this many hits are windowed in time buckets of their own.
+HEAVY_VISITOR_HITS = 100_000
+HEAVY_BUCKET_SECONDS = 60
+# Heavy visitors at most this many are broadcast to the hits; a larger list
+# (impossible below ~1e13 hits) is joined without the hint.
+MAX_BROADCAST_VISITORS = 2_000_000
 
 FEATURES = ["n_hits", "duration_seconds", "unique_pages", "hits_per_second_peak",
             "interaction_ratio", "pages_per_hit", "referrer_missing", "single_hit_session"]
@@ -41,19 +47,38 @@ def whole_seconds(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("bigint")
 
 
-def sessionize(hits: DataFrame, gap: int = DEFAULT_GAP_SECONDS,
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def _buckets(hits: DataFrame, sec: Column, bucket_seconds: int | None, heavy_visitor_hits: int,
+             heavy_bucket_seconds: int) -> DataFrame:
+    if bucket_seconds is not None:
+        return hits.withColumn("__bucket", F.floor(sec / F.lit(bucket_seconds)))
+    heavy = (hits.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("__n"))
+             .where(F.col("__n") > heavy_visitor_hits).select("visitor_id", F.lit(True).alias("__heavy")))
+    # At most total_hits / heavy_visitor_hits rows: a bounded side to ship.
+    small = heavy.limit(MAX_BROADCAST_VISITORS + 1).count() <= MAX_BROADCAST_VISITORS
+    marked = hits.join(F.broadcast(heavy) if small else heavy, "visitor_id", "left")
+    bucket = F.when(F.col("__heavy"), F.floor(sec / F.lit(heavy_bucket_seconds))).otherwise(F.lit(0))
+    return marked.withColumn("__bucket", bucket.cast("bigint")).drop("__heavy")
+
+
+def sessionize(hits: DataFrame, gap: int = DEFAULT_GAP_SECONDS, bucket_seconds: int | None = None,
+               heavy_visitor_hits: int = HEAVY_VISITOR_HITS,
+               heavy_bucket_seconds: int = HEAVY_BUCKET_SECONDS) -> DataFrame:
     """Add ``gap_seconds``, ``new_session_flag`` and ``session_id`` to
     canonical hits (``visitor_id, ts, event_id`` required, visitor not null).
 
     Per visitor, hits are ordered by ``ts`` then ``event_id``. The gap is the
     difference of whole epoch seconds to the previous hit, null on the first;
     a session starts on a null gap or one above ``gap``. Sessions are
-    numbered from 1 per visitor: ``session_id = visitor_id || '_' || n``."""
-    if gap < 0 or bucket_seconds <= 0:
-        raise ValueError("gap must be >= 0 and bucket_seconds > 0")
+    numbered from 1 per visitor: ``session_id = visitor_id || '_' || n``.
+
+    ``bucket_seconds`` fixes one bucket width for every visitor; by default
+    only visitors above ``heavy_visitor_hits`` hits are bucketed, by
+    ``heavy_bucket_seconds``. The result is the same either way."""
+    if gap < 0 or (bucket_seconds is not None and bucket_seconds <= 0) or heavy_bucket_seconds <= 0:
+        raise ValueError("gap must be >= 0 and bucket widths > 0")
     sec = whole_seconds(F.col("ts"))
-    h = hits.withColumn("__sec", sec).withColumn("__bucket", F.floor(F.col("__sec") / F.lit(bucket_seconds)))
+    h = _buckets(hits.withColumn("__sec", sec), F.col("__sec"), bucket_seconds, heavy_visitor_hits,
+                 heavy_bucket_seconds)
     w_in = Window.partitionBy("visitor_id", "__bucket").orderBy("ts", "event_id")
     h = (h.withColumn("__in_gap", F.col("__sec") - F.lag("__sec").over(w_in))
          .withColumn("__in_flag", F.coalesce((F.col("__in_gap") > gap).cast("int"), F.lit(0)))
@@ -84,10 +109,10 @@ def sessionize(hits: DataFrame, gap: int = DEFAULT_GAP_SECONDS,
                     "__first_gap", "__first_flag", "__before")
 
 
-def hit_gaps(hits: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def hit_gaps(hits: DataFrame, **bucketing) -> DataFrame:
     """Canonical hits with ``gap_seconds``: whole seconds since the same
     visitor's previous hit (by time, then event id), null on the first."""
-    return sessionize(hits, DEFAULT_GAP_SECONDS, bucket_seconds).drop("new_session_flag", "session_id")
+    return sessionize(hits, DEFAULT_GAP_SECONDS, **bucketing).drop("new_session_flag", "session_id")
 
 
 def session_rollup(sessionized: DataFrame) -> DataFrame:

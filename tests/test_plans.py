@@ -25,6 +25,7 @@ def test_lookback_reaches_the_scan(spark, tables_root):
 
 def test_sessions_never_window_over_a_whole_visitor_of_hits(spark, tables_root):
     text = plan(queries.sessionize(spark, f"{tables_root}/sf0.001"))
+    assert "BroadcastHashJoin" in text  # heavy visitors are marked map-side
     windows = [line for line in text.splitlines() if "Window [" in line]
     assert windows
     # Windows over hits are partitioned by (visitor, time bucket); only the

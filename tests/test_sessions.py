@@ -26,7 +26,7 @@ def by_id(df):
     return {r.event_id: r for r in df.collect()}
 
 
-@pytest.mark.parametrize("bucket", [3600, 60, 7])
+@pytest.mark.parametrize("bucket", [3600, 60, 7, None])
 def test_gap_edges(spark, bucket):
     rows = [hit(1, "a", 0), hit(2, "a", 1800), hit(3, "a", 3600.9), hit(4, "a", 5401.95), hit(5, "a", 5401.95),
             hit(6, "b", 100), hit(7, "b", 100)]
@@ -58,8 +58,10 @@ def brute_force(rows, gap):
     return out
 
 
-@pytest.mark.parametrize("bucket", [3600, 300, 31])
-def test_random_timelines_match_brute_force(spark, bucket):
+@pytest.mark.parametrize("bucketing", [{"bucket_seconds": 3600}, {"bucket_seconds": 31}, {},
+                                       {"heavy_visitor_hits": 100, "heavy_bucket_seconds": 300},
+                                       {"heavy_visitor_hits": 10, "heavy_bucket_seconds": 7}])
+def test_random_timelines_match_brute_force(spark, bucketing):
     rng = random.Random(7)
     rows, i = [], 0
     # One hot visitor with steady traffic across many buckets, and a few
@@ -68,7 +70,7 @@ def test_random_timelines_match_brute_force(spark, bucket):
         for _ in range(n):
             i += 1
             rows.append(hit(i, v, round(rng.uniform(0, spread), rng.choice([0, 0, 3]))))
-    got = by_id(sessionize(spark.createDataFrame(rows, SCHEMA), 1800, bucket))
+    got = by_id(sessionize(spark.createDataFrame(rows, SCHEMA), 1800, **bucketing))
     want = brute_force(rows, 1800)
     assert {k: (r.gap_seconds, r.new_session_flag, r.session_id) for k, r in got.items()} == want
 
