@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicksift.functions.useragent import allowlisted, keyword_vote
+from clicksift.operators.joins import split_hot_join
+from clicksift.plans.workspace import materialize
 from clicksift.sources.signatures import rule_matchers
 
 Detector = tuple[str, Callable[[Column], Column]]
@@ -167,22 +169,26 @@ def classify_rows(df: DataFrame, ua_col: str, rules: DataFrame | None = None, mi
                   detectors: list[Detector] | None = None,
                   categorizer: Categorizer | None = None) -> DataFrame:
     """Give every row the verdict of its raw UA string while evaluating each
-    distinct string once: distinct -> classify -> join back on the raw string
-    (null-safe, so null UAs get the null verdict). Other columns pass through.
-
-    The verdict side holds one row per distinct UA; Spark broadcasts it when
-    its measured size allows, and adaptive execution splits the partition of
-    a hot UA on the row side otherwise. The join leads with a 64-bit hash of
-    the UA: most UAs share the prefix ``Mozilla/5.0 (``, which would make the
-    sort of a sort-merge join compare whole strings."""
+    distinct string once: group by the raw string (counting its rows),
+    classify each group once, and join the verdicts back. Null UAs get the
+    null verdict. Other columns pass through.
+
+    The verdicts are checkpointed, then joined with :func:`split_hot_join`:
+    a UA that carries a large share of the rows (a busy crawler) is joined
+    map-side from a broadcast of the few such UAs, and the rest shuffle.
+    The join key leads with a 64-bit hash of the UA: most UAs share the
+    prefix ``Mozilla/5.0 (``, which would make a sort compare whole strings."""
     if detectors is None:
         detectors, categorizer = builtin_detectors(rules)
-    verdicts = classify(spread(df.select(F.col(ua_col).alias("__ua")).distinct()), "__ua",
-                        detectors, min_votes, categorizer).withColumn("__h", F.xxhash64("__ua"))
-    rows = df.withColumn("__row_h", F.xxhash64(F.col(ua_col)))
-    joined = rows.join(verdicts, (F.col("__row_h") == F.col("__h")) & F.col(ua_col).eqNullSafe(F.col("__ua")),
-                       "left")
-    return joined.drop("__ua", "__h", "__row_h")
+    ua = F.col(ua_col)
+    keys = [F.xxhash64(ua).alias("__h"), F.coalesce(ua, F.lit("")).alias("__k"), ua.isNull().alias("__null")]
+    counted = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+               .withColumn("__ua", F.when(~F.col("__null"), F.col("__k"))))
+    verdicts = classify(spread(counted), "__ua", detectors, min_votes, categorizer).drop("__ua")
+    verdicts = materialize(verdicts)
+    rows = df.select("*", *keys)
+    joined = split_hot_join(rows, verdicts, ["__h", "__k", "__null"], "__rows")
+    return joined.drop("__h", "__k", "__null")
 
 
 def classify_hits(hits: DataFrame, rules: DataFrame, ua_col: str = "useragent", min_votes: int = 1) -> DataFrame:

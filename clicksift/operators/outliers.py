@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from clicksift.operators.ranks import (approx_quantiles, cumulative_counts, exact_quantiles,
                                        value_counts)
+from clicksift.operators.joins import split_hot_join
 from clicksift.operators.sessions import FEATURES
+from clicksift.plans.workspace import materialize
 
 SCORE_DECIMALS = 6
 
@@ -61,7 +63,8 @@ def robust_scale_approx(matrix: DataFrame, features=FEATURES, id_col: str = "ses
 
 
 def ecod_tails(long: DataFrame) -> DataFrame:
-    """Per feature and distinct value: ``L``, ``R`` and ``A`` of ECOD."""
+    """Per feature and distinct value: ``L``, ``R``, ``A`` of ECOD and
+    ``cnt``, the sessions with that value."""
     counts = value_counts(long, "feature", "value")
     ranked = cumulative_counts(counts, "feature", "value")
     n = F.col("n").cast("double")
@@ -73,17 +76,19 @@ def ecod_tails(long: DataFrame) -> DataFrame:
     third = (counts.join(F.broadcast(moments), "feature")
              .groupBy("feature")
              .agg(F.sum(F.col("cnt") * F.pow(F.col("value") - F.col("__mean"), 3)).alias("__m3")))
-    tails = ranked.select("feature", "value", left.alias("L"), right.alias("R"))
+    tails = ranked.select("feature", "value", "cnt", left.alias("L"), right.alias("R"))
     return (tails.join(F.broadcast(third), "feature")
             .withColumn("A", F.when(F.col("__m3") < 0, F.col("L")).otherwise(F.col("R")))
-            .select("feature", "value", "L", "R", "A"))
+            .select("feature", "value", "cnt", "L", "R", "A"))
 
 
 def ecod_scores(matrix: DataFrame, features=FEATURES, id_col: str = "session_id") -> DataFrame:
     """``id, ecod_score`` for every row of an unscaled feature matrix."""
     long = to_long(matrix, features, id_col)
-    tails = ecod_tails(long)
-    per_row = long.join(tails, ["feature", "value"]).groupBy(id_col).agg(
+    # Values shared by many sessions (0 s durations, 0/1 flags) are hot keys:
+    # they are joined from a broadcast, the rest by a shuffle.
+    tails = materialize(ecod_tails(long))
+    per_row = split_hot_join(long, tails, ["feature", "value"], "cnt").groupBy(id_col).agg(
         F.sum("L").alias("sl"), F.sum("R").alias("sr"), F.sum("A").alias("sa"))
     score = F.greatest(F.col("sl"), F.col("sr"), F.col("sa"))
     # -ln(1) is -0.0; adding 0.0 normalises the sign of a zero score.

@@ -47,3 +47,15 @@ def test_results_do_not_depend_on_partitioning(spark, tables_root):
     a = sorted(session_rollup(sessionize(flat)).collect())
     b = sorted(session_rollup(sessionize(flat.repartition(13, "event_id"))).collect())
     assert a == b
+
+
+def test_hot_keys_join_from_a_broadcast(spark):
+    from clicksift.operators.joins import split_hot_join
+    big = spark.createDataFrame([("hot", i) for i in range(3000)] + [(f"k{i}", i) for i in range(500)]
+                                + [("gone", 1)], "key string, i int")
+    lookup = (big.groupBy("key").count().withColumnRenamed("count", "w")
+              .withColumn("label", F.concat(F.lit("L-"), F.col("key"))).where("key != 'gone'"))
+    got = split_hot_join(big, lookup, ["key"], "w", hot_share=100)
+    want = big.join(lookup.drop("w"), ["key"], "left")
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert "BroadcastHashJoin" in plan(got)
