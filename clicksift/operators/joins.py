@@ -24,12 +24,13 @@ def split_hot_join(big: DataFrame, lookup: DataFrame, on: list[str], weight: str
     ``lookup`` has one row per key and a ``weight`` column with the number of
     ``big`` rows of that key; it is read twice, so pass a materialized one.
     The ``weight`` column is not part of the result."""
-    total = lookup.agg(F.sum(weight).alias("t")).first()["t"] or 0
+    stats = lookup.agg(F.sum(weight).alias("t"), F.max(weight).alias("m")).first()
+    total, largest = stats["t"] or 0, stats["m"] or 0
     cut = total / hot_share
+    if largest <= cut:
+        return big.join(lookup.drop(weight), on, "left")
     hot = lookup.where(F.col(weight) > cut).drop(weight)
     cold = lookup.where(F.col(weight) <= cut).drop(weight)
-    if hot.limit(1).count() == 0:
-        return big.join(cold, on, "left")
     marked = big.join(F.broadcast(hot.withColumn("__hot", F.lit(True))), on, "left")
     matched = marked.where(F.col("__hot")).drop("__hot")
     rest = marked.where(F.col("__hot").isNull()).select(*big.columns).join(cold, on, "left")

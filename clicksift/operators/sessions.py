@@ -29,9 +29,10 @@ DEFAULT_GAP_SECONDS = 1800
 # Visitors above this many hits are windowed in time buckets of their own.
 HEAVY_VISITOR_HITS = 100_000
 HEAVY_BUCKET_SECONDS = 60
-# Heavy visitors at most this many are broadcast to the hits; a larger list
-# (impossible below ~1e13 hits) is joined without the hint.
-MAX_BROADCAST_VISITORS = 2_000_000
+# At most this many of the heaviest visitors are bucketed: a top-k, so the
+# broadcast list has a bound of its own. Which visitors are bucketed changes
+# only how the work is spread, never the result.
+MAX_HEAVY_VISITORS = 100_000
 
 FEATURES = ["n_hits", "duration_seconds", "unique_pages", "hits_per_second_peak",
             "interaction_ratio", "pages_per_hit", "referrer_missing", "single_hit_session"]
@@ -52,10 +53,10 @@ def _buckets(hits: DataFrame, sec: Column, bucket_seconds: int | None, heavy_vis
     if bucket_seconds is not None:
         return hits.withColumn("__bucket", F.floor(sec / F.lit(bucket_seconds)))
     heavy = (hits.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("__n"))
-             .where(F.col("__n") > heavy_visitor_hits).select("visitor_id", F.lit(True).alias("__heavy")))
-    # At most total_hits / heavy_visitor_hits rows: a bounded side to ship.
-    small = heavy.limit(MAX_BROADCAST_VISITORS + 1).count() <= MAX_BROADCAST_VISITORS
-    marked = hits.join(F.broadcast(heavy) if small else heavy, "visitor_id", "left")
+             .where(F.col("__n") > heavy_visitor_hits)
+             .orderBy(F.desc("__n"), F.asc("visitor_id")).limit(MAX_HEAVY_VISITORS)
+             .select("visitor_id", F.lit(True).alias("__heavy")))
+    marked = hits.join(F.broadcast(heavy), "visitor_id", "left")
     bucket = F.when(F.col("__heavy"), F.floor(sec / F.lit(heavy_bucket_seconds))).otherwise(F.lit(0))
     return marked.withColumn("__bucket", bucket.cast("bigint")).drop("__heavy")
 
