@@ -148,3 +148,25 @@ def test_arrival_lateness_against_exact_counts(spark, tables_root):
         assert row.max_delay_seconds == pytest.approx(delays[-1])
         rank = np.searchsorted(delays, row.p90_delay_seconds, side="right")
         assert abs(rank - 0.9 * len(delays)) <= 0.01 * len(delays) + 1
+
+
+def test_signature_and_upload_csv_files(spark, scratch):
+    from clicksift.sources.signatures import read_signature_csv, read_signatures
+    from clicksift.sources.uploads import read_user_agents_csv
+    # A catalogue file in the published layout, made up for the test: CRLF
+    # line ends, a quoted pattern with a comma, a pattern with an outer space.
+    path = f"{scratch}/patterns.csv"
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write('n,regex_pattern\r\n1, leadingspace\r\n2,"a,b"\r\n3,^anchored/\\d\r\n4,bad[\r\n')
+    rules = read_signature_csv(spark, path)
+    got = {r.rule_id: r.pattern for r in rules.collect()}
+    assert got == {1: " leadingspace", 2: "a,b", 3: "^anchored/\\d", 4: "bad["}
+    usable, aside = read_signatures(rules)
+    assert [r.rule_id for r in aside.collect()] == [4]
+    uploads = f"{scratch}/uas.csv"
+    with open(uploads, "w", encoding="utf-8") as fh:
+        fh.write('user_agent,hits\n" padded ",1\n"with ""quote"", and comma",2\n,3\ncurl/8,4\ncurl/8,5\n')
+    lines = [r.user_agent for r in read_user_agents_csv(spark, uploads).collect()]
+    assert sorted(lines) == sorted([" padded ", 'with "quote", and comma', "curl/8", "curl/8"])
+    with pytest.raises(ValueError):
+        read_user_agents_csv(spark, uploads, column="ua")
