@@ -32,6 +32,7 @@ from clicksift.sources import hits as hit_source
 from clicksift.sources.registry import known_bot_keys as registry_keys
 from clicksift.sources.registry import read_registry as open_registry
 from clicksift.sources.signatures import read_signatures as split_signatures
+from clicksift.sources.signatures import require_rules
 from clicksift.sources.tables import TableDirectory
 from clicksift.sources.uploads import user_agent_lines
 from clicksift.streaming import sessions as streaming_sessions
@@ -110,8 +111,11 @@ def read_registry(spark, folder):
 
 
 def read_signatures(spark, folder):
-    """Usable signature rules, unchanged."""
-    usable, _ = split_signatures(_rules(spark, folder))
+    """Usable signature rules, unchanged; the unusable ones are written
+    aside (rule id, detector, pattern, reason) under the run folder."""
+    usable, aside = split_signatures(_rules(spark, folder))
+    require_rules(usable)
+    write_csv_file(aside.orderBy("rule_id"), run_folder(spark, "signatures") + "/quarantine.csv")
     return usable
 
 

@@ -44,6 +44,15 @@ def read_signatures(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable, quarantine
 
 
+def require_rules(usable: DataFrame, detectors=DETECTORS) -> None:
+    """Fail when one of ``detectors`` is left with no usable rule."""
+    present = {r.detector for r in usable.where(F.col("detector").isin(list(detectors)))
+               .select("detector").distinct().collect()}
+    missing = [d for d in detectors if d not in present]
+    if missing:
+        raise ValueError(f"no usable rule left for detector(s) {missing}")
+
+
 def read_signature_csv(spark: SparkSession, path: str, detector: str = "catalogue") -> DataFrame:
     """Load a published ``n,regex_pattern`` catalogue file as rules of one
     detector; the line number doubles as priority. Values are not trimmed."""
