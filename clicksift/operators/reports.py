@@ -204,3 +204,37 @@ def threshold_sweep(flags: DataFrame, cutoffs=None) -> DataFrame:
                                         F.col(f"r{i}").alias("n_review"))
                                for i, t in enumerate(cutoffs)])).alias("r")
     return wide.select(rows).select("r.*")
+
+
+def registry_staleness(registry: DataFrame, hits: DataFrame, stale_before, ua_path: str = "_ridgeline.BOT.user_agent") -> DataFrame:
+    """Registry records whose UA key was last seen in the hits before
+    ``stale_before`` (or never): candidates to age out of the registry.
+    ``hits`` are canonical (``useragent, ts``); the last time per key comes
+    from one partially aggregated pass."""
+    last_seen = (hits.where(F.col("useragent").isNotNull())
+                 .groupBy(ua_key(F.col("useragent")).alias("ua_key"))
+                 .agg(F.max("ts").alias("last_seen")))
+    records = registry.select("record_id", F.col(ua_path).alias("user_agent"), "uploaded_at",
+                              ua_key(F.col(ua_path)).alias("ua_key"))
+    return (records.where(F.col("ua_key").isNotNull() & (F.col("ua_key") != ""))
+            .join(last_seen, "ua_key", "left")
+            .where(F.col("last_seen").isNull() | (F.col("last_seen") < F.lit(stale_before)))
+            .select("record_id", "user_agent", "uploaded_at", "last_seen"))
+
+
+def visitor_bot_share(classified_hits: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """Per visitor: hits, hits whose UA the detectors call a bot, hits whose
+    UA is registered, and the share of each. Visitors mixing browser and bot
+    UAs stand out. One aggregation per visitor, partial before the shuffle."""
+    keys = known_keys.select(F.col("ua_key").alias("__k"), F.lit(True).alias("__registered"))
+    marked = (classified_hits.where(F.col("visitor_id").isNotNull())
+              .withColumn("__k", ua_key(F.col("useragent")))
+              .join(keys, "__k", "left"))
+    agg = marked.groupBy("visitor_id").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if(F.col("is_bot")).alias("declared_bot_hits"),
+        F.count_if(F.coalesce(F.col("__registered"), F.lit(False))).alias("registered_bot_hits"),
+        F.countDistinct("useragent").alias("user_agents"))
+    return agg.select("visitor_id", "hits", "declared_bot_hits", "registered_bot_hits", "user_agents",
+                      (F.col("declared_bot_hits") / F.col("hits")).alias("declared_share"),
+                      (F.col("registered_bot_hits") / F.col("hits")).alias("registered_share"))

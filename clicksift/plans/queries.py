@@ -610,3 +610,20 @@ def resent_hits(spark, folder):
 def arrival_lateness(spark, folder):
     """Arrival delay per site and day."""
     return delivery.arrival_lateness(_deliveries(spark, folder))
+
+
+# --- registry hygiene and visitors ---------------------------------------------------
+
+def registry_staleness(spark, folder):
+    """Registry records not seen on any site in the last 20 days."""
+    start = hit_source.lookback_start(report_date(spark, folder), UA_DAYS)
+    registry = tables(spark, folder).read("bot_registry")
+    return reports.registry_staleness(registry, _all_hits(spark, folder), start)
+
+
+def visitor_bot_share(spark, folder):
+    """Per web visitor, the share of hits from declared and registered bot UAs."""
+    raw = _web(spark, folder).select(F.col(hit_source.DEFAULT_FIELDS.visitor_path).alias("visitor_id"),
+                                     F.col(hit_source.DEFAULT_FIELDS.useragent_path).alias("useragent"))
+    classified = classify_rows(raw, "useragent", _rules(spark, folder))
+    return reports.visitor_bot_share(classified, _keys(spark, folder))

@@ -170,3 +170,25 @@ def test_signature_and_upload_csv_files(spark, scratch):
     assert sorted(lines) == sorted([" padded ", 'with "quote", and comma', "curl/8", "curl/8"])
     with pytest.raises(ValueError):
         read_user_agents_csv(spark, uploads, column="ua")
+
+
+def test_visitor_bot_share_against_pandas(spark, tables_root):
+    from clicksift.functions.useragent import ua_key
+    from clicksift.operators.classify import classify_user_agents
+    folder = f"{tables_root}/odd"
+    got = {r.visitor_id: r for r in queries.visitor_bot_share(spark, folder).collect()}
+    raw = spark.read.parquet(f"{folder}/web_hits.parquet").select(
+        F.col("_ridgeline.id").alias("visitor_id"), F.col("_ridgeline.device.useragent").alias("ua"))
+    rules = spark.read.parquet(f"{folder}/ua_rules.parquet")
+    verdicts = classify_user_agents(raw.select(F.col("ua").alias("User_agent")).distinct(), rules).toPandas()
+    keys = set(r.ua_key for r in queries.known_bot_keys(spark, folder).collect())
+    hits = raw.withColumn("k", ua_key(F.col("ua"))).toPandas()
+    bot = {row.User_agent: row.is_bot for row in verdicts.itertuples() if row.User_agent is not None}
+    hits = hits[hits.visitor_id.notna()]
+    for visitor, group in hits.groupby("visitor_id"):
+        row = got[visitor]
+        assert row.hits == len(group)
+        assert row.declared_bot_hits == sum(bool(bot.get(u, False)) for u in group.ua if u is not None)
+        assert row.registered_bot_hits == sum(k in keys for k in group.k if k is not None)
+        assert row.user_agents == group.ua.dropna().nunique()
+    assert len(got) == hits.visitor_id.nunique()
