@@ -101,6 +101,24 @@ def leading_lookarounds(pattern: str) -> tuple[str, str]:
     return pattern[:end], pattern[end:]
 
 
+_LEADING_ATOM = re.compile(r"^(\[(?:\\.|[^\]\\])+\]|\\[dDwWsS]|\.)([+*])(?![?+])")
+
+
+def trimmed_for_search(pattern: str) -> str:
+    """For a yes/no search, a leading single-atom repeat adds nothing: if
+    ``[a-z]+x`` matches anywhere, so does ``[a-z]x`` (from the last letter),
+    and the converse holds; a leading ``X*`` can be dropped entirely. This
+    spares the backtracking of a greedy run at every start position."""
+    m = _LEADING_ATOM.match(pattern)
+    if not m or needs_own_pattern(pattern):
+        return pattern
+    atom, op = m.group(1), m.group(2)
+    rest = pattern[m.end():]
+    if op == "*" and not rest:
+        return pattern
+    return (atom + rest) if op == "+" else rest
+
+
 def guarded(pattern: str) -> str:
     """A pattern equal to ``pattern`` that fails fast where it cannot match:
     when leading lookarounds are followed by a literal, that literal is
@@ -170,32 +188,49 @@ def _alternation(patterns: list[str]) -> str:
     return trie.regex()
 
 
+def _gate(prefixed: list[str]) -> str:
+    """A lookahead on the possible first characters of literal-prefixed
+    patterns: at most positions of a UA one class test fails instead of a
+    loop over every branch of the tree."""
+    firsts = sorted({literal_prefix(p)[0][0] for p in prefixed})
+    return "(?=[" + "".join(c if c.isalnum() else "\\" + c for c in firsts) + "])"
+
+
 def combined_patterns(patterns, max_chars: int = MAX_PATTERN_CHARS) -> list[str]:
     """A few regexes, each prefixed with the Unicode case-insensitive flags,
     such that a string matches one of them exactly when it matches one of
-    ``patterns``. Empty patterns are ignored."""
-    merged, own = [], []
-    pieces = set()
+    ``patterns``. Empty patterns are ignored.
+
+    Patterns that start with a literal go into prefix trees behind a
+    first-character gate; the others share one ungated alternation; those
+    that cannot share a pattern stand alone."""
+    own, pieces = [], set()
     for p in set(patterns):
         if not p:
             continue
         if needs_own_pattern(p):
             own.append(p)
         else:
-            pieces.update(x for x in split_top_level(p) if x)
-    for p in sorted(pieces, key=lambda p: (literal_prefix(p)[0], p)):
-        merged.append(p)
-    own.sort()
-    out, batch, size = [], [], 0
-    for p in merged:
-        if batch and size + len(p) + 8 > max_chars:
-            out.append(UNICODE_NOCASE + _alternation(batch))
-            batch, size = [], 0
-        batch.append(p)
-        size += len(p) + 8
-    if batch:
-        out.append(UNICODE_NOCASE + _alternation(batch))
-    out += [UNICODE_NOCASE + p for p in own]
+            pieces.update(trimmed_for_search(x) for x in split_top_level(p) if x)
+    prefixed = sorted((p for p in pieces if literal_prefix(p)[0]), key=lambda p: (literal_prefix(p)[0], p))
+    bare = sorted(p for p in pieces if not literal_prefix(p)[0] and not p.startswith("^"))
+    anchored = sorted(p[1:] for p in pieces if p.startswith("^"))
+    if anchored:
+        # One "^" for all start-anchored rules: past the first position it
+        # fails at once instead of once per rule.
+        bare.append("^" + _alternation(anchored))
+    out = []
+    for group, gated in ((prefixed, True), (bare, False)):
+        batch, size = [], 0
+        for p in group + [None]:
+            if batch and (p is None or size + len(p) + 8 > max_chars):
+                body = _alternation(batch)
+                out.append(UNICODE_NOCASE + (_gate(batch) + body if gated else body))
+                batch, size = [], 0
+            if p is not None:
+                batch.append(p)
+                size += len(p) + 8
+    out += [UNICODE_NOCASE + p for p in sorted(own)]
     return out
 
 
