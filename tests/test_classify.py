@@ -244,3 +244,22 @@ def test_both_category_searches_agree(spark, tables_root):
     lookbehind = RuleMatcher([Rule(1, 1, "(?<=;)bot", "A"), Rule(2, 2, "bot", "B")])
     df = spark.createDataFrame([("x;bot",), ("xbot",), ("none",)], "ua string")
     assert [r.c for r in df.select(lookbehind.category(F.col("ua")).alias("c")).collect()] == ["A", "B", ""]
+
+
+def test_search_rewrites_keep_every_answer(spark):
+    """Trimmed leading repeats, grouped anchors and gated trees answer every
+    search exactly as the patterns one by one."""
+    import random
+    from clicksift.functions.rules import any_match, trimmed_for_search
+    patterns = ["[a-z]+-scout/", "\\w*bot", ".+probe", "^curl/", "^CURL/\\d", "x*", " pad", "ab|^cd", "[0-9]+x"]
+    assert trimmed_for_search("[a-z]+-scout/") == "[a-z]-scout/" and trimmed_for_search("x*") == "x*"
+    rng = random.Random(5)
+    alphabet = "abcdxyz-/ 019PROBEscout"
+    strings = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 14))) for _ in range(400)]
+    strings += ["curl/8", "CURL/9", "my-scout/1", "cd", "zcd", "-scout/", "probe", "xprobe", " pad", "9x"]
+    df = spark.createDataFrame([(s,) for s in strings], "ua string")
+    ua = F.col("ua")
+    cols = [any_match(ua, patterns).alias("all")] + [
+        F.coalesce(ua.rlike("(?iU)" + p), F.lit(False)).alias(f"p{i}") for i, p in enumerate(patterns)]
+    for row in df.select("ua", *cols).collect():
+        assert row["all"] == any(row[f"p{i}"] for i in range(len(patterns))), row.ua
