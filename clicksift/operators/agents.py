@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksift.functions.useragent import ua_key
+from clicksift.operators.joins import broadcast_if_small
 from clicksift.sources.hits import DEFAULT_FIELDS, SITE_TABLES, HitFields, lookback, lookback_start
 
 LOG = logging.getLogger(__name__)
@@ -99,7 +100,7 @@ def first_seen_user_agents(uas_by_source: DataFrame, known_keys: DataFrame) -> D
     ``useragent, source_index``."""
     keyed = (uas_by_source.select(ua_key(F.col("useragent")).alias("ua_key"), "useragent", "source_index")
              .where(F.col("ua_key").isNotNull() & (F.col("ua_key") != "")))
-    new = keyed.join(known_keys, "ua_key", "left_anti")
+    new = keyed.join(broadcast_if_small(known_keys), "ua_key", "left_anti")
     first = new.groupBy("ua_key").agg(F.min(F.struct("source_index", "useragent")).alias("m"))
     return first.select("ua_key", F.col("m.useragent").alias("useragent"),
                         F.col("m.source_index").cast("int").alias("source_index"))
@@ -109,20 +110,20 @@ def new_user_agents(tables, known_keys: DataFrame, as_of: dt.date, days: int = 2
                     table_names=None, fields: HitFields = DEFAULT_FIELDS) -> DataFrame:
     """Recent UAs whose key is not in the registry, one spelling per key:
     ``ua_key, useragent``. The distinct raw strings are reduced to keys, the
-    registry keys are removed with a left anti-join (the registry grows, so
-    nothing is forced to broadcast) and the smallest spelling is kept."""
+    registry keys are removed with a left anti-join (broadcast after a size
+    check, a shuffle join beyond it) and the smallest spelling is kept."""
     uas = union_user_agents(tables, as_of, days, table_names, fields)
     canon = canonical_user_agents(uas)
-    return canon.join(known_keys, "ua_key", "left_anti")
+    return canon.join(broadcast_if_small(known_keys), "ua_key", "left_anti")
 
 
 def exclude_bot_traffic(hits: DataFrame, known_keys: DataFrame,
                         ua_path: str = DEFAULT_FIELDS.useragent_path) -> DataFrame:
     """Hits whose UA key is not a registry key; hits with a null or blank UA
-    stay. A left anti-join on the key: the key table is small enough to be
-    broadcast at run time, and adaptive execution splits a hot UA otherwise."""
+    stay. A left anti-join on the key; the key table is broadcast after a
+    size check, so the hits (hot UAs included) are never shuffled for it."""
     keyed = hits.withColumn("__ua_key", ua_key(F.col(ua_path)))
-    keys = known_keys.select(F.col("ua_key").alias("__ua_key"))
+    keys = broadcast_if_small(known_keys.select(F.col("ua_key").alias("__ua_key")))
     return keyed.join(keys, "__ua_key", "left_anti").drop("__ua_key")
 
 

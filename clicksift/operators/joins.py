@@ -35,3 +35,16 @@ def split_hot_join(big: DataFrame, lookup: DataFrame, on: list[str], weight: str
     matched = marked.where(F.col("__hot")).drop("__hot")
     rest = marked.where(F.col("__hot").isNull()).select(*big.columns).join(cold, on, "left")
     return matched.unionByName(rest)
+
+
+# Largest key table shipped to every executor: a few hundred megabytes of
+# UA keys at most.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Mark a key table for broadcast after checking its size; beyond
+    ``max_rows`` it is left to a shuffle join (with adaptive skew handling).
+    Broadcasting the keys keeps the big side, hot keys included, in place."""
+    small = keys.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(keys) if small else keys

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksift.functions.useragent import ua_key
+from clicksift.operators.joins import broadcast_if_small
 from clicksift.operators.ranks import approx_quantiles, cumulative_counts, quantiles_from_counts, value_counts
 from clicksift.operators.sessions import FEATURES
 from clicksift.sources.hits import utc_day
@@ -123,7 +124,7 @@ def bot_hits_by_category(classified_hits: DataFrame, visitor_col: str = "visitor
 def daily_clean_traffic(hits: DataFrame, known_keys: DataFrame) -> DataFrame:
     """Per site and UTC day of canonical hits: all hits, registered-bot hits,
     the rest, distinct visitors among the rest, and the bot share."""
-    keys = known_keys.select(F.col("ua_key").alias("__k"), F.lit(True).alias("__bot"))
+    keys = broadcast_if_small(known_keys.select(F.col("ua_key").alias("__k"), F.lit(True).alias("__bot")))
     marked = (hits.withColumn("__k", ua_key(F.col("useragent")))
               .join(keys, "__k", "left")
               .withColumn("__bot", F.coalesce(F.col("__bot"), F.lit(False)))
@@ -226,7 +227,7 @@ def visitor_bot_share(classified_hits: DataFrame, known_keys: DataFrame) -> Data
     """Per visitor: hits, hits whose UA the detectors call a bot, hits whose
     UA is registered, and the share of each. Visitors mixing browser and bot
     UAs stand out. One aggregation per visitor, partial before the shuffle."""
-    keys = known_keys.select(F.col("ua_key").alias("__k"), F.lit(True).alias("__registered"))
+    keys = broadcast_if_small(known_keys.select(F.col("ua_key").alias("__k"), F.lit(True).alias("__registered")))
     marked = (classified_hits.where(F.col("visitor_id").isNotNull())
               .withColumn("__k", ua_key(F.col("useragent")))
               .join(keys, "__k", "left"))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksift.functions.useragent import ua_key
+from clicksift.operators.joins import broadcast_if_small
 
 DEFAULT_GAP_SECONDS = 1800
 # Visitors above this many hits are windowed in time buckets of their own.
@@ -180,7 +181,7 @@ def label_sessions(features: DataFrame, known_keys: DataFrame) -> DataFrame:
     """Add ``ua_key`` (``''`` for a null UA) and ``known_bot_by_ua`` (1 when
     the key is a registry key). 0 means unlabelled, not human."""
     keyed = features.withColumn("ua_key", F.coalesce(ua_key(F.col("useragent")), F.lit("")))
-    keys = known_keys.select("ua_key", F.lit(1).alias("__known"))
+    keys = broadcast_if_small(known_keys.select("ua_key", F.lit(1).alias("__known")))
     return (keyed.join(keys, "ua_key", "left")
             .withColumn("known_bot_by_ua", F.coalesce(F.col("__known"), F.lit(0)).cast("int"))
             .select(*FEATURE_COLUMNS, "ua_key", "known_bot_by_ua"))

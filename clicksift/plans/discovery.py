@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from clicksift.functions.useragent import ua_key
 from clicksift.operators.agents import canonical_user_agents, first_seen_user_agents, union_available
+from clicksift.operators.joins import broadcast_if_small
 from clicksift.operators.classify import Categorizer, Detector, builtin_detectors, classify, spread
 from clicksift.operators.reports import DELTA_WARNING_ROWS, VERDICT_COLUMNS, bot_delta
 from clicksift.plans.workspace import materialize
@@ -57,7 +58,8 @@ def candidate_user_agents(tables, known_keys: DataFrame, as_of: dt.date, days: i
     if spelling == "first_seen":
         new = first_seen_user_agents(by_source, known_keys).select("ua_key", "useragent")
     elif spelling == "smallest":
-        new = canonical_user_agents(by_source.select("useragent")).join(known_keys, "ua_key", "left_anti")
+        new = canonical_user_agents(by_source.select("useragent")).join(broadcast_if_small(known_keys), "ua_key",
+                                                                        "left_anti")
     else:
         raise ValueError(f"unknown spelling rule {spelling!r}")
     return new.select("ua_key", F.col("useragent").alias("User_agent")), skipped
