@@ -217,6 +217,21 @@ def gap_variance(sessionized: DataFrame) -> DataFrame:
         F.var_samp(F.when(inner, F.col("gap_seconds").cast("double"))).alias("gap_variance"))
 
 
+def session_gap_regularity(sessionized: DataFrame) -> DataFrame:
+    """Per session, the number of gaps between its hits (first hit excluded),
+    their mean in seconds, and their coefficient of variation (sample
+    standard deviation over the mean). Scripted clients keep a steady pace
+    whatever their speed, so a low value stands out where the raw variance
+    only tracks the pace. The coefficient is null below two gaps or when the
+    mean gap is zero."""
+    inner = F.col("new_session_flag") == 0
+    gap = F.when(inner, F.col("gap_seconds").cast("double"))
+    agg = sessionized.groupBy("session_id").agg(
+        F.count_if(inner).alias("n_gaps"), F.avg(gap).alias("mean_gap_seconds"), F.stddev_samp(gap).alias("__sd"))
+    cv = F.when((F.col("n_gaps") >= 2) & (F.col("mean_gap_seconds") > 0), F.col("__sd") / F.col("mean_gap_seconds"))
+    return agg.select("session_id", "n_gaps", "mean_gap_seconds", cv.alias("gap_cv"))
+
+
 def suspicious_sessions(features: DataFrame, gap: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Counts all sessions and those with a negative duration or one above
     five times the gap (a sanity check; nothing is removed)."""

@@ -402,6 +402,11 @@ def gap_variance(spark, folder):
     return sessions.gap_variance(_session_hits(spark, folder))
 
 
+def session_gap_regularity(spark, folder):
+    """Per session of the last three days of web hits, how steady the pace is."""
+    return sessions.session_gap_regularity(_session_hits(spark, folder))
+
+
 def suspicious_sessions(spark, folder):
     return sessions.suspicious_sessions(session_features(spark, folder))
 

@@ -10,8 +10,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clicksift.operators.sessions import (gap_variance, path_entropy, session_features, session_rollup,
-                                          sessionize)
+from clicksift.operators.sessions import (gap_variance, path_entropy, session_features, session_gap_regularity,
+                                          session_rollup, sessionize)
 
 SCHEMA = ("event_id bigint, visitor_id string, ts timestamp, event_type string, page_url string, "
           "useragent string, referrer string, cart_add_flag boolean")
@@ -101,6 +101,24 @@ def test_path_entropy_and_gap_variance(spark):
     assert gv["b_1"] == (1, None)
 
 
+def test_gap_regularity(spark):
+    """Steady, uneven, single-gap and zero-gap sessions, and a visitor split in two."""
+    rows = [hit(1, "a", 0), hit(2, "a", 10), hit(3, "a", 20), hit(4, "a", 30),
+            hit(5, "b", 0), hit(6, "b", 1), hit(7, "b", 11),
+            hit(8, "c", 0), hit(9, "c", 5),
+            hit(10, "d", 0), hit(11, "d", 0), hit(12, "d", 0),
+            hit(13, "e", 0), hit(14, "e", 4000), hit(15, "e", 4002), hit(16, "e", 4006)]
+    got = {r.session_id: (r.n_gaps, r.mean_gap_seconds, r.gap_cv)
+           for r in session_gap_regularity(sessionize(spark.createDataFrame(rows, SCHEMA))).collect()}
+    assert got["a_1"] == (3, 10.0, 0.0)
+    sd = ((1 - 5.5) ** 2 + (10 - 5.5) ** 2) ** 0.5
+    assert got["b_1"] == (2, 5.5, pytest.approx(sd / 5.5))
+    assert got["c_1"] == (1, 5.0, None)
+    assert got["d_1"] == (2, 0.0, None)
+    assert got["e_1"] == (0, None, None)
+    assert got["e_2"] == (2, 3.0, pytest.approx(2 ** 0.5 / 3))
+
+
 def test_hit_counts_add_up(spark, tables_root):
     from clicksift.plans import queries
     folder = f"{tables_root}/odd"
