@@ -37,9 +37,10 @@ def split_hot_join(big: DataFrame, lookup: DataFrame, on: list[str], weight: str
     return matched.unionByName(rest)
 
 
-# Largest key table shipped to every executor: a few hundred megabytes of
-# UA keys at most.
-MAX_BROADCAST_KEYS = 2_000_000
+# Largest key table shipped to every executor. UA keys average 70-100
+# characters, about 150 bytes each in a broadcast hash table, so a million
+# keys stay under 200 MB.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:

@@ -59,3 +59,22 @@ def test_hot_keys_join_from_a_broadcast(spark):
     want = big.join(lookup.drop("w"), ["key"], "left")
     assert sorted(got.collect()) == sorted(want.collect())
     assert "BroadcastHashJoin" in plan(got)
+
+
+def test_key_tables_broadcast_only_under_their_limit(spark):
+    """Under the row limit the key side is broadcast; over it the join
+    shuffles. Both give the same rows, null and repeated keys included."""
+    from clicksift.operators.joins import broadcast_if_small
+    hits = spark.createDataFrame([(i, k) for i, k in enumerate(["a", "b", "a", None, "c", "zz", "a"])],
+                                 "id int, k string")
+    keys = spark.createDataFrame([(k,) for k in ["a", "b", "c", "d", "e"]], "k string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = hits.join(broadcast_if_small(keys, max_rows=5), "k", "left_anti")
+        large = hits.join(broadcast_if_small(keys, max_rows=4), "k", "left_anti")
+        assert "BroadcastHashJoin" in plan(small)
+        assert "BroadcastHashJoin" not in plan(large)
+        assert sorted(r.id for r in small.collect()) == sorted(r.id for r in large.collect()) == [3, 5]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
