@@ -78,3 +78,11 @@ def test_key_tables_broadcast_only_under_their_limit(spark):
         assert sorted(r.id for r in small.collect()) == sorted(r.id for r in large.collect()) == [3, 5]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_session_pace_reports_aggregate_before_the_shuffle(spark, tables_root):
+    folder = f"{tables_root}/sf0.001"
+    for name in ["gap_variance", "session_gap_regularity"]:
+        text = plan(getattr(queries, name)(spark, folder))
+        assert "partial_" in text and "Exchange hashpartitioning(session_id" in text, name
+        assert "EvalPython" not in text, name
