@@ -19,6 +19,7 @@ from clicksift.llm.language import fit_language_filter, identify_language
 from clicksift.llm.packing import pack_documents
 from clicksift.llm.quality import fit_quality, labelled_sample, score_quality
 from clicksift.llm.sharding import assign_shards
+from clicksift.llm.shingle_join import similar_documents
 from clicksift.llm.url_filter import Rule, judge_urls
 
 
@@ -90,3 +91,9 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     The pages that a rule decides are the labelled outcomes reputations rest on."""
     return judge_urls(read(spark, folder, "pages").select("page_id", "url"), URL_RULES).select(
         "row.page_id", "host", "path", "rule", "verdict", "block_bound")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near-duplicates: five-word shingles, Jaccard similarity 0.75 or more."""
+    found = similar_documents(read(spark, folder, "documents").select("doc_id", "text"), keep=["doc_id"])
+    return found.select("row.doc_id", "n_shingles", "component_id")
