@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clicksift.llm.decontamination import find_benchmark_text
 from clicksift.llm.language import fit_language_filter, identify_language
+from clicksift.llm.line_dedup import delete_shared_passages
 from clicksift.llm.packing import pack_documents
 from clicksift.llm.quality import fit_quality, labelled_sample, score_quality
 from clicksift.llm.sharding import assign_shards
@@ -97,3 +98,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near-duplicates: five-word shingles, Jaccard similarity 0.75 or more."""
     found = similar_documents(read(spark, folder, "documents").select("doc_id", "text"), keep=["doc_id"])
     return found.select("row.doc_id", "n_shingles", "component_id")
+
+
+def delete_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that it shares with an earlier one."""
+    found = delete_shared_passages(read(spark, folder, "documents"), keep=["doc_id"])
+    return found.select("row.doc_id", "text", "n_lines", "n_deleted")
