@@ -173,7 +173,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Documents link when their sets of ``words``-word shingles have a Jaccard
     similarity of at least ``percent`` / 100. ``component_id`` is the smallest
-    ``doc_id`` reachable by links, and ``first_row`` marks one row of each class.
+    ``doc_id`` reachable by links, and ``first_row`` marks one row with it in each class.
     Words stand between blanks; A-Z count as a-z. Texts with fewer words are
     one shingle. Null and empty texts have no shingles and link with nothing.
     Repeated rows are documents of their own that link with each other; ids may repeat or be null.
@@ -206,6 +206,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     placed = (numbered.drop("text").join(sets.select("node", "size"), "node").join(classes, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    smallest = placed.groupBy("component").agg(F.min("id").alias("component_id"))
+    smallest = placed.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "node")).alias("smallest"))
     return placed.join(smallest, "component").select(
-        "row", F.col("size").alias("n_shingles"), "component_id", (F.col("node") == F.col("component")).alias("first_row"))
+        "row", F.col("size").alias("n_shingles"), F.col("smallest.id").alias("component_id"),
+        (F.col("node") == F.col("smallest.node")).alias("first_row"))
