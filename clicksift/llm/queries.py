@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clicksift.llm.decontamination import find_benchmark_text
 from clicksift.llm.language import fit_language_filter, identify_language
 from clicksift.llm.line_dedup import delete_shared_passages
+from clicksift.llm.neighbours import nearest_vectors
 from clicksift.llm.packing import pack_documents
 from clicksift.llm.quality import fit_quality, labelled_sample, score_quality
 from clicksift.llm.sharding import assign_shards
@@ -104,3 +105,8 @@ def delete_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that it shares with an earlier one."""
     found = delete_shared_passages(read(spark, folder, "documents"), keep=["doc_id"])
     return found.select("row.doc_id", "text", "n_lines", "n_deleted")
+
+
+def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches, by inner product, of every vector whose id is divisible by 20."""
+    return nearest_vectors(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
