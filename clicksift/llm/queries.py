@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clicksift.llm.decontamination import find_benchmark_text
 from clicksift.llm.language import fit_language_filter, identify_language
+from clicksift.llm.language_model import score_fluency
 from clicksift.llm.line_dedup import delete_shared_passages
 from clicksift.llm.neighbours import nearest_vectors
 from clicksift.llm.packing import pack_documents
@@ -110,3 +111,8 @@ def delete_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches, by inner product, of every vector whose id is divisible by 20."""
     return nearest_vectors(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How well every document's word order agrees with that of all other documents."""
+    return score_fluency(read(spark, folder, "documents"), keep=["doc_id"]).select("row.doc_id", "n_words", "score")
