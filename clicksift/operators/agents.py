@@ -10,7 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def union_available(tables, as_of: dt.date, days: int = 20, table_names=None,
             raw = tables.read(name)
             part = lookback(raw, as_of, days).select(
                 F.col(fields.useragent_path).alias("useragent"), F.lit(i).alias("source_index"))
-        except AnalysisException as exc:
+        except (PySparkException, Py4JJavaError) as exc:
             reason = str(exc).splitlines()[0]
             LOG.warning("skipping unreadable table %s: %s", name, reason)
             skipped.append((name, reason))

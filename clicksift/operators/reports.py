@@ -138,11 +138,10 @@ def daily_clean_traffic(hits: DataFrame, known_keys: DataFrame) -> DataFrame:
 
 
 def approx_distinct_user_agents(hits: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct UA keys per site and UTC day."""
+    """HyperLogLog++ estimate of distinct UA keys per site and UTC day; 0 on days without any."""
     key = ua_key(F.col("useragent"))
-    return (hits.where(F.col("useragent").isNotNull() & (key != ""))
-            .groupBy("site", utc_day(F.col("ts")).alias("day"))
-            .agg(F.approx_count_distinct(key, rsd).alias("approx_keys")))
+    return (hits.groupBy("site", utc_day(F.col("ts")).alias("day"))
+            .agg(F.approx_count_distinct(F.when(key != "", key), rsd).alias("approx_keys")))
 
 
 def flag_behavioral_bots(labelled: DataFrame, anomalies: DataFrame, proba: DataFrame,

@@ -6,7 +6,7 @@ tables (``web_hits``, ``app_hits``, ``partner_hits``), ``bot_registry``,
 DataFrame (some steps that must finish before others, such as checkpoints
 and model fits, run on the way).
 
-The report date is the day after the latest hit of the snapshot, so a
+The report date is the day after the last busy day of the snapshot, so a
 20-day lookback covers the last 20 full days the collector delivered. Jobs
 that write (audits, the published delta, the review list) write into a new
 folder under the application's checkpoint folder and return what they wrote,
@@ -41,10 +41,6 @@ from clicksift.streaming.sources import flat_stream, table_stream
 
 UA_DAYS = 20
 SESSION_DAYS = 3
-# Boosting rounds of the report queries; the library default is 200.
-REPORT_ROUNDS = 50
-
-_AS_OF_CACHE: dict[tuple[str, str], dt.date] = {}
 
 
 def tables(spark: SparkSession, folder: str) -> TableDirectory:
@@ -52,13 +48,10 @@ def tables(spark: SparkSession, folder: str) -> TableDirectory:
 
 
 def report_date(spark: SparkSession, folder: str) -> dt.date:
-    """The day after the latest hit over the site tables of ``folder``."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _AS_OF_CACHE:
-        t = tables(spark, folder)
-        stamps = [t.read(n).select("timestamp") for n in hit_source.SITE_TABLES.values() if t.exists(n)]
-        _AS_OF_CACHE[key] = hit_source.snapshot_as_of(reduce(DataFrame.unionByName, stamps))
-    return _AS_OF_CACHE[key]
+    """The day after the last busy day over the site tables of ``folder``."""
+    t = tables(spark, folder)
+    stamps = [t.read(n).select("timestamp") for n in hit_source.SITE_TABLES.values() if t.exists(n)]
+    return hit_source.snapshot_as_of(reduce(DataFrame.unionByName, stamps))
 
 
 def _web(spark, folder) -> DataFrame:
@@ -363,10 +356,11 @@ def publish_delta(spark, folder):
 
 
 def update_registry(spark, folder):
-    """The registry with the delta's new keys appended (not written back)."""
-    t = tables(spark, folder)
-    run = _discovery(spark, folder)
-    return discovery.update_registry(t.read("bot_registry"), run.delta)
+    """A copy of the registry with the delta's new keys appended, read back."""
+    registry = run_folder(spark, "registry") + "/bot_registry.parquet"
+    tables(spark, folder).read("bot_registry").write.parquet(registry)
+    discovery.update_registry(spark.read.parquet(registry), _discovery(spark, folder).delta, target=registry)
+    return spark.read.parquet(registry)
 
 
 # --- sessions -----------------------------------------------------------------
@@ -488,7 +482,7 @@ def _labelled(spark, folder) -> DataFrame:
 
 
 def _behaviour(spark, folder) -> behaviour.BehaviourModel:
-    return behaviour.score_behaviour(_labelled(spark, folder), params=pu.BoostingParams(rounds=REPORT_ROUNDS))
+    return behaviour.score_behaviour(_labelled(spark, folder))
 
 
 def stratified_split(spark, folder):

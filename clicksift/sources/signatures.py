@@ -16,9 +16,6 @@ from clicksift.functions.rules import Rule, RuleMatcher
 from clicksift.functions.useragent import UNICODE_NOCASE
 
 DETECTORS = ("taxonomy", "crawler_list", "catalogue")
-# Upper bound on the rules of one detector that are folded into patterns on
-# the Spark driver; catalogues are configuration and stay far below it.
-MAX_RULES_PER_DETECTOR = 50_000
 
 RULE_COLUMNS = ["rule_id", "detector", "priority", "pattern", "category"]
 
@@ -67,30 +64,14 @@ def read_signature_csv(spark: SparkSession, path: str, detector: str = "catalogu
                       F.lit(None).cast("string").alias("category"))
 
 
-def load_rules(usable: DataFrame, detector: str,
-               max_rules: int = MAX_RULES_PER_DETECTOR) -> list[Rule]:
-    """Collect one detector's usable rules to the driver, refusing rule sets
-    above ``max_rules`` rather than pulling an unbounded table."""
-    rows = (usable.where(F.col("detector") == detector)
-            .select("rule_id", "priority", "pattern", "category")
-            .limit(max_rules + 1).collect())
-    if len(rows) > max_rules:
-        raise ValueError(f"detector {detector!r} has more than {max_rules} rules")
-    return [Rule(int(r.rule_id), int(r.priority), r.pattern, r.category) for r in rows]
-
-
-def rule_matchers(rules: DataFrame, detectors=DETECTORS,
-                  max_rules: int = MAX_RULES_PER_DETECTOR) -> dict[str, RuleMatcher]:
+def rule_matchers(rules: DataFrame, detectors=DETECTORS) -> dict[str, RuleMatcher]:
     """Validate the catalogue and build one matcher per detector in a single
-    pass over the rules. Fails only when a detector is left with no usable
-    rule, or when the catalogue is larger than ``max_rules`` per detector."""
+    pass over the rules. A catalogue is configuration of a fixed size, so it
+    is read whole. Fails only when a detector is left with no usable rule."""
     usable, _ = read_signatures(rules)
-    limit = max_rules * len(detectors)
     rows = (usable.where(F.col("detector").isin(list(detectors)))
             .select("detector", "rule_id", "priority", "pattern", "category")
-            .limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"rule catalogue has more than {limit} rules")
+            .collect())
     by_detector: dict[str, list[Rule]] = {name: [] for name in detectors}
     for r in rows:
         by_detector[r.detector].append(Rule(int(r.rule_id), int(r.priority), r.pattern, r.category))
@@ -98,7 +79,5 @@ def rule_matchers(rules: DataFrame, detectors=DETECTORS,
     for name in detectors:
         if not by_detector[name]:
             raise ValueError(f"detector {name!r} has no usable rule")
-        if len(by_detector[name]) > max_rules:
-            raise ValueError(f"detector {name!r} has more than {max_rules} rules")
         matchers[name] = RuleMatcher(by_detector[name])
     return matchers

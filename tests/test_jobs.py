@@ -192,3 +192,30 @@ def test_visitor_bot_share_against_pandas(spark, tables_root):
         assert row.registered_bot_hits == sum(k in keys for k in group.k if k is not None)
         assert row.user_agents == group.ua.dropna().nunique()
     assert len(got) == hits.visitor_id.nunique()
+
+
+def test_damaged_table_is_skipped(spark, tables_root, scratch):
+    """A file that is not valid Parquet (made up for the test) is reported, and the other tables are read."""
+    import shutil
+    from clicksift.operators.agents import union_available
+    from clicksift.sources.tables import TableDirectory
+    shutil.copy(f"{tables_root}/odd/web_hits.parquet", f"{scratch}/web_hits.parquet")
+    with open(f"{scratch}/app_hits.parquet", "w") as f:
+        f.write("not a table")
+    found, skipped = union_available(TableDirectory(spark, scratch), dt.date(2026, 12, 16), 20, ["web_hits", "app_hits"])
+    assert found.count() > 0 and [name for name, _ in skipped] == ["app_hits"]
+
+
+def test_registry_grows_once(spark, tables_root):
+    folder = f"{tables_root}/sf0.01"
+    before = spark.read.parquet(f"{folder}/bot_registry.parquet").count()
+    after = queries.update_registry(spark, folder)
+    assert after.count() == before + queries.discover_new_bots(spark, folder).count()
+    assert after.select("record_id").distinct().count() == after.count()
+
+
+def test_days_without_user_agents_count_zero(spark):
+    from clicksift.operators.reports import approx_distinct_user_agents
+    hits = spark.createDataFrame([("web", dt.datetime(2026, 12, 1), None), ("web", dt.datetime(2026, 12, 2), "a")],
+                                 "site string, ts timestamp, useragent string")
+    assert {r["day"].day: r["approx_keys"] for r in approx_distinct_user_agents(hits).collect()} == {1: 0, 2: 1}

@@ -125,3 +125,34 @@ def test_hit_counts_add_up(spark, tables_root):
     hits = queries.sessionize(spark, folder)
     sessions = queries.session_rollup(spark, folder)
     assert sessions.agg(F.sum("n_hits")).first()[0] == hits.count()
+
+
+def test_reports_equal_a_loop_over_visitors(spark, tables_root):
+    """Sessions of a whole snapshot, rebuilt visitor by visitor in plain Python."""
+    from clicksift.plans import behaviour, queries
+    folder = f"{tables_root}/odd"
+    web = spark.read.parquet(f"{folder}/web_hits.parquet")
+    rows = behaviour.session_hits(web, queries.report_date(spark, folder), queries.SESSION_DAYS).collect()
+    want = brute_force([(r.event_id, r.visitor_id, r.ts) for r in rows], 1800)
+    assert {r.event_id: (r.gap_seconds, r.new_session_flag, r.session_id) for r in rows} == want
+    sessions = {}
+    for r in rows:
+        sessions.setdefault(want[r.event_id][2], []).append(r)
+    rollup = {r.session_id: r for r in queries.session_rollup(spark, folder).collect()}
+    features = {r.session_id: r for r in queries.session_features(spark, folder).collect()}
+    variance = {r.session_id: r for r in queries.gap_variance(spark, folder).collect()}
+    assert rollup.keys() == features.keys() == sessions.keys()
+    for name, hits in sessions.items():
+        pages = {h.page_url for h in hits if h.page_url is not None}
+        assert (rollup[name].n_hits, rollup[name].unique_pages) == (len(hits), len(pages))
+        assert features[name].single_hit_session == (len(hits) == 1)
+        gaps = [h.gap_seconds for h in hits if not h.new_session_flag and h.gap_seconds is not None]
+        if len(gaps) > 1:
+            mean = sum(gaps) / len(gaps)
+            assert variance[name].gap_variance == pytest.approx(sum((g - mean) ** 2 for g in gaps) / (len(gaps) - 1))
+
+
+def test_report_date_ignores_wrong_clocks(spark):
+    from clicksift.sources.hits import snapshot_as_of
+    stamps = [dt.datetime(2026, 12, day, 12) for day in (1, 2, 3) for _ in range(40)] + [dt.datetime(2030, 1, 1)]
+    assert snapshot_as_of(spark.createDataFrame([(t,) for t in stamps], "timestamp timestamp")) == dt.date(2026, 12, 4)
