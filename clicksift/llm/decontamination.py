@@ -25,7 +25,7 @@ from clicksift.llm.words import ALPHANUMERIC, Words, hashed_words
 
 WINDOW = 10
 PART_BYTES = 16 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 _SPAN = "struct<first: bigint, last: bigint, start: bigint, end: bigint>"
 

@@ -25,7 +25,7 @@ from clicksift.llm.words import ALPHANUMERIC, hashed_words, mix
 VOCABULARY = 65_535
 BACKOFF = 0.4
 DOCUMENTS_PER_PART = 4096
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _DEALT = "block bigint, part int, nodes array<bigint>, owners array<int>, pairs array<bigint>, times array<int>"
 

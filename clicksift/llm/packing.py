@@ -31,7 +31,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 CAPACITY = 2048
 BATCH_TOKENS = 1 << 21
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 
 
 class Piece(NamedTuple):

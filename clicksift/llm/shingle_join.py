@@ -31,7 +31,7 @@ from clicksift.plans.workspace import materialize
 SHINGLE_WORDS = 5
 PERCENT = 75
 DOCUMENTS_PER_PART = 4096
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 NEIGHBOURHOOD = 4000
 
 _DEALT = "block bigint, part int, owners array<int>, shingles array<bigint>, nodes array<bigint>, sizes array<bigint>, marks array<bigint>"

@@ -138,7 +138,7 @@ def test_reports_equal_a_loop_over_visitors(spark, tables_root):
     assert {r.event_id: r.session_id for r in rows} == {i: session for i, (_, _, session) in want.items()}
     sessions = {}
     for r in rows:
-        sessions.setdefault(want[r.event_id][2], []).append(r)
+        sessions.setdefault(r.session_id, []).append(r)
     rollup = {r.session_id: r for r in queries.session_rollup(spark, folder).collect()}
     features = {r.session_id: r for r in queries.session_features(spark, folder).collect()}
     variance = {r.session_id: r for r in queries.gap_variance(spark, folder).collect()}
