@@ -98,7 +98,7 @@ def discover_new_bots(tables, rules: DataFrame, as_of: dt.date, days: int = 20,
     if audit_path and n_candidates > 0:
         run.audit_path = write_audit(verdicts, audit_path)
     if publish_path and not dry_run and n_delta > 0:
-        publish(delta, publish_path, single_file=True)
+        publish(delta, publish_path, order_by=["User_agent"])
         run.published_path = publish_path
     LOG.info("%d candidates, %d new bots (%s)%s", n_candidates, n_delta, status,
              "; dry run" if dry_run else "")

@@ -7,7 +7,8 @@ DataFrame (some steps that must finish before others, such as checkpoints
 and model fits, run on the way).
 
 The report date is the day after the last busy day of the snapshot, so a
-20-day lookback covers the last 20 full days the collector delivered. Jobs
+20-day lookback covers the last 20 full days the collector delivered. The
+session setting ``spark.clicksift.asOf`` (a date) fixes it without a scan. Jobs
 that write (audits, the published delta, the review list) write into a new
 folder under the application's checkpoint folder and return what they wrote,
 read back.
@@ -41,6 +42,7 @@ from clicksift.streaming.sources import flat_stream, table_stream
 
 UA_DAYS = 20
 SESSION_DAYS = 3
+AS_OF_SETTING = "spark.clicksift.asOf"
 
 
 def tables(spark: SparkSession, folder: str) -> TableDirectory:
@@ -48,7 +50,10 @@ def tables(spark: SparkSession, folder: str) -> TableDirectory:
 
 
 def report_date(spark: SparkSession, folder: str) -> dt.date:
-    """The day after the last busy day over the site tables of ``folder``."""
+    """The date set for the session, else the day after the last busy day over the site tables of ``folder``."""
+    fixed = spark.conf.get(AS_OF_SETTING, None)
+    if fixed:
+        return dt.date.fromisoformat(fixed)
     t = tables(spark, folder)
     stamps = [t.read(n).select("timestamp") for n in hit_source.SITE_TABLES.values() if t.exists(n)]
     return hit_source.snapshot_as_of(reduce(DataFrame.unionByName, stamps))
@@ -108,7 +113,7 @@ def read_signatures(spark, folder):
     aside (rule id, detector, pattern, reason) under the run folder."""
     usable, aside = split_signatures(_rules(spark, folder))
     require_rules(usable)
-    write_csv_file(aside.orderBy("rule_id"), run_folder(spark, "signatures") + "/quarantine.csv")
+    write_csv_file(aside, run_folder(spark, "signatures") + "/quarantine.csv", ["rule_id"])
     return usable
 
 
@@ -276,7 +281,7 @@ def classify_user_agent_file(spark, folder):
     out = (classify_rows(lines, "user_agent", _rules(spark, folder))
            .select("upload_row_id", F.col("user_agent").alias("User_agent"), *cls.VERDICT_COLUMNS))
     path = run_folder(spark, "file-audit") + "/verdicts.csv"
-    write_csv_file(out.orderBy("upload_row_id"), path)
+    write_csv_file(out, path, ["upload_row_id"])
     schema = T.StructType([T.StructField("upload_row_id", T.LongType()), T.StructField("User_agent", T.StringType()),
                            T.StructField("is_bot", T.BooleanType()), T.StructField("votes", T.IntegerType()),
                            T.StructField("detected_by", T.StringType()), T.StructField("category", T.StringType())])
@@ -544,7 +549,7 @@ def threshold_sweep(spark, folder):
 def behavioral_review(spark, folder):
     """The review list, also written as CSV under the run folder."""
     m = _behaviour(spark, folder)
-    review = behaviour.review_list(m)
+    review = materialize(behaviour.review_list(m))
     write_review(review, run_folder(spark, "review") + "/review.csv")
     return review
 

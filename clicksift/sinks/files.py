@@ -1,4 +1,4 @@
-"""CSV outputs that read back unchanged, and atomic publication.
+"""CSV outputs that read back unchanged, and publication through a staging path.
 
 The CSV dialect is a headed UTF-8 file in which fields are quoted when
 needed, inner quotes are doubled, empty strings are empty fields and values
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +32,14 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv_folder(df: DataFrame, folder: str, single_file: bool = False) -> None:
-    """Write ``df`` as CSV part files into a new ``folder``. With
-    ``single_file`` the rows pass through one writer task, in order."""
-    out = df.coalesce(1) if single_file else df
+def write_csv_folder(df: DataFrame, folder: str, single_file: bool = False, order_by: Sequence = ()) -> None:
+    """Write ``df`` as CSV part files into a new ``folder``, sorted by
+    ``order_by``. With ``single_file`` one writer task sorts and writes all rows."""
+    if single_file:
+        out = df.repartition(1)
+        out = out.sortWithinPartitions(*order_by) if order_by else out
+    else:
+        out = df.orderBy(*order_by) if order_by else df
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder)
 
 
@@ -56,12 +61,12 @@ def _single_part(spark: SparkSession, folder: str):
     return fs, root, parts[0]
 
 
-def write_csv_file(df: DataFrame, path: str) -> str:
+def write_csv_file(df: DataFrame, path: str, order_by: Sequence = ()) -> str:
     """Write one headed CSV file at ``path`` (which must not exist): the rows
     go to a staging folder beside it and the single part file is renamed."""
     spark = df.sparkSession
     staging = f"{path}._staging-{uuid.uuid4().hex[:12]}"
-    write_csv_folder(df, staging, single_file=True)
+    write_csv_folder(df, staging, single_file=True, order_by=order_by)
     fs, root, part = _single_part(spark, staging)
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     if fs.exists(target):
@@ -72,9 +77,9 @@ def write_csv_file(df: DataFrame, path: str) -> str:
     return path
 
 
-def publish(df: DataFrame, path: str, single_file: bool = True) -> str | None:
-    """Replace whatever is at ``path`` with the rows of ``df`` so that readers
-    see the old content or the new, never a partial file.
+def publish(df: DataFrame, path: str, single_file: bool = True, order_by: Sequence = ()) -> str | None:
+    """Replace whatever is at ``path`` with the rows of ``df``. Readers never
+    see a partial file; between the two renames they find none.
 
     The rows are written completely to a staging path on the same file
     system first; the old content is then moved aside to
@@ -83,7 +88,7 @@ def publish(df: DataFrame, path: str, single_file: bool = True) -> str | None:
     spark = df.sparkSession
     run = uuid.uuid4().hex[:12]
     staging = f"{path}._staging-{run}"
-    write_csv_folder(df, staging, single_file=single_file)
+    write_csv_folder(df, staging, single_file=single_file, order_by=order_by)
     jvm = spark.sparkContext._jvm
     fs, staging_root = filesystem(spark, staging)
     target = jvm.org.apache.hadoop.fs.Path(path)
@@ -110,7 +115,7 @@ DELTA_COLUMNS = ["User_agent", "BOT_DETECTION", "category"]
 
 def write_audit(verdicts: DataFrame, path: str) -> str:
     """Every verdict of a run, bot or not, as one headed CSV file."""
-    return write_csv_file(verdicts.select(*AUDIT_COLUMNS).orderBy("User_agent"), path)
+    return write_csv_file(verdicts.select(*AUDIT_COLUMNS), path, ["User_agent"])
 
 
 def publish_delta(delta: DataFrame, path: str, dry_run: bool = False, warn_rows: int = 50_000,
@@ -126,11 +131,11 @@ def publish_delta(delta: DataFrame, path: str, dry_run: bool = False, warn_rows:
         LOG.warning("delta has %d rows, above the %d-row warning level; publishing anyway", n, warn_rows)
     written = n > 0 and not dry_run
     if written:
-        publish(rows.orderBy("User_agent"), path, single_file=single_file)
+        publish(rows, path, single_file, ["User_agent"])
     return {"n_rows": n, "status": status, "published": written}
 
 
 def write_review(review: DataFrame, path: str) -> str:
     """The behavioural review list, highest probability first, as one CSV
     file. The list is for people; nothing here touches the registry."""
-    return write_csv_file(review, path)
+    return write_csv_file(review, path, [F.desc_nulls_last("bot_proba"), F.asc("session_id")])

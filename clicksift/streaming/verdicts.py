@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicksift.functions.useragent import ua_key
 from clicksift.operators.classify import VERDICT_COLUMNS, builtin_detectors, classify, classify_rows
+from clicksift.plans.workspace import materialize
 from clicksift.streaming.commits import commit, read_part
 
 HIT_VERDICT_SCHEMA = T.StructType([
@@ -70,18 +71,20 @@ def stream_new_bots(hits: DataFrame, known_keys: DataFrame, rules: DataFrame, si
     columns). A stateful aggregate keeps, per UA key outside the registry,
     its smallest spelling and first time seen; every batch classifies the
     keys whose entry changed and commits them. :func:`new_bots` reads the
-    latest entry of each key. The registry is a static side of a stream-
-    static anti-join."""
+    latest entry of each key. The registry is read once, at the start."""
     detectors, categorizer = builtin_detectors(rules)
     keyed = (hits.where(F.col("useragent").isNotNull())
              .select(ua_key(F.col("useragent")).alias("ua_key"), "useragent", "timestamp")
              .where(F.col("ua_key") != ""))
-    new = keyed.join(known_keys.select("ua_key"), "ua_key", "left_anti")
+    new = keyed.join(materialize(known_keys.select("ua_key")), "ua_key", "left_anti")
     latest = new.groupBy("ua_key").agg(F.min("useragent").alias("User_agent"),
                                        F.min("timestamp").alias("first_seen"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        verdicts = classify(batch, "User_agent", detectors, min_votes, categorizer)
+        # Both minima only ever fall, so an entry that was committed before is unchanged.
+        seen = read_part(batch.sparkSession, sink, "keys", NEW_BOT_SCHEMA)
+        same = [batch[c].eqNullSafe(seen[c]) for c in ("ua_key", "User_agent", "first_seen")]
+        verdicts = classify(batch.join(seen, same, "left_anti"), "User_agent", detectors, min_votes, categorizer)
         commit(batch.sparkSession, sink, batch_id,
                {"keys": verdicts.select("ua_key", "User_agent", "is_bot", "category", "first_seen")})
 
