@@ -5,29 +5,60 @@ others are one unknown word. A word that followed its predecessor in other
 documents too scores ``count(pair) / count(predecessor)``, any other
 ``BACKOFF`` times its own share of all words.
 
-Pairs are counted where they are joined: every block of documents deals its
-distinct pairs by hash to ``parts``. A part adds up each pair's count over all
-blocks, joins it to every document's pairs, and returns one partial sum per
-document, so no count table has to be gathered in one place.
+Pairs of two ``FREQUENT`` words are few, but any of them may stand in every
+document, so their counts are broadcast. Any other pair holds a word that
+makes up less than ``1 / FREQUENT`` of the corpus. These pairs are exploded,
+counted in partitions by pair, and what a document gains by the pairs that
+others have too is added to its backoff score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksift.llm.words import ALPHANUMERIC, hashed_words, mix
+from clicksift.llm.words import ALPHANUMERIC, Words, hashed_words
 
 VOCABULARY = 65_535
+FREQUENT = 1024
 BACKOFF = 0.4
-DOCUMENTS_PER_PART = 4096
 BLOCK_BYTES = 2 << 20
 
-_DEALT = "block bigint, part int, nodes array<bigint>, owners array<int>, pairs array<bigint>, times array<int>"
+# A pair is one number: the first word's, then this many bits of the second's.
+_BITS = 17
+
+
+class _Vocabulary(NamedTuple):
+    """Word hashes in ascending order, their numbers, and the count of each number.
+
+    Number 0 is the unknown word; the others rank the words by frequency."""
+
+    hashes: np.ndarray
+    numbers: np.ndarray
+    counts: np.ndarray
+
+    def pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each document's distinct pairs: the document in its block, the pair, how often it occurs there."""
+        at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
+        number = np.where(self.hashes[at] == words.hashes, self.numbers[at], 0)
+        document = words.documents()
+        inside = document[1:] == document[:-1]
+        keys, times = np.unique((document[1:] << 2 * _BITS | number[:-1] << _BITS | number[1:])[inside], return_counts=True)
+        return keys >> 2 * _BITS, keys & (1 << 2 * _BITS) - 1, times
+
+
+def _split(pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pair >> _BITS, pair & (1 << _BITS) - 1
+
+
+def _is_frequent(pair: np.ndarray) -> np.ndarray:
+    before, word = _split(pair)
+    return (before < FREQUENT) & (word < FREQUENT)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,72 +68,87 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(count, pa.int64())], ["word", "n"])
 
 
+def _vocabulary(texts: DataFrame, size: int) -> _Vocabulary:
+    counts = texts.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    known = counts.orderBy(F.desc("n"), "word").limit(size).collect()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    hashes = np.array([r["word"] for r in known], np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    unknown = total - sum(r["n"] for r in known) + 1
+    return _Vocabulary(hashes[order], order + 1, np.array([unknown] + [r["n"] for r in known], np.int64))
+
+
 def score_fluency(docs: DataFrame, text: str = "text", keep: list[str] | None = None, vocabulary: int = VOCABULARY) -> DataFrame:
     """The ``keep`` columns of ``docs`` (by default all) as a struct ``row``, with ``n_words`` and ``score``.
 
     ``score`` is the mean natural logarithm of the words' scores, from the
     second word on. A document's own pairs are no evidence for itself, so
     copies of it are, but it isn't. It is null for texts with fewer than two
-    words, null texts included. Words are runs of letters, digits and
-    non-ASCII characters; A-Z count as a-z.
+    words, null texts included; ``n_words`` is then 0. Words are runs of
+    letters, digits and non-ASCII characters; A-Z count as a-z.
 
     The input must give the same rows in the same order when read again, as files do."""
+    spark = docs.sparkSession
     numbered = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"),
                            F.coalesce(F.col(text), F.lit("")).alias("text"), F.monotonically_increasing_id().alias("node"))
-    counts = numbered.select("text").mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    known = counts.orderBy(F.desc("n"), "word").limit(vocabulary).collect()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    hashes = np.array([r["word"] for r in known], np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    # Number 0 is the unknown word.
-    sizes = np.concatenate([[total - sum(r["n"] for r in known) + 1], np.array([r["n"] for r in known], np.int64)[order]])
-    model = docs.sparkSession.sparkContext.broadcast((hashes[order], sizes))
-    parts = max(8, docs.count() // DOCUMENTS_PER_PART)
+    words_known = _vocabulary(numbered.select("text"), vocabulary)
+    if not len(words_known.hashes):
+        return numbered.select("row", F.lit(0).cast("bigint").alias("n_words"), F.lit(None).cast("double").alias("score"))
+    model = spark.sparkContext.broadcast(words_known)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words = model.value[0]
+    def count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(FREQUENT * FREQUENT, np.int64)
+        for batch in batches:
+            for words in hashed_words(batch.column("text"), ALPHANUMERIC, block_bytes=BLOCK_BYTES):
+                _, pair, times = model.value.pairs(words)
+                some = _is_frequent(pair)
+                before, word = _split(pair[some])
+                np.add.at(counts, before * FREQUENT + word, times[some])
+        cell = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(counts[cell])], ["cell", "n"])
+
+    counted = (numbered.select("text").mapInArrow(count_frequent, "cell bigint, n bigint")
+               .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+    cells = np.zeros(FREQUENT * FREQUENT, np.int64)
+    cells[counted["cell"].to_numpy()] = counted["n"].to_numpy()
+    frequent = spark.sparkContext.broadcast(cells)
+
+    def score_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Scores in which only frequent pairs count as seen elsewhere."""
+        counts = model.value.counts
         for batch in batches:
             nodes = batch.column("node").to_numpy()
             for words in hashed_words(batch.column("text"), ALPHANUMERIC, block_bytes=BLOCK_BYTES):
-                if not len(words.hashes):
-                    continue
-                at = np.minimum(np.searchsorted(known_words, words.hashes), len(known_words) - 1)
-                number = np.where(known_words[at] == words.hashes, at + 1, 0)
-                document = words.documents()
-                inside = document[1:] == document[:-1]
-                pair = ((number[:-1] << 17) | number[1:])[inside]
-                part = (mix(pair.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
-                # Sorted by part, document and pair; equal ones are counted.
-                owner = document[1:][inside]
-                order = np.lexsort((pair, owner, part))
-                part, owner, pair = part[order], owner[order], pair[order]
-                new = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1]) | (pair[1:] != pair[:-1])])[:len(pair)])
-                times = np.diff(np.append(new, len(pair)))
-                bounds = pa.array(np.searchsorted(part[new], np.arange(parts + 1)), pa.int32())
-                everyone = pa.array(nodes[words.first:words.last])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(parts, nodes[words.first])), pa.array(np.arange(parts), pa.int32()),
-                    pa.array([everyone.to_numpy()] * parts, pa.list_(pa.int64())),
-                    pa.ListArray.from_arrays(bounds, pa.array(owner[new], pa.int32())),
-                    pa.ListArray.from_arrays(bounds, pa.array(pair[new], pa.int64())),
-                    pa.ListArray.from_arrays(bounds, pa.array(times, pa.int32()))], ["block", "part", "nodes", "owners", "pairs", "times"])
-
-    def add_up(table: pa.Table) -> pa.Table:
-        sizes = model.value[1]
-        pairs, times, owners = (table[c].combine_chunks().flatten().to_numpy() for c in ("pairs", "times", "owners"))
-        lists = table["nodes"].combine_chunks()
-        nodes, starts = lists.flatten().to_numpy(), lists.offsets.to_numpy()[:-1]
-        node = np.repeat(starts - starts[:1], table["pairs"].combine_chunks().value_lengths().to_numpy()) + owners
-        distinct, number = np.unique(pairs, return_inverse=True)
-        elsewhere = np.bincount(number, times, len(distinct))[number] - times
-        before, word = pairs >> 17, pairs & 0x1FFFF
-        share = np.where(elsewhere > 0, elsewhere / sizes[before], BACKOFF * sizes[word] / sizes.sum())
-        sums, seen = np.bincount(node, times * np.log(share), len(nodes)), np.bincount(node, times, len(nodes))
-        some = seen > 0
-        return pa.table([pa.array(nodes[some]), pa.array(sums[some].astype(float)), pa.array(seen[some].astype(np.int64))], ["node", "sum", "n"])
-
-    sums = (numbered.select("node", "text").mapInArrow(deal, _DEALT).groupBy("part").applyInArrow(add_up, "node bigint, sum double, n bigint")
-            .groupBy("node").agg((F.sum("sum") / F.sum("n")).alias("score"), (F.sum("n") + 1).alias("n_words"))) if known else None
-    if sums is None:
-        return numbered.select("row", F.lit(0).cast("bigint").alias("n_words"), F.lit(None).cast("double").alias("score"))
+                owner, pair, times = model.value.pairs(words)
+                before, word = _split(pair)
+                elsewhere = np.zeros(len(pair), np.int64)
+                some = _is_frequent(pair)
+                elsewhere[some] = frequent.value[before[some] * FREQUENT + word[some]] - times[some]
+                share = np.where(elsewhere > 0, elsewhere / counts[before], BACKOFF * counts[word] / counts.sum())
+                size = words.last - words.first
+                sums, n = np.bincount(owner, times * np.log(share), size), np.bincount(owner, times, size)
+                some = n > 0
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[words.first:words.last][some]), pa.array(sums[some].astype(float)),
+                                                  pa.array(n[some].astype(np.int64))], ["node", "sum", "n"])
+
+    def explode_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch.column("node").to_numpy()
+            for words in hashed_words(batch.column("text"), ALPHANUMERIC, block_bytes=BLOCK_BYTES):
+                owner, pair, times = model.value.pairs(words)
+                rest = ~_is_frequent(pair)
+                yield pa.RecordBatch.from_arrays([pa.array(pair[rest]), pa.array(nodes[words.first + owner[rest]]),
+                                                  pa.array(times[rest].astype(np.int32))], ["pair", "node", "times"])
+
+    texts = numbered.select("node", "text")
+    sizes = spark.createDataFrame(pa.table([pa.array(np.arange(len(words_known.counts))), pa.array(np.log(words_known.counts))], ["number", "log_n"]))
+    backoff = float(np.log(BACKOFF / words_known.counts.sum()))
+    gained = (texts.mapInArrow(explode_pairs, "pair bigint, node bigint, times int")
+              .withColumn("elsewhere", F.sum("times").over(Window.partitionBy("pair")) - F.col("times")).where("elsewhere > 0")
+              .withColumns({"before": F.shiftright("pair", _BITS), "word": F.col("pair").bitwiseAND((1 << _BITS) - 1)})
+              .join(F.broadcast(sizes.toDF("before", "log_before")), "before").join(F.broadcast(sizes.toDF("word", "log_word")), "word")
+              .select("node", (F.col("times") * (F.log("elsewhere") - F.col("log_before") - F.col("log_word") - backoff)).alias("sum"),
+                      F.lit(0).cast("bigint").alias("n")))
+    sums = (texts.mapInArrow(score_alone, "node bigint, sum double, n bigint").unionByName(gained)
+            .groupBy("node").agg((F.sum("sum") / F.sum("n")).alias("score"), (F.sum("n") + 1).alias("n_words")))
     return numbered.drop("text").join(sums, "node", "left").select("row", F.coalesce("n_words", F.lit(0)).alias("n_words"), "score")
