@@ -90,13 +90,15 @@ def _deal(parts: int, n: int):
                 ends = np.concatenate([bounds, bounds[-1:]])
                 own = np.concatenate([np.zeros(parts + 1, np.int64), [count]])
                 block = nodes[words.first]
-                yield pa.RecordBatch.from_arrays([
+                dealt = pa.RecordBatch.from_arrays([
                     pa.array(np.full(parts + 1, block), pa.int64()),
                     pa.array(np.concatenate([np.arange(parts), [block % parts]]), pa.int32()),
                     _lists(owner[order], ends, pa.int32()), _lists(shingle[order].view(np.int64), ends, pa.int64()),
                     _lists(nodes[words.first:words.last], own, pa.int64()), _lists(sizes, own, pa.int64()),
                     _lists(marks.view(np.int64), own, pa.int64())],
                     ["block", "part", "owners", "shingles", "nodes", "sizes", "marks"])
+                # Without empty rows there are never more rows than shingles, however many parts there are.
+                yield dealt.filter(pa.array((np.diff(ends) > 0) | (np.diff(own) > 0)))
     return deal
 
 
@@ -117,9 +119,10 @@ def _count_part(table: pa.Table) -> pa.Table:
     kept = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(lengths)))])
     low = shingles[repeated].view(np.uint64) >> np.uint64(64 - _HASH_BITS)
     value = (np.minimum(documents[repeated], 32767).astype(np.uint64) << np.uint64(_HASH_BITS)) | low
-    return pa.table([table["block"], _lists(owners[repeated], kept, pa.int32()), _lists(value.view(np.int64), kept, pa.int64()),
-                     table["nodes"], table["sizes"], table["marks"]],
-                    ["block", "owners", "shingles", "nodes", "sizes", "marks"])
+    returned = pa.table([table["block"], _lists(owners[repeated], kept, pa.int32()), _lists(value.view(np.int64), kept, pa.int64()),
+                         table["nodes"], table["sizes"], table["marks"]],
+                        ["block", "owners", "shingles", "nodes", "sizes", "marks"])
+    return returned.filter(pa.array((np.diff(kept) > 0) | (_flat(table["nodes"])[1] > 0)))
 
 
 def _sets_of_block(percent: int):
