@@ -1,15 +1,15 @@
 """Scoring documents with a stupid-backoff language model of the whole corpus.
 
-The model knows the ``VOCABULARY`` most frequent words of all documents; all
-others are one unknown word. A word that followed its predecessor in other
-documents too scores ``count(pair) / count(predecessor)``, any other
-``BACKOFF`` times its own share of all words.
+A word that followed its predecessor in other documents too scores
+``count(pair) / count(predecessor)``, any other ``BACKOFF`` times its own
+share of all words. Words and pairs are told apart by 64-bit hashes, however
+rare they are, and all their counts are exact.
 
 Pairs of two ``FREQUENT`` words are few, but any of them may stand in every
 document, so their counts are broadcast. Any other pair holds a word that
-makes up less than ``1 / FREQUENT`` of the corpus. These pairs are exploded,
-counted in partitions by pair, and what a document gains by the pairs that
-others have too is added to its backoff score.
+makes up less than ``1 / FREQUENT`` of the corpus. These pairs are exploded
+and counted in partitions by pair. Each then needs the count of one of its
+words: those of the ``COMMON`` words are broadcast, the others are joined.
 """
 
 from __future__ import annotations
@@ -23,111 +23,109 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksift.llm.words import ALPHANUMERIC, Words, hashed_words
+from clicksift.plans.workspace import materialize
 
-VOCABULARY = 65_535
+COMMON = 65_536
 FREQUENT = 1024
 BACKOFF = 0.4
 BLOCK_BYTES = 2 << 20
 
-# A pair is one number: the first word's, then this many bits of the second's.
-_BITS = 17
+# Set in all hashes of words: as signed numbers they are negative, and ranks are not.
+_HASH = np.uint64(1 << 63)
 
 
-class _Vocabulary(NamedTuple):
-    """Word hashes in ascending order, their numbers, and the count of each number.
-
-    Number 0 is the unknown word; the others rank the words by frequency."""
+class _Common(NamedTuple):
+    """The most frequent words: hashes in ascending order, their ranks from 0, and the count at each rank."""
 
     hashes: np.ndarray
-    numbers: np.ndarray
+    ranks: np.ndarray
     counts: np.ndarray
 
-    def pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each document's distinct pairs: the document in its block, the pair, how often it occurs there."""
-        at = np.minimum(np.searchsorted(self.hashes, words.hashes), len(self.hashes) - 1)
-        number = np.where(self.hashes[at] == words.hashes, self.numbers[at], 0)
+    def pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each document's distinct pairs: the document in its block, both words, how often the pair occurs there.
+
+        A common word is given by its rank, any other by its hash."""
+        distinct, place = np.unique(words.hashes | _HASH, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)
+        word = np.where(self.hashes[at] == distinct, self.ranks[at], distinct.view(np.int64))
         document = words.documents()
         inside = document[1:] == document[:-1]
-        keys, times = np.unique((document[1:] << 2 * _BITS | number[:-1] << _BITS | number[1:])[inside], return_counts=True)
-        return keys >> 2 * _BITS, keys & (1 << 2 * _BITS) - 1, times
-
-
-def _split(pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return pair >> _BITS, pair & (1 << _BITS) - 1
+        bits = len(distinct).bit_length()
+        keys, times = np.unique((document[1:] << 2 * bits | place[:-1] << bits | place[1:])[inside], return_counts=True)
+        last = (1 << bits) - 1
+        return keys >> 2 * bits, word[keys >> bits & last], word[keys & last], times
 
 
-def _is_frequent(pair: np.ndarray) -> np.ndarray:
-    before, word = _split(pair)
-    return (before < FREQUENT) & (word < FREQUENT)
+def _are_frequent(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (np.minimum(before, word) >= 0) & (np.maximum(before, word) < FREQUENT)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in hashed_words(batch.column("text"), ALPHANUMERIC, block_bytes=BLOCK_BYTES):
-            word, count = np.unique(words.hashes, return_counts=True)
+            word, count = np.unique(words.hashes | _HASH, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(count, pa.int64())], ["word", "n"])
 
 
-def _vocabulary(texts: DataFrame, size: int) -> _Vocabulary:
-    counts = texts.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    known = counts.orderBy(F.desc("n"), "word").limit(size).collect()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    hashes = np.array([r["word"] for r in known], np.int64).view(np.uint64)
+def _most_frequent(counts: DataFrame, size: int) -> _Common:
+    rows = counts.orderBy(F.desc("n"), "word").limit(size).collect()
+    hashes = np.array([r["word"] for r in rows], np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    unknown = total - sum(r["n"] for r in known) + 1
-    return _Vocabulary(hashes[order], order + 1, np.array([unknown] + [r["n"] for r in known], np.int64))
+    return _Common(hashes[order], order, np.array([r["n"] for r in rows], np.int64))
 
 
-def score_fluency(docs: DataFrame, text: str = "text", keep: list[str] | None = None, vocabulary: int = VOCABULARY) -> DataFrame:
+def score_fluency(docs: DataFrame, text: str = "text", keep: list[str] | None = None, common: int = COMMON) -> DataFrame:
     """The ``keep`` columns of ``docs`` (by default all) as a struct ``row``, with ``n_words`` and ``score``.
 
     ``score`` is the mean natural logarithm of the words' scores, from the
     second word on. A document's own pairs are no evidence for itself, so
     copies of it are, but it isn't. It is null for texts with fewer than two
     words, null texts included; ``n_words`` is then 0. Words are runs of
-    letters, digits and non-ASCII characters; A-Z count as a-z.
+    letters, digits and non-ASCII characters; A-Z count as a-z. ``common``, the
+    number of words whose counts are broadcast, doesn't change the scores.
 
     The input must give the same rows in the same order when read again, as files do."""
     spark = docs.sparkSession
     numbered = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"),
                            F.coalesce(F.col(text), F.lit("")).alias("text"), F.monotonically_increasing_id().alias("node"))
-    words_known = _vocabulary(numbered.select("text"), vocabulary)
-    if not len(words_known.hashes):
+    texts = numbered.select("node", "text")
+    counts = materialize(texts.select("text").mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+    known = _most_frequent(counts, common)
+    if not len(known.hashes):
         return numbered.select("row", F.lit(0).cast("bigint").alias("n_words"), F.lit(None).cast("double").alias("score"))
-    model = spark.sparkContext.broadcast(words_known)
+    backoff = float(np.log(BACKOFF / (counts.agg(F.sum("n")).first()[0] + 1)))
+    model = spark.sparkContext.broadcast(known)
 
     def count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(FREQUENT * FREQUENT, np.int64)
         for batch in batches:
             for words in hashed_words(batch.column("text"), ALPHANUMERIC, block_bytes=BLOCK_BYTES):
-                _, pair, times = model.value.pairs(words)
-                some = _is_frequent(pair)
-                before, word = _split(pair[some])
-                np.add.at(counts, before * FREQUENT + word, times[some])
+                _, before, word, times = model.value.pairs(words)
+                some = _are_frequent(before, word)
+                np.add.at(counts, before[some] * FREQUENT + word[some], times[some])
         cell = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(counts[cell])], ["cell", "n"])
 
-    counted = (numbered.select("text").mapInArrow(count_frequent, "cell bigint, n bigint")
+    counted = (texts.select("text").mapInArrow(count_frequent, "cell bigint, n bigint")
                .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
     cells = np.zeros(FREQUENT * FREQUENT, np.int64)
     cells[counted["cell"].to_numpy()] = counted["n"].to_numpy()
     frequent = spark.sparkContext.broadcast(cells)
 
-    def score_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Scores in which only frequent pairs count as seen elsewhere."""
-        counts = model.value.counts
+    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What frequent pairs add to each document's sum, and the number of all its pairs."""
+        logs = np.log(model.value.counts)
         for batch in batches:
             nodes = batch.column("node").to_numpy()
             for words in hashed_words(batch.column("text"), ALPHANUMERIC, block_bytes=BLOCK_BYTES):
-                owner, pair, times = model.value.pairs(words)
-                before, word = _split(pair)
-                elsewhere = np.zeros(len(pair), np.int64)
-                some = _is_frequent(pair)
-                elsewhere[some] = frequent.value[before[some] * FREQUENT + word[some]] - times[some]
-                share = np.where(elsewhere > 0, elsewhere / counts[before], BACKOFF * counts[word] / counts.sum())
+                owner, before, word, times = model.value.pairs(words)
                 size = words.last - words.first
-                sums, n = np.bincount(owner, times * np.log(share), size), np.bincount(owner, times, size)
-                some = n > 0
+                n = np.bincount(owner, times, size)
+                some = _are_frequent(before, word)
+                owner, before, word, times = owner[some], before[some], word[some], times[some]
+                elsewhere = frequent.value[before * FREQUENT + word] - times
+                score = np.where(elsewhere > 0, np.log(np.maximum(elsewhere, 1)) - logs[before], backoff + logs[word])
+                sums, some = np.bincount(owner, times * score, size), n > 0
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[words.first:words.last][some]), pa.array(sums[some].astype(float)),
                                                   pa.array(n[some].astype(np.int64))], ["node", "sum", "n"])
 
@@ -135,20 +133,21 @@ def score_fluency(docs: DataFrame, text: str = "text", keep: list[str] | None =
         for batch in batches:
             nodes = batch.column("node").to_numpy()
             for words in hashed_words(batch.column("text"), ALPHANUMERIC, block_bytes=BLOCK_BYTES):
-                owner, pair, times = model.value.pairs(words)
-                rest = ~_is_frequent(pair)
-                yield pa.RecordBatch.from_arrays([pa.array(pair[rest]), pa.array(nodes[words.first + owner[rest]]),
-                                                  pa.array(times[rest].astype(np.int32))], ["pair", "node", "times"])
-
-    texts = numbered.select("node", "text")
-    sizes = spark.createDataFrame(pa.table([pa.array(np.arange(len(words_known.counts))), pa.array(np.log(words_known.counts))], ["number", "log_n"]))
-    backoff = float(np.log(BACKOFF / words_known.counts.sum()))
-    gained = (texts.mapInArrow(explode_pairs, "pair bigint, node bigint, times int")
-              .withColumn("elsewhere", F.sum("times").over(Window.partitionBy("pair")) - F.col("times")).where("elsewhere > 0")
-              .withColumns({"before": F.shiftright("pair", _BITS), "word": F.col("pair").bitwiseAND((1 << _BITS) - 1)})
-              .join(F.broadcast(sizes.toDF("before", "log_before")), "before").join(F.broadcast(sizes.toDF("word", "log_word")), "word")
-              .select("node", (F.col("times") * (F.log("elsewhere") - F.col("log_before") - F.col("log_word") - backoff)).alias("sum"),
-                      F.lit(0).cast("bigint").alias("n")))
-    sums = (texts.mapInArrow(score_alone, "node bigint, sum double, n bigint").unionByName(gained)
+                owner, before, word, times = model.value.pairs(words)
+                rest = ~_are_frequent(before, word)
+                yield pa.RecordBatch.from_arrays([pa.array(before[rest]), pa.array(word[rest]), pa.array(nodes[words.first + owner[rest]]),
+                                                  pa.array(times[rest].astype(np.int32))], ["before", "word", "node", "times"])
+
+    # A pair seen elsewhere needs the count of its first word, any other that of its second.
+    seen = F.col("elsewhere") > 0
+    pairs = (texts.mapInArrow(explode_pairs, "before bigint, word bigint, node bigint, times int")
+             .withColumn("elsewhere", F.sum("times").over(Window.partitionBy("before", "word")) - F.col("times"))
+             .select("node", "times", "elsewhere", F.when(seen, F.col("before")).otherwise(F.col("word")).alias("needed")))
+    ranks = spark.createDataFrame(pa.table([pa.array(np.arange(len(known.counts))), pa.array(known.counts)], ["needed", "count"]))
+    both = (pairs.where("needed >= 0").join(F.broadcast(ranks), "needed")
+            .unionByName(pairs.where("needed < 0").join(counts.toDF("needed", "count"), "needed")))
+    score = F.when(seen, F.log("elsewhere") - F.log("count")).otherwise(F.lit(backoff) + F.log("count"))
+    rest = both.select("node", (F.col("times") * score).alias("sum"), F.lit(0).cast("bigint").alias("n"))
+    sums = (texts.mapInArrow(score_frequent, "node bigint, sum double, n bigint").unionByName(rest)
             .groupBy("node").agg((F.sum("sum") / F.sum("n")).alias("score"), (F.sum("n") + 1).alias("n_words")))
     return numbered.drop("text").join(sums, "node", "left").select("row", F.coalesce("n_words", F.lit(0)).alias("n_words"), "score")

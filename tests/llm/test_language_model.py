@@ -25,23 +25,25 @@ def plain_scores(docs):
     return out
 
 
-def test_scores_equal_plain_counts(spark):
+@pytest.mark.parametrize("options", [{}, {"common": 3}])
+def test_scores_equal_plain_counts(spark, options):
     rng = random.Random(8)
     word = lambda: rng.choice("ABcdé") + rng.choice("xyz") * rng.randrange(3)
     docs = [(i, " ".join(word() for _ in range(rng.choice([0, 1, 2, 30, 400])))) for i in range(80)] + [(90, None), (91, "one two"), (92, "one two")]
     frame = spark.createDataFrame([(d, t, 0) for d, t in docs], "doc_id long, text string, score int").coalesce(2)
-    found = {r["row"]["doc_id"]: r for r in score_fluency(frame).collect()}
+    found = {r["row"]["doc_id"]: r for r in score_fluency(frame, **options).collect()}
     expected = plain_scores(docs)
     assert found.keys() == expected.keys()
     for d, score in expected.items():
         assert found[d]["score"] == (None if score is None else pytest.approx(score, abs=1e-9))
 
 
-def test_rare_words_are_one_unknown_word(spark):
-    docs = [(i, f"the the the rare{i} the") for i in range(5)]
-    frame = spark.createDataFrame(docs, "doc_id long, text string")
-    scores = {round(r["score"], 9) for r in score_fluency(frame, vocabulary=1).collect()}
-    assert len(scores) == 1
+def test_rare_words_are_told_apart(spark):
+    """More distinct words than are common: a pair that no other document has is no evidence of fluency."""
+    docs = [(0, " ".join(f"w{i} w{i}" for i in range(70_000))), (1, "qa qb qc qd"), (2, "qa qb qc qd"), (3, "ra rb rc rd")]
+    found = {r["row"]["doc_id"]: r["score"] for r in score_fluency(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found[1] == found[2] == pytest.approx(math.log(1 / 2))
+    assert found[3] == pytest.approx(math.log(BACKOFF / (140_000 + 12 + 1)))
 
 
 def test_empty_tables(spark):
