@@ -6,9 +6,8 @@ tables (``web_hits``, ``app_hits``, ``partner_hits``), ``bot_registry``,
 DataFrame (some steps that must finish before others, such as checkpoints
 and model fits, run on the way).
 
-The report date is the day after the last busy day of the snapshot, so a
-20-day lookback covers the last 20 full days the collector delivered. The
-session setting ``spark.clicksift.asOf`` (a date) fixes it without a scan. Jobs
+Reports over a lookback also take their date
+``as_of``: a 20-day lookback starts at midnight UTC 20 days before it. Jobs
 that write (audits, the published delta, the review list) write into a new
 folder under the application's checkpoint folder and return what they wrote,
 read back.
@@ -42,23 +41,12 @@ from clicksift.streaming.sources import flat_stream, table_stream
 
 UA_DAYS = 20
 SESSION_DAYS = 3
-AS_OF_SETTING = "spark.clicksift.asOf"
 
 
 def tables(spark: SparkSession, folder: str) -> TableDirectory:
     return TableDirectory(spark, folder)
 
 
-def report_date(spark: SparkSession, folder: str) -> dt.date:
-    """The date set for the session, else the day after the last busy day over the site tables of ``folder``."""
-    fixed = spark.conf.get(AS_OF_SETTING, None)
-    if fixed:
-        return dt.date.fromisoformat(fixed)
-    t = tables(spark, folder)
-    stamps = [t.read(n).select("timestamp") for n in hit_source.SITE_TABLES.values() if t.exists(n)]
-    return hit_source.snapshot_as_of(reduce(DataFrame.unionByName, stamps))
-
-
 def _web(spark, folder) -> DataFrame:
     return tables(spark, folder).read("web_hits")
 
@@ -119,8 +107,8 @@ def read_signatures(spark, folder):
 
 # --- lookback and UA extraction -----------------------------------------------
 
-def lookback(spark, folder):
-    return hit_source.lookback(_web(spark, folder), report_date(spark, folder), UA_DAYS)
+def lookback(spark, folder, as_of: dt.date):
+    return hit_source.lookback(_web(spark, folder), as_of, UA_DAYS)
 
 
 def valid_user_agents(spark, folder):
@@ -136,33 +124,33 @@ def cap_rows(spark, folder):
     return agents.cap_rows(_web(spark, folder), 1000)
 
 
-def distinct_user_agents(spark, folder):
-    return agents.distinct_user_agents(_web(spark, folder), report_date(spark, folder), UA_DAYS)
+def distinct_user_agents(spark, folder, as_of: dt.date):
+    return agents.distinct_user_agents(_web(spark, folder), as_of, UA_DAYS)
 
 
-def union_user_agents(spark, folder):
-    return agents.union_user_agents(tables(spark, folder), report_date(spark, folder), UA_DAYS)
+def union_user_agents(spark, folder, as_of: dt.date):
+    return agents.union_user_agents(tables(spark, folder), as_of, UA_DAYS)
 
 
-def union_available(spark, folder):
+def union_available(spark, folder, as_of: dt.date):
     """UAs over web, a missing kiosk table, app and partner."""
-    out, _ = agents.union_available(tables(spark, folder), report_date(spark, folder), UA_DAYS,
+    out, _ = agents.union_available(tables(spark, folder), as_of, UA_DAYS,
                                     ["web_hits", "kiosk_hits", "app_hits", "partner_hits"])
     return out
 
 
-def canonical_user_agents(spark, folder):
-    uas = agents.union_user_agents(tables(spark, folder), report_date(spark, folder), UA_DAYS)
+def canonical_user_agents(spark, folder, as_of: dt.date):
+    uas = agents.union_user_agents(tables(spark, folder), as_of, UA_DAYS)
     return agents.canonical_user_agents(uas)
 
 
-def first_seen_user_agents(spark, folder):
-    by_source, _ = agents.union_available(tables(spark, folder), report_date(spark, folder), UA_DAYS)
+def first_seen_user_agents(spark, folder, as_of: dt.date):
+    by_source, _ = agents.union_available(tables(spark, folder), as_of, UA_DAYS)
     return agents.first_seen_user_agents(by_source, _keys(spark, folder))
 
 
-def new_user_agents(spark, folder):
-    new = agents.new_user_agents(tables(spark, folder), _keys(spark, folder), report_date(spark, folder), UA_DAYS)
+def new_user_agents(spark, folder, as_of: dt.date):
+    new = agents.new_user_agents(tables(spark, folder), _keys(spark, folder), as_of, UA_DAYS)
     return new.select("useragent")
 
 
@@ -290,48 +278,48 @@ def classify_user_agent_file(spark, folder):
 
 # --- the declared-bot job and its reports ----------------------------------------
 
-def _discovery(spark, folder, **kw) -> discovery.DiscoveryRun:
-    return discovery.discover_new_bots(tables(spark, folder), _rules(spark, folder), report_date(spark, folder),
+def _discovery(spark, folder, as_of: dt.date, **kw) -> discovery.DiscoveryRun:
+    return discovery.discover_new_bots(tables(spark, folder), _rules(spark, folder), as_of,
                                        UA_DAYS, **kw)
 
 
-def _new_verdicts(spark, folder) -> DataFrame:
-    return _discovery(spark, folder).verdicts
+def _new_verdicts(spark, folder, as_of: dt.date) -> DataFrame:
+    return _discovery(spark, folder, as_of).verdicts
 
 
-def discover_new_bots(spark, folder):
+def discover_new_bots(spark, folder, as_of: dt.date):
     """The full job: audit and delta written under the run folder."""
     out = run_folder(spark, "discovery")
-    run = _discovery(spark, folder, audit_path=f"{out}/audit.csv", publish_path=f"{out}/delta.csv")
+    run = _discovery(spark, folder, as_of, audit_path=f"{out}/audit.csv", publish_path=f"{out}/delta.csv")
     return run.delta
 
 
-def bot_rate(spark, folder):
-    return reports.bot_rate(_new_verdicts(spark, folder))
+def bot_rate(spark, folder, as_of: dt.date):
+    return reports.bot_rate(_new_verdicts(spark, folder, as_of))
 
 
-def category_counts(spark, folder):
-    return reports.category_counts(_new_verdicts(spark, folder))
+def category_counts(spark, folder, as_of: dt.date):
+    return reports.category_counts(_new_verdicts(spark, folder, as_of))
 
 
-def detector_combinations(spark, folder):
-    return reports.detector_combinations(_new_verdicts(spark, folder))
+def detector_combinations(spark, folder, as_of: dt.date):
+    return reports.detector_combinations(_new_verdicts(spark, folder, as_of))
 
 
-def disputed_verdicts(spark, folder):
-    return reports.disputed_verdicts(_new_verdicts(spark, folder))
+def disputed_verdicts(spark, folder, as_of: dt.date):
+    return reports.disputed_verdicts(_new_verdicts(spark, folder, as_of))
 
 
-def sample_non_bots(spark, folder):
-    return reports.sample_non_bots(_new_verdicts(spark, folder))
+def sample_non_bots(spark, folder, as_of: dt.date):
+    return reports.sample_non_bots(_new_verdicts(spark, folder, as_of))
 
 
-def volume_guard(spark, folder):
-    return reports.volume_guard(_discovery(spark, folder).delta)
+def volume_guard(spark, folder, as_of: dt.date):
+    return reports.volume_guard(_discovery(spark, folder, as_of).delta)
 
 
-def ranked_preview(spark, folder):
-    return reports.ranked_preview(_discovery(spark, folder).delta)
+def ranked_preview(spark, folder, as_of: dt.date):
+    return reports.ranked_preview(_discovery(spark, folder, as_of).delta)
 
 
 _VERDICT_SCHEMA = T.StructType([T.StructField("User_agent", T.StringType()), T.StructField("is_bot", T.BooleanType()),
@@ -342,166 +330,166 @@ _DELTA_SCHEMA = T.StructType([T.StructField("User_agent", T.StringType()),
                               T.StructField("category", T.StringType())])
 
 
-def write_audit(spark, folder):
+def write_audit(spark, folder, as_of: dt.date):
     """Every verdict of a run written as CSV, read back."""
     path = run_folder(spark, "audit") + "/audit.csv"
-    run = _discovery(spark, folder, audit_path=path)
+    run = _discovery(spark, folder, as_of, audit_path=path)
     if run.audit_path is None:
         return spark.createDataFrame([], _VERDICT_SCHEMA)
     return read_csv(spark, path, _VERDICT_SCHEMA)
 
 
-def publish_delta(spark, folder):
+def publish_delta(spark, folder, as_of: dt.date):
     """The delta published to a fixed path through a staging path, read back."""
     path = run_folder(spark, "publish") + "/delta.csv"
-    run = _discovery(spark, folder, publish_path=path)
+    run = _discovery(spark, folder, as_of, publish_path=path)
     if run.published_path is None:
         return spark.createDataFrame([], _DELTA_SCHEMA)
     return read_csv(spark, path, _DELTA_SCHEMA).orderBy("User_agent")
 
 
-def update_registry(spark, folder):
+def update_registry(spark, folder, as_of: dt.date):
     """A copy of the registry with the delta's new keys appended, read back."""
     registry = run_folder(spark, "registry") + "/bot_registry.parquet"
     tables(spark, folder).read("bot_registry").write.parquet(registry)
-    discovery.update_registry(spark.read.parquet(registry), _discovery(spark, folder).delta, target=registry)
+    discovery.update_registry(spark.read.parquet(registry), _discovery(spark, folder, as_of).delta, target=registry)
     return spark.read.parquet(registry)
 
 
 # --- sessions -----------------------------------------------------------------
 
-def _session_hits(spark, folder) -> DataFrame:
-    return behaviour.session_hits(_web(spark, folder), report_date(spark, folder), SESSION_DAYS)
+def _session_hits(spark, folder, as_of: dt.date) -> DataFrame:
+    return behaviour.session_hits(_web(spark, folder), as_of, SESSION_DAYS)
 
 
-def hit_gaps(spark, folder):
-    s = _session_hits(spark, folder)
+def hit_gaps(spark, folder, as_of: dt.date):
+    s = _session_hits(spark, folder, as_of)
     return s.select(F.col("event_id").alias("hit_id"), "visitor_id", F.col("ts").alias("timestamp"), "gap_seconds")
 
 
-def sessionize(spark, folder):
-    s = _session_hits(spark, folder)
+def sessionize(spark, folder, as_of: dt.date):
+    s = _session_hits(spark, folder, as_of)
     return s.select(F.col("event_id").alias("hit_id"), "visitor_id", F.col("ts").alias("timestamp"),
                     "new_session_flag", "session_id")
 
 
-def session_rollup(spark, folder):
-    return sessions.session_rollup(_session_hits(spark, folder))
+def session_rollup(spark, folder, as_of: dt.date):
+    return sessions.session_rollup(_session_hits(spark, folder, as_of))
 
 
-def session_features(spark, folder):
-    return sessions.session_features(sessions.session_rollup(_session_hits(spark, folder)))
+def session_features(spark, folder, as_of: dt.date):
+    return sessions.session_features(sessions.session_rollup(_session_hits(spark, folder, as_of)))
 
 
-def path_entropy(spark, folder):
-    return sessions.path_entropy(_session_hits(spark, folder))
+def path_entropy(spark, folder, as_of: dt.date):
+    return sessions.path_entropy(_session_hits(spark, folder, as_of))
 
 
-def gap_variance(spark, folder):
-    return sessions.gap_variance(_session_hits(spark, folder))
+def gap_variance(spark, folder, as_of: dt.date):
+    return sessions.gap_variance(_session_hits(spark, folder, as_of))
 
 
-def session_gap_regularity(spark, folder):
+def session_gap_regularity(spark, folder, as_of: dt.date):
     """Per session of the last three days of web hits, how steady the pace is."""
-    return sessions.session_gap_regularity(_session_hits(spark, folder))
+    return sessions.session_gap_regularity(_session_hits(spark, folder, as_of))
 
 
-def suspicious_sessions(spark, folder):
-    return sessions.suspicious_sessions(session_features(spark, folder))
+def suspicious_sessions(spark, folder, as_of: dt.date):
+    return sessions.suspicious_sessions(session_features(spark, folder, as_of))
 
 
-def label_sessions(spark, folder):
-    return sessions.label_sessions(session_features(spark, folder), _keys(spark, folder))
+def label_sessions(spark, folder, as_of: dt.date):
+    return sessions.label_sessions(session_features(spark, folder, as_of), _keys(spark, folder))
 
 
-def feature_matrix(spark, folder):
-    return sessions.feature_matrix(session_features(spark, folder))
+def feature_matrix(spark, folder, as_of: dt.date):
+    return sessions.feature_matrix(session_features(spark, folder, as_of))
 
 
-def _matrix(spark, folder) -> DataFrame:
+def _matrix(spark, folder, as_of: dt.date) -> DataFrame:
     """The feature matrix, checkpointed: ranking reads it more than once."""
-    return materialize(feature_matrix(spark, folder))
+    return materialize(feature_matrix(spark, folder, as_of))
 
 
-def _long_features(spark, folder) -> DataFrame:
-    return outliers.to_long(_matrix(spark, folder))
+def _long_features(spark, folder, as_of: dt.date) -> DataFrame:
+    return outliers.to_long(_matrix(spark, folder, as_of))
 
 
-def profile_sessions(spark, folder):
-    return reports.profile_sessions(_long_features(spark, folder))
+def profile_sessions(spark, folder, as_of: dt.date):
+    return reports.profile_sessions(_long_features(spark, folder, as_of))
 
 
-def profile_sessions_approx(spark, folder):
-    return reports.profile_sessions_approx(_long_features(spark, folder))
+def profile_sessions_approx(spark, folder, as_of: dt.date):
+    return reports.profile_sessions_approx(_long_features(spark, folder, as_of))
 
 
 # --- outliers -----------------------------------------------------------------
 
-def robust_scale(spark, folder):
-    return outliers.robust_scale(_matrix(spark, folder))
+def robust_scale(spark, folder, as_of: dt.date):
+    return outliers.robust_scale(_matrix(spark, folder, as_of))
 
 
-def robust_scale_approx(spark, folder):
-    return outliers.robust_scale_approx(_matrix(spark, folder))
+def robust_scale_approx(spark, folder, as_of: dt.date):
+    return outliers.robust_scale_approx(_matrix(spark, folder, as_of))
 
 
-def ecod_scores(spark, folder):
-    return outliers.ecod_scores(_matrix(spark, folder))
+def ecod_scores(spark, folder, as_of: dt.date):
+    return outliers.ecod_scores(_matrix(spark, folder, as_of))
 
 
-def ecod_anomalies(spark, folder):
-    return outliers.ecod_anomalies(materialize(ecod_scores(spark, folder)))
+def ecod_anomalies(spark, folder, as_of: dt.date):
+    return outliers.ecod_anomalies(materialize(ecod_scores(spark, folder, as_of)))
 
 
-def ecod_anomalies_approx(spark, folder):
-    return outliers.ecod_anomalies_approx(materialize(ecod_scores(spark, folder)))
+def ecod_anomalies_approx(spark, folder, as_of: dt.date):
+    return outliers.ecod_anomalies_approx(materialize(ecod_scores(spark, folder, as_of)))
 
 
-def _scored_labels(spark, folder) -> DataFrame:
-    labelled = materialize(label_sessions(spark, folder))
+def _scored_labels(spark, folder, as_of: dt.date) -> DataFrame:
+    labelled = materialize(label_sessions(spark, folder, as_of))
     scores = outliers.ecod_scores(sessions.feature_matrix(labelled))
     return labelled.join(scores, "session_id")
 
 
-def top_anomalies(spark, folder):
-    ranked = outliers.top_anomalies(_scored_labels(spark, folder), 15)
+def top_anomalies(spark, folder, as_of: dt.date):
+    ranked = outliers.top_anomalies(_scored_labels(spark, folder, as_of), 15)
     return ranked.select("session_id", "n_hits", "duration_seconds", "unique_pages", "interaction_ratio",
                          "known_bot_by_ua", "ecod_score", "useragent")
 
 
-def unlabelled_top_anomalies(spark, folder):
-    ranked = outliers.unlabelled_top_anomalies(_scored_labels(spark, folder), 100, 15)
+def unlabelled_top_anomalies(spark, folder, as_of: dt.date):
+    ranked = outliers.unlabelled_top_anomalies(_scored_labels(spark, folder, as_of), 100, 15)
     return ranked.select("session_id", "n_hits", "duration_seconds", "interaction_ratio", "pages_per_hit",
                          "ecod_score", "useragent")
 
 
-def top_anomaly_overlap(spark, folder):
-    return outliers.top_anomaly_overlap(_scored_labels(spark, folder), 100)
+def top_anomaly_overlap(spark, folder, as_of: dt.date):
+    return outliers.top_anomaly_overlap(_scored_labels(spark, folder, as_of), 100)
 
 
 # --- the PU classifier and the behavioural job ----------------------------------
 
-def _labelled(spark, folder) -> DataFrame:
+def _labelled(spark, folder, as_of: dt.date) -> DataFrame:
     return behaviour.labelled_sessions(_web(spark, folder), open_registry(tables(spark, folder)),
-                                       report_date(spark, folder), SESSION_DAYS)
+                                       as_of, SESSION_DAYS)
 
 
-def _behaviour(spark, folder) -> behaviour.BehaviourModel:
-    return behaviour.score_behaviour(_labelled(spark, folder))
+def _behaviour(spark, folder, as_of: dt.date) -> behaviour.BehaviourModel:
+    return behaviour.score_behaviour(_labelled(spark, folder, as_of))
 
 
-def stratified_split(spark, folder):
-    return pu.stratified_split(materialize(_labelled(spark, folder)))
+def stratified_split(spark, folder, as_of: dt.date):
+    return pu.stratified_split(materialize(_labelled(spark, folder, as_of)))
 
 
-def pu_class_weights(spark, folder):
-    split = materialize(pu.stratified_split(materialize(_labelled(spark, folder))))
+def pu_class_weights(spark, folder, as_of: dt.date):
+    split = materialize(pu.stratified_split(materialize(_labelled(spark, folder, as_of))))
     return pu.pu_class_weights(split.where(~F.col("is_test")))
 
 
-def fit_pu_classifier(spark, folder):
+def fit_pu_classifier(spark, folder, as_of: dt.date):
     """One row describing the fitted model."""
-    m = _behaviour(spark, folder)
+    m = _behaviour(spark, folder, as_of)
     train = pu.pu_class_weights(m.split.where(~F.col("is_test")))
     stats = train.agg(F.count(F.lit(1)).alias("n_train"),
                       F.count_if(F.col("known_bot_by_ua") == 1).alias("n_train_positive"),
@@ -511,44 +499,44 @@ def fit_pu_classifier(spark, folder):
                         F.lit(trees).alias("n_trees"), F.lit(m.model is not None).alias("trained"))
 
 
-def score_sessions(spark, folder):
-    return _behaviour(spark, folder).proba
+def score_sessions(spark, folder, as_of: dt.date):
+    return _behaviour(spark, folder, as_of).proba
 
 
-def feature_importances(spark, folder):
-    return pu.feature_importances(spark, _behaviour(spark, folder).model)
+def feature_importances(spark, folder, as_of: dt.date):
+    return pu.feature_importances(spark, _behaviour(spark, folder, as_of).model)
 
 
-def evaluate_pu_classifier(spark, folder):
-    m = _behaviour(spark, folder)
+def evaluate_pu_classifier(spark, folder, as_of: dt.date):
+    m = _behaviour(spark, folder, as_of)
     return pu.evaluate_pu_classifier(spark, m.proba, m.split)
 
 
-def disguised_candidates(spark, folder):
-    m = _behaviour(spark, folder)
+def disguised_candidates(spark, folder, as_of: dt.date):
+    m = _behaviour(spark, folder, as_of)
     return reports.disguised_candidates(m.labelled, m.scores, m.proba)
 
 
-def _flags(spark, folder) -> DataFrame:
-    m = _behaviour(spark, folder)
+def _flags(spark, folder, as_of: dt.date) -> DataFrame:
+    m = _behaviour(spark, folder, as_of)
     return reports.flag_behavioral_bots(m.labelled, m.anomalies, m.proba)
 
 
-def flag_behavioral_bots(spark, folder):
-    return _flags(spark, folder)
+def flag_behavioral_bots(spark, folder, as_of: dt.date):
+    return _flags(spark, folder, as_of)
 
 
-def session_flag_rates(spark, folder):
-    return reports.session_flag_rates(_flags(spark, folder))
+def session_flag_rates(spark, folder, as_of: dt.date):
+    return reports.session_flag_rates(_flags(spark, folder, as_of))
 
 
-def threshold_sweep(spark, folder):
-    return reports.threshold_sweep(_flags(spark, folder))
+def threshold_sweep(spark, folder, as_of: dt.date):
+    return reports.threshold_sweep(_flags(spark, folder, as_of))
 
 
-def behavioral_review(spark, folder):
+def behavioral_review(spark, folder, as_of: dt.date):
     """The review list, also written as CSV under the run folder."""
-    m = _behaviour(spark, folder)
+    m = _behaviour(spark, folder, as_of)
     review = materialize(behaviour.review_list(m))
     write_review(review, run_folder(spark, "review") + "/review.csv")
     return review
@@ -618,9 +606,9 @@ def arrival_lateness(spark, folder):
 
 # --- registry hygiene and visitors ---------------------------------------------------
 
-def registry_staleness(spark, folder):
+def registry_staleness(spark, folder, as_of: dt.date):
     """Registry records not seen on any site in the last 20 days."""
-    start = hit_source.lookback_start(report_date(spark, folder), UA_DAYS)
+    start = hit_source.lookback_start(as_of, UA_DAYS)
     registry = tables(spark, folder).read("bot_registry")
     return reports.registry_staleness(registry, _all_hits(spark, folder), start)
 

@@ -1,9 +1,6 @@
 WITH snap AS (
-    -- report date: the day after the latest hit, as a UTC day number
-    SELECT max(epoch_us("timestamp") // 86400000000) + 1 AS as_of_day
-    FROM (SELECT "timestamp" FROM web_hits
-          UNION ALL SELECT "timestamp" FROM app_hits
-          UNION ALL SELECT "timestamp" FROM partner_hits) AS t
+    -- report date as a UTC day number
+    SELECT DATE '{as_of}' - DATE '1970-01-01' AS as_of_day
 ),
 uas AS (
     SELECT _ridgeline.device.useragent AS useragent, 0 AS source_index FROM web_hits WHERE epoch_us("timestamp") >= (SELECT (as_of_day - 20) * 86400000000 FROM snap)

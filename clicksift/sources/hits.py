@@ -157,19 +157,3 @@ def lookback(hits: DataFrame, as_of: dt.date, days: int, ts_col: str = "timestam
 def utc_day(ts: Column) -> Column:
     """UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
-# A day is busy with this share of the busiest day's hits.
-BUSY_SHARE = 0.05
-
-
-def snapshot_as_of(hits: DataFrame, ts_col: str = "timestamp") -> dt.date:
-    """The day after the last busy day: the natural report date of a snapshot.
-
-    Event times come from visitors' clocks, so a few hits can be dated far in
-    the future; they don't make a day busy."""
-    days = hits.groupBy(utc_day(F.col(ts_col)).alias("d")).agg(F.count("*").alias("n")).collect()
-    if not days:
-        raise ValueError("cannot derive a report date from an empty hit table")
-    busiest = max(r["n"] for r in days)
-    return max(r["d"] for r in days if r["n"] >= BUSY_SHARE * busiest) + dt.timedelta(days=1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 import math
 from collections import Counter
 
@@ -53,3 +54,13 @@ def diff(a, b, limit: int = 5):
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return only_a, only_b
+
+
+#: The report date of the table snapshots.
+AS_OF = dt.date(2026, 12, 16)
+
+
+def run_query(query, spark, folder):
+    """``query`` over ``folder``, dated ``AS_OF`` if it is a report over a lookback."""
+    dated = {"as_of": AS_OF} if "as_of" in inspect.signature(query).parameters else {}
+    return query(spark, folder, **dated)

@@ -17,6 +17,8 @@ from clicksift.sinks.files import publish, read_csv, write_csv_file
 from clicksift.sources.registry import RegistryNotFound, resolve_registry_name
 from clicksift.sources.tables import TableDirectory
 
+from compare import AS_OF
+
 VERDICT = T.StructType([T.StructField("User_agent", T.StringType()), T.StructField("is_bot", T.BooleanType()),
                         T.StructField("votes", T.IntegerType()), T.StructField("detected_by", T.StringType()),
                         T.StructField("category", T.StringType())])
@@ -76,7 +78,7 @@ def test_discovery_then_registry_update_finds_nothing_new(spark, tables_root, sc
     copy_tables(spark, f"{tables_root}/odd", scratch)
     t = TableDirectory(spark, scratch)
     rules = t.read("ua_rules")
-    as_of = queries.report_date(spark, f"{tables_root}/odd")
+    as_of = AS_OF
     out = f"{scratch}/out"
     run = discovery.discover_new_bots(t, rules, as_of, 20, audit_path=f"{out}/audit.csv",
                                       publish_path=f"{out}/delta.csv")
@@ -96,7 +98,7 @@ def test_discovery_then_registry_update_finds_nothing_new(spark, tables_root, sc
 def test_dry_run_and_missing_tables(spark, tables_root, scratch):
     folder = f"{tables_root}/odd"
     t = TableDirectory(spark, folder)
-    as_of = queries.report_date(spark, folder)
+    as_of = AS_OF
     run = discovery.discover_new_bots(t, t.read("ua_rules"), as_of, 20, dry_run=True,
                                       publish_path=f"{scratch}/delta.csv",
                                       table_names=["web_hits", "kiosk_hits"])
@@ -118,7 +120,7 @@ def test_lookback_cutoff_is_inclusive(spark):
 def test_pu_model_separates_registered_bots(spark, tables_root):
     folder = f"{tables_root}/sf0.01"
     t = TableDirectory(spark, folder)
-    as_of = queries.report_date(spark, folder)
+    as_of = AS_OF
     labelled = behaviour.labelled_sessions(t.read("web_hits"), t.read("bot_registry"), as_of, 10)
     m = behaviour.score_behaviour(labelled, params=BoostingParams(rounds=20))
     scored = m.proba.join(m.split, ["session_id", "known_bot_by_ua"])
@@ -209,8 +211,8 @@ def test_damaged_table_is_skipped(spark, tables_root, scratch):
 def test_registry_grows_once(spark, tables_root):
     folder = f"{tables_root}/sf0.01"
     before = spark.read.parquet(f"{folder}/bot_registry.parquet").count()
-    after = queries.update_registry(spark, folder)
-    assert after.count() == before + queries.discover_new_bots(spark, folder).count()
+    after = queries.update_registry(spark, folder, AS_OF)
+    assert after.count() == before + queries.discover_new_bots(spark, folder, AS_OF).count()
     assert after.select("record_id").distinct().count() == after.count()
 
 

@@ -11,16 +11,16 @@ import pytest
 from clicksift.plans import queries
 from clicksift.plans.oracle import oracle_queries
 
-from compare import diff, duck, duck_rows, spark_rows
+from compare import AS_OF, diff, duck, duck_rows, run_query, spark_rows
 
-SQL = oracle_queries()
+SQL = oracle_queries(AS_OF)
 
 
 @pytest.mark.parametrize("snapshot", ["odd", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_sql(spark, tables_root, snapshot, name):
     folder = f"{tables_root}/{snapshot}"
-    df = getattr(queries, name)(spark, folder)
+    df = run_query(getattr(queries, name), spark, folder)
     cols, rows = duck(folder, SQL[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got, want = spark_rows(df), duck_rows(rows)

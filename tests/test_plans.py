@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from clicksift.plans import queries
 
+from compare import AS_OF, run_query
+
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -14,17 +16,17 @@ def plan(df) -> str:
 def test_default_paths_run_no_python(spark, tables_root):
     folder = f"{tables_root}/sf0.001"
     for name in ["classify_hits", "classify_user_agents", "session_features", "ecod_scores", "daily_clean_traffic"]:
-        text = plan(getattr(queries, name)(spark, folder))
+        text = plan(run_query(getattr(queries, name), spark, folder))
         assert "EvalPython" not in text and "PythonUDF" not in text, name
 
 
 def test_lookback_reaches_the_scan(spark, tables_root):
-    text = plan(queries.lookback(spark, f"{tables_root}/sf0.001"))
+    text = plan(queries.lookback(spark, f"{tables_root}/sf0.001", AS_OF))
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in text
 
 
 def test_sessions_never_window_over_a_whole_visitor_of_hits(spark, tables_root):
-    text = plan(queries.sessionize(spark, f"{tables_root}/sf0.001"))
+    text = plan(queries.sessionize(spark, f"{tables_root}/sf0.001", AS_OF))
     assert "BroadcastHashJoin" in text  # heavy visitors are marked map-side
     windows = [line for line in text.splitlines() if "Window [" in line]
     assert windows
@@ -35,7 +37,7 @@ def test_sessions_never_window_over_a_whole_visitor_of_hits(spark, tables_root):
 
 
 def test_scan_reads_only_needed_columns(spark, tables_root):
-    text = plan(queries.distinct_user_agents(spark, f"{tables_root}/sf0.001"))
+    text = plan(queries.distinct_user_agents(spark, f"{tables_root}/sf0.001", AS_OF))
     assert "ReadSchema: struct<timestamp:timestamp,_ridgeline:struct<device:struct<useragent:string>>>" in text
 
 
@@ -83,6 +85,6 @@ def test_key_tables_broadcast_only_under_their_limit(spark):
 def test_session_pace_reports_aggregate_before_the_shuffle(spark, tables_root):
     folder = f"{tables_root}/sf0.001"
     for name in ["gap_variance", "session_gap_regularity"]:
-        text = plan(getattr(queries, name)(spark, folder))
+        text = plan(run_query(getattr(queries, name), spark, folder))
         assert "partial_" in text and "Exchange hashpartitioning(session_id" in text, name
         assert "EvalPython" not in text, name

@@ -14,10 +14,12 @@ from clicksift.operators import outliers, reports
 from clicksift.operators.ranks import approx_quantiles
 from clicksift.plans import queries
 
+from compare import AS_OF
+
 
 @pytest.fixture(scope="module")
 def verdicts(spark, tables_root):
-    return queries._new_verdicts(spark, f"{tables_root}/odd")
+    return queries._new_verdicts(spark, f"{tables_root}/odd", AS_OF)
 
 
 def test_verdict_reports(spark, verdicts):
@@ -77,7 +79,7 @@ def test_sketch_quantiles_are_values_of_close_rank(spark):
 
 
 def test_approx_anomaly_count_close_to_exact(spark, tables_root):
-    scores = outliers.ecod_scores(queries.feature_matrix(spark, f"{tables_root}/sf0.01"))
+    scores = outliers.ecod_scores(queries.feature_matrix(spark, f"{tables_root}/sf0.01", AS_OF))
     exact = outliers.ecod_anomalies(scores).where("ecod_is_anomaly = 1").count()
     approx = outliers.ecod_anomalies_approx(scores).collect()
     n = len(approx)

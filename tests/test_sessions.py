@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from clicksift.operators.sessions import (gap_variance, path_entropy, session_features, session_gap_regularity,
                                           session_rollup, sessionize)
 
+from compare import AS_OF
+
 SCHEMA = ("event_id bigint, visitor_id string, ts timestamp, event_type string, page_url string, "
           "useragent string, referrer string, cart_add_flag boolean")
 T0 = dt.datetime(2026, 12, 1, 0, 0, 0)
@@ -122,8 +124,8 @@ def test_gap_regularity(spark):
 def test_hit_counts_add_up(spark, tables_root):
     from clicksift.plans import queries
     folder = f"{tables_root}/odd"
-    hits = queries.sessionize(spark, folder)
-    sessions = queries.session_rollup(spark, folder)
+    hits = queries.sessionize(spark, folder, AS_OF)
+    sessions = queries.session_rollup(spark, folder, AS_OF)
     assert sessions.agg(F.sum("n_hits")).first()[0] == hits.count()
 
 
@@ -132,16 +134,16 @@ def test_reports_equal_a_loop_over_visitors(spark, tables_root):
     from clicksift.plans import behaviour, queries
     folder = f"{tables_root}/odd"
     web = spark.read.parquet(f"{folder}/web_hits.parquet")
-    rows = behaviour.session_hits(web, queries.report_date(spark, folder), queries.SESSION_DAYS).collect()
+    rows = behaviour.session_hits(web, AS_OF, queries.SESSION_DAYS).collect()
     want = brute_force([(r.event_id, r.visitor_id, r.ts) for r in rows], 1800)
     # Hits delivered twice keep their id, so only the session is compared by id.
     assert {r.event_id: r.session_id for r in rows} == {i: session for i, (_, _, session) in want.items()}
     sessions = {}
     for r in rows:
         sessions.setdefault(r.session_id, []).append(r)
-    rollup = {r.session_id: r for r in queries.session_rollup(spark, folder).collect()}
-    features = {r.session_id: r for r in queries.session_features(spark, folder).collect()}
-    variance = {r.session_id: r for r in queries.gap_variance(spark, folder).collect()}
+    rollup = {r.session_id: r for r in queries.session_rollup(spark, folder, AS_OF).collect()}
+    features = {r.session_id: r for r in queries.session_features(spark, folder, AS_OF).collect()}
+    variance = {r.session_id: r for r in queries.gap_variance(spark, folder, AS_OF).collect()}
     assert rollup.keys() == features.keys() == sessions.keys()
     for name, hits in sessions.items():
         pages = {h.page_url for h in hits if h.page_url is not None}
@@ -153,7 +155,10 @@ def test_reports_equal_a_loop_over_visitors(spark, tables_root):
             assert variance[name].gap_variance == pytest.approx(sum((g - mean) ** 2 for g in gaps) / (len(gaps) - 1))
 
 
-def test_report_date_ignores_wrong_clocks(spark):
-    from clicksift.sources.hits import snapshot_as_of
-    stamps = [dt.datetime(2026, 12, day, 12) for day in (1, 2, 3) for _ in range(40)] + [dt.datetime(2030, 1, 1)]
-    assert snapshot_as_of(spark.createDataFrame([(t,) for t in stamps], "timestamp timestamp")) == dt.date(2026, 12, 4)
+def test_bursts_and_wrong_clocks_do_not_move_the_lookback(spark, scratch):
+    from clicksift.plans import queries
+    days = [dt.datetime(2026, 11, 20, 12), dt.datetime(2026, 11, 25, 12), dt.datetime(2026, 11, 26, 12), dt.datetime(2026, 12, 15, 12), dt.datetime(2030, 1, 1)]
+    # Hits made up for the test: one crawler burst, long before the report date.
+    spark.createDataFrame([(t,) for t in days + days[:1] * 100], "timestamp timestamp").write.parquet(f"{scratch}/web_hits.parquet")
+    got = sorted(r["timestamp"] for r in queries.lookback(spark, scratch, AS_OF).collect())
+    assert got == days[2:]

@@ -1,11 +1,9 @@
-"""Classifying a CSV file by path, and a report date set for the session."""
+"""Classifying a CSV file by path."""
 
 from __future__ import annotations
 
 import csv
-import datetime as dt
 
-from clicksift.plans import queries
 from clicksift.plans.uploads import classify_csv_file
 
 # User agents made up for this test.
@@ -21,11 +19,3 @@ def test_csv_file_keeps_quotes_commas_and_repeats(spark, tables_root, scratch):
     with open(path, newline="", encoding="utf-8") as f:
         got = [(r["User_agent"], r["is_bot"]) for r in csv.DictReader(f)]
     assert got == [(BOT, "true"), (BOT, "true"), (BROWSER, "false")]
-
-
-def test_report_date_of_the_session_needs_no_scan(spark):
-    spark.conf.set(queries.AS_OF_SETTING, "2026-12-01")
-    try:
-        assert queries.report_date(spark, "/no/such/folder") == dt.date(2026, 12, 1)
-    finally:
-        spark.conf.unset(queries.AS_OF_SETTING)
