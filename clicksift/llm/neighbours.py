@@ -1,10 +1,11 @@
 """Approximate search for the vectors with the largest inner products.
 
-Vectors are spread over shards of about ``SHARD_VECTORS`` by hash, and each
-shard gets a graph of its own (``vector_graph``). Every block of queries is
+Vectors are parted by length into bands, so that a very long one cannot blur
+the differences between short ones. Each band is spread over shards of about
+``SHARD_VECTORS`` by hash, and each shard gets a graph of its own (``vector_graph``). Every block of queries is
 searched in every shard, and the best results over all shards are kept.
 Equal vectors are one point of a graph, which carries as many of their ids as
-a result can hold. One more coordinate gives all vectors the same length, so
+a result can hold. One more coordinate gives all vectors of a shard the same length, so
 that the nearest vectors are those with the largest inner products.
 """
 
@@ -22,6 +23,8 @@ from clicksift.plans.workspace import materialize
 
 SHARD_VECTORS = 10_000
 QUERY_BLOCK = 2_000
+#: The longest vectors of a band are up to this many times as long as its shortest.
+BAND_WIDTH = 16
 
 
 def usable(vector: Column) -> Column:
@@ -35,8 +38,24 @@ def _matrix(column: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
     return column.flatten().to_numpy().reshape(-1, dim)
 
 
-def _lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
-    rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
+def _band(vector: Column) -> Column:
+    """The number of a vector's band; vectors of about length 1 are in the middle of band 0."""
+    largest = F.array_max(F.transform(vector, F.abs))
+    square = F.aggregate(vector, F.lit(0.0), lambda s, x: s + (x / largest) * (x / largest))
+    return F.round((F.log(largest) + F.log(square) / 2) / float(np.log(BAND_WIDTH))).cast("int")
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    """Each vector with length 1."""
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _lengthened(vectors: np.ndarray) -> np.ndarray:
+    """The vectors, scaled so that the longest has length 1, with a coordinate that gives all that length."""
+    vectors = vectors / np.abs(vectors).max()
+    vectors = vectors / np.linalg.norm(vectors, axis=1).max()
+    rest = np.sqrt(np.maximum(1 - (vectors ** 2).sum(axis=1), 0))
     return np.column_stack([vectors, rest]).astype(np.float32)
 
 
@@ -52,8 +71,9 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, vec_id: st
     rows = vectors.select(F.col(vec_id).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("v"),
                           F.coalesce(queries, F.lit(False)).alias("asks")).where(F.col("id").isNotNull() & usable(F.col("v")))
     rows = rows.withColumn("dim", F.size("v"))
-    bounds = rows.agg(F.count("*").alias("n"), F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)).alias("square")).first()
-    shards, longest = max(1, -(-bounds["n"] // shard_vectors)), (bounds["square"] or 0.0) ** 0.5
+    sizes = {r["band"]: r["count"] for r in rows.groupBy(_band(F.col("v")).alias("band")).count().collect()} or {0: 0}
+    shards = {band: max(1, -(-n // shard_vectors)) for band, n in sizes.items()}
+    shards_of = F.create_map(*[F.lit(x) for pair in shards.items() for x in pair])
 
     def merge_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The smallest ids of equal vectors of a batch, so that none is shuffled more often than a result needs."""
@@ -74,7 +94,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, vec_id: st
         dim = table["dim"][0].as_py()
         order = np.random.default_rng(7).permutation(len(table))
         table = table.take(pa.array(order))
-        graph, entry = build(_lengthened(_matrix(table["v"], dim), longest))
+        graph, entry = build(_lengthened(_matrix(table["v"], dim)))
         return pa.table([pa.array([dim], pa.int32()), pa.array([entry], pa.int32()), pa.array([graph.ravel()], pa.list_(pa.int32())),
                          pa.array([_matrix(table["v"], dim).ravel()], pa.list_(pa.float64())),
                          pa.array([table["ids"].to_pylist()], pa.list_(pa.list_(pa.int64())))], ["dim", "entry", "graph", "points", "ids"])
@@ -87,7 +107,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, vec_id: st
                 points, asked = (row[c].flatten().to_numpy().reshape(-1, dim) for c in ("points", "asked"))
                 graph = row["graph"].flatten().to_numpy().reshape(len(points), -1).astype(np.int64)
                 names, ids = row["askers"].flatten().to_numpy(), row["ids"][0].as_py()
-                extended, wanted = _lengthened(points, longest), np.column_stack([asked, np.zeros(len(asked))]).astype(np.float32)
+                extended, wanted = _lengthened(points), np.column_stack([_directions(asked), np.zeros(len(asked))]).astype(np.float32)
                 out: list[tuple[int, int, float]] = []
                 for at in range(0, len(asked), 256):
                     found = search(extended, graph, entry, wanted[at:at + 256], beam=max(3 * k, 64))
@@ -102,14 +122,15 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, vec_id: st
 
     distinct = (rows.select("id", "v").mapInArrow(merge_equal, "v array<double>, ids array<bigint>").groupBy("v")
                 .agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))), 1, k + 1).alias("ids"))
-                .withColumn("dim", F.size("v")).withColumn("shard", F.pmod(F.xxhash64("v"), F.lit(shards))))
-    indexes = materialize(distinct.groupBy("dim", "shard").applyInArrow(
+                .withColumns({"dim": F.size("v"), "band": _band(F.col("v"))})
+                .withColumn("shard", F.pmod(F.xxhash64("v"), shards_of[F.col("band")])))
+    indexes = materialize(distinct.groupBy("dim", "band", "shard").applyInArrow(
         index, "dim int, entry int, graph array<int>, points array<double>, ids array<array<bigint>>"))
-    blocks = max(1, -(-bounds["n"] // (20 * QUERY_BLOCK)))
+    blocks = max(1, -(-sum(sizes.values()) // (20 * QUERY_BLOCK)))
     asked = (rows.where("asks").dropDuplicates(["id"]).groupBy("dim", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
              .agg(F.collect_list(F.struct("id", "v")).alias("q"))
              .select("dim", F.col("q.id").alias("askers"), F.flatten("q.v").alias("asked")))
-    pairs = asked.join(indexes, "dim").repartition(shards * blocks)
+    pairs = asked.join(indexes, "dim").repartition(sum(shards.values()) * blocks)
     found = pairs.mapInArrow(ask, "query_id bigint, vec_id bigint, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

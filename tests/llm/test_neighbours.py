@@ -39,6 +39,17 @@ def test_recall_and_ranks(spark, shard_vectors):
     assert all(abs(s - truth[q] @ truth[i]) < 1e-9 for q in found if q < 1500 for i, s in found[q])
 
 
+def test_a_very_long_vector_hides_no_others(spark):
+    data = np.random.default_rng(5).normal(size=(400, 8))
+    data[399] *= 1e6
+    rows = [(i, v.tolist()) for i, v in enumerate(data)]
+    found = {}
+    for r in nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=10).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    expected = {q: {i for i, _ in best} for q, best in brute_force(rows, 10).items()}
+    assert sum(len(found[q] & expected[q]) for q in expected) >= 0.95 * sum(map(len, expected.values()))
+
+
 def test_few_rows(spark):
     schema = "vec_id long, embedding array<double>"
     assert nearest_vectors(spark.createDataFrame([], schema), F.col("vec_id") == 0).count() == 0
