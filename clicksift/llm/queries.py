@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksift.llm.decontamination import find_benchmark_text
+from clicksift.llm.filter_audit import audit_filters, repeats_earlier, text_digest, words_of
 from clicksift.llm.language import fit_language_filter, identify_language
 from clicksift.llm.language_model import score_fluency
+from clicksift.llm.lexical_search import rank_documents
 from clicksift.llm.line_dedup import delete_shared_passages
 from clicksift.llm.neighbours import nearest_vectors
 from clicksift.llm.packing import pack_documents
 from clicksift.llm.quality import fit_quality, labelled_sample, score_quality
+from clicksift.llm.secret_scan import KINDS, find_secrets
 from clicksift.llm.sharding import assign_shards
 from clicksift.llm.shingle_join import similar_documents
 from clicksift.llm.url_filter import Rule, judge_urls
@@ -116,3 +119,37 @@ def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How well every document's word order agrees with that of all other documents."""
     return score_fluency(read(spark, folder, "documents"), keep=["doc_id"]).select("row.doc_id", "n_words", "score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from every source, alone and in each order.
+
+    A: under 200 words; B: under half of the words distinct; C: over 2 % capital
+    letters; D: code or markup characters; E: the text of an earlier document."""
+    text = F.coalesce("text", F.lit(""))
+    words = words_of(text)
+    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    docs = read(spark, folder, "documents").select(
+        "doc_id", "source", text_digest(text).alias("digest"), (F.size(words) < 200).alias("A"),
+        (2 * F.size(F.array_distinct(words)) < F.size(words)).alias("B"),
+        (100 * capitals.cast("bigint") > 2 * F.length(text)).alias("C"), text.rlike("[#$%&*|]").alias("D"))
+    labels = read(spark, folder, "labels").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("bad"))
+    marked = repeats_earlier(docs).withColumnRenamed("repeated", "E").join(labels, "doc_id", "left")
+    return audit_filters(marked, {f: F.col(f) for f in "ABCDE"}, F.col("source"),
+                         {"good_lost": F.col("good"), "toxic_lost": F.col("bad")})
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=20)
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The passwords, keys and random-looking strings in every document, counted and listed by their place."""
+    found = find_secrets(read(spark, folder, "documents"), keep=["doc_id"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    formal = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("row.doc_id", *[of_kind(kind) for kind in KINDS[:3]],
+                        F.sha2(listed(formal).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
