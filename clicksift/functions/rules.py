@@ -148,6 +148,32 @@ def literal_prefix(pattern: str) -> tuple[str, str]:
     return pattern[:i].lower(), pattern[i:]
 
 
+# An escape, a character class, a repeat count, or one character.
+_TOKEN = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|\{[^}]*\}|.", re.DOTALL)
+
+
+def required_literal(pattern: str) -> str:
+    """The longest lower-cased ASCII text that every match of ``pattern``
+    contains, ``''`` when none is certain. The pattern must have no top-level
+    ``|``. Groups, classes and repeated characters end a run of text."""
+    if needs_own_pattern(pattern):
+        return ""
+    tokens = _TOKEN.findall(pattern)
+    best, run, depth = "", "", 0
+    for token, following in zip(tokens, tokens[1:] + [""]):
+        if re.fullmatch(r"\\[^\WdDwWsSbB]", token):
+            return ""  # such as \\x41 or \\Q...\\E, where the next characters mean something else
+        depth += (token == "(") - (token == ")")
+        escaped = token[0] == "\\" and not token[-1].isalnum()
+        plain = escaped or (len(token) == 1 and token not in ".^$|?*+()")
+        if depth == 0 and plain and token.isascii() and following[:1] not in ("?", "*", "{"):
+            run += token[-1].lower()
+            if following != "+":
+                continue
+        best, run = max(best, run, key=len), ""
+    return max(best, run, key=len)
+
+
 class _Trie:
     __slots__ = ("children", "tails", "terminal")
 

@@ -27,6 +27,8 @@ Detector = tuple[str, Callable[[Column], Column]]
 Categorizer = Callable[[Column], Column]
 
 VERDICT_COLUMNS = ["is_bot", "votes", "detected_by", "category"]
+#: What ``detected_by`` holds for exempt devices and apps.
+ALLOWLISTED = "allowlist"
 DETECTOR_ORDER = ("taxonomy", "crawler_list", "catalogue", "keyword")
 
 
@@ -105,7 +107,7 @@ def classify(df: DataFrame, ua_col: str, detectors: list[Detector], min_votes: i
     is_bot = (F.when(null_ua | allow, F.lit(False))
               .otherwise(raw_votes >= F.lit(min_votes)))
     votes = F.when(null_ua | allow, F.lit(0)).otherwise(raw_votes).cast("int")
-    detected_by = (F.when(null_ua, F.lit("")).when(allow, F.lit("allowlist"))
+    detected_by = (F.when(null_ua, F.lit("")).when(allow, F.lit(ALLOWLISTED))
                    .otherwise(raw_by))
     out = flagged.select(*df.columns, is_bot.alias("is_bot"), votes.alias("votes"),
                          detected_by.alias("detected_by"))

@@ -232,6 +232,49 @@ def session_gap_regularity(sessionized: DataFrame) -> DataFrame:
     return agg.select("session_id", "n_gaps", "mean_gap_seconds", cv.alias("gap_cv"))
 
 
+def page_number(url: Column) -> tuple[Column, Column]:
+    """The prefix and the number of a numbered page, ``/product/12?x=1`` for
+    example: the URL up to its last ``/``, and the 1 to 18 digits that make up
+    the rest before any ``?`` or ``#``. Other URLs have neither."""
+    form = r"^([^?#]*/)([0-9]{1,18})(?=[?#]|\z)"
+    number = F.regexp_extract(url, form, 2)
+    return (F.when(number != "", F.regexp_extract(url, form, 1)), F.when(number != "", number).cast("bigint"))
+
+
+# Numbers per window partition when runs of page numbers are looked for.
+NUMBERS_PER_RANGE = 10_000
+
+
+def sequential_browsing(sessionized: DataFrame, numbers_per_range: int = NUMBERS_PER_RANGE) -> DataFrame:
+    """Per session, how far it walks numbered pages one after another:
+    ``n_numbered`` distinct numbered pages, ``longest_run``, the most numbers in
+    unbroken succession under one prefix, and their ratio ``run_share``. All are
+    0 without numbered pages. Order and repeats don't matter.
+
+    Numbers of one run have the same difference to their rank. Ranks are taken
+    within ranges of numbers, so that a crawler's session is spread over many
+    tasks. Only runs that touch the end of a range can go on in the next one;
+    these few are joined up in a second step."""
+    prefix, number = page_number(F.col("page_url"))
+    pages = sessionized.select("session_id", prefix.alias("prefix"), number.alias("number")).distinct()
+    place = F.floor(F.col("number") / numbers_per_range)
+    ranked = pages.withColumn("range", place).withColumn("rank", F.row_number().over(
+        Window.partitionBy("session_id", "prefix", "range").orderBy("number")))
+    runs = ranked.groupBy("session_id", "prefix", "range", (F.col("number") - F.col("rank")).alias("run")).agg(
+        F.min("number").alias("first"), F.max("number").alias("last"))
+    touches = (F.col("first") % numbers_per_range == 0) | ((F.col("last") + 1) % numbers_per_range == 0)
+    # Every other run has a window of its own.
+    own = Window.partitionBy("session_id", "prefix", "inner").orderBy("first")
+    linked = (runs.withColumn("inner", F.when(~touches, F.col("first")))
+              .withColumn("starts", (F.col("first") != F.coalesce(F.lag("last").over(own) + 1, F.lit(-1))).cast("int"))
+              .withColumn("chain", F.sum("starts").over(own)))
+    length = F.coalesce(F.sum(F.col("last") - F.col("first") + 1), F.lit(0))
+    chains = linked.groupBy("session_id", "prefix", "inner", "chain").agg(length.alias("length"))
+    return chains.groupBy("session_id").agg(
+        F.sum("length").alias("n_numbered"), F.max("length").alias("longest_run")).withColumn(
+        "run_share", F.coalesce(F.try_divide("longest_run", "n_numbered"), F.lit(0.0)))
+
+
 def suspicious_sessions(features: DataFrame, gap: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Counts all sessions and those with a negative duration or one above
     five times the gap (a sanity check; nothing is removed)."""

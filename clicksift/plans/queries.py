@@ -23,14 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicksift.functions.useragent import keyword_vote
-from clicksift.operators import agents, classify as cls, delivery, outliers, pu, reports, sessions
+from clicksift.operators import agents, classify as cls, delivery, outliers, pu, reports, rule_audit, sessions, traffic
 from clicksift.operators.classify import builtin_detectors, classify_rows
 from clicksift.plans import behaviour, discovery
 from clicksift.plans.workspace import materialize, run_folder
 from clicksift.sinks.files import read_csv, write_csv_file, write_review
+from clicksift.sinks.versions import current_version, publish_version
 from clicksift.sources import hits as hit_source
 from clicksift.sources.registry import known_bot_keys as registry_keys
 from clicksift.sources.registry import read_registry as open_registry
+from clicksift.sources.registry import registration_times
 from clicksift.sources.signatures import read_signatures as split_signatures
 from clicksift.sources.signatures import require_rules
 from clicksift.sources.tables import TableDirectory
@@ -166,6 +168,30 @@ def daily_clean_traffic(spark, folder):
     return reports.daily_clean_traffic(_all_hits(spark, folder), _keys(spark, folder))
 
 
+def _clean_hits(spark, folder) -> DataFrame:
+    hits = hit_source.read_hits(tables(spark, folder), extra=("ingest_ts",))
+    return traffic.clean_hits(hits, _keys(spark, folder))
+
+
+def publish_clean_hits(spark, folder):
+    """The hits that reports count, stored by site and day as a new version of the table, and read back."""
+    root = run_folder(spark, "clean-hits")
+    publish_version(spark, root, lambda path: traffic.write_clean_hits(_clean_hits(spark, folder), path))
+    return traffic.read_clean_hits(spark, current_version(spark, root))
+
+
+def restate_traffic(spark, folder):
+    """Every day's bot-free traffic as first reported and as known now."""
+    t = tables(spark, folder)
+    return traffic.restate_traffic(hit_source.read_hits(t, extra=("ingest_ts",)), registration_times(t.read("bot_registry")))
+
+
+def conversion_report(spark, folder):
+    """Bounce, basket and purchase rates per site and day, with and without registered bots."""
+    hits = hit_source.read_hits(tables(spark, folder), extra=("ingest_ts",))
+    return traffic.conversion_report(hits, _keys(spark, folder))
+
+
 # --- classification -----------------------------------------------------------
 
 def _web_user_agents(spark, folder, keep_null: bool) -> DataFrame:
@@ -245,6 +271,17 @@ def custom_categorizer(spark, folder):
     return cls.classify(uas, "User_agent", detectors, 1, product_token)
 
 
+def audit_rules(spark, folder):
+    """What every usable signature rule catches on the three sites, and what no other rule would."""
+    usable, _ = split_signatures(_rules(spark, folder))
+    return rule_audit.audit_rules(_all_hits(spark, folder).select("useragent"), materialize(usable))
+
+
+def crawled_pages(spark, folder):
+    """The pages that each kind of bot takes on the three sites, and whether people read them too."""
+    return traffic.crawled_pages(classify_rows(_all_hits(spark, folder), "useragent", _rules(spark, folder)))
+
+
 def bot_hits_by_category(spark, folder):
     raw = _web(spark, folder).select(F.col(hit_source.DEFAULT_FIELDS.visitor_path).alias("visitor_id"),
                                      F.col(hit_source.DEFAULT_FIELDS.useragent_path).alias("useragent"))
@@ -294,6 +331,22 @@ def discover_new_bots(spark, folder, as_of: dt.date):
     return run.delta
 
 
+def delta_impact(spark, folder, as_of: dt.date):
+    """How much of the last 20 days' traffic each newly found bot would take out of reports."""
+    recent = hit_source.lookback(_all_hits(spark, folder), as_of, UA_DAYS, "ts")
+    return traffic.delta_impact(recent, _discovery(spark, folder, as_of).delta)
+
+
+def rebuild_registry(spark, folder):
+    """The registry with one record per user agent and today's categories. The new
+    table and the allowlisted records that it leaves out are written under the run folder."""
+    rebuilt = discovery.rebuild_registry(tables(spark, folder).read("bot_registry"), _rules(spark, folder))
+    out = run_folder(spark, "registry")
+    rebuilt.records.write.parquet(f"{out}/bot_registry.parquet")
+    rebuilt.allowlisted.write.parquet(f"{out}/allowlisted.parquet")
+    return rebuilt.bots
+
+
 def bot_rate(spark, folder, as_of: dt.date):
     return reports.bot_rate(_new_verdicts(spark, folder, as_of))
 
@@ -385,6 +438,11 @@ def path_entropy(spark, folder, as_of: dt.date):
     return sessions.path_entropy(_session_hits(spark, folder, as_of))
 
 
+def sequential_browsing(spark, folder, as_of: dt.date):
+    """Per session of the last three days of web hits, how far it walks numbered pages one after another."""
+    return sessions.sequential_browsing(_session_hits(spark, folder, as_of))
+
+
 def gap_variance(spark, folder, as_of: dt.date):
     return sessions.gap_variance(_session_hits(spark, folder, as_of))
 

@@ -24,6 +24,10 @@ from pyspark.sql import types as T
 SITE_TABLES = {"web": "web_hits", "app": "app_hits", "partner": "partner_hits"}
 
 
+# The columns of a canonical hit.
+HIT_COLUMNS = ("site", "event_id", "visitor_id", "ts", "event_type", "page_url", "useragent", "referrer", "cart_add_flag")
+
+
 @dataclass(frozen=True)
 class HitFields:
     """Where each canonical field lives in a raw hit table."""
@@ -80,8 +84,9 @@ def cart_flag(df: DataFrame, path: str = DEFAULT_FIELDS.cart_path) -> Column:
 
 
 def flatten_hits(raw: DataFrame, site: str | None = None,
-                 fields: HitFields = DEFAULT_FIELDS) -> DataFrame:
-    """One canonical row per raw hit; strings and nulls pass through unchanged."""
+                 fields: HitFields = DEFAULT_FIELDS, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One canonical row per raw hit, followed by the ``extra`` columns of the
+    raw table; strings and nulls pass through unchanged."""
     cols = []
     if site is not None:
         cols.append(F.lit(site).alias("site"))
@@ -95,16 +100,16 @@ def flatten_hits(raw: DataFrame, site: str | None = None,
         F.col(fields.nested(fields.referrer)).alias("referrer"),
         cart_flag(raw, fields.cart_path).alias("cart_add_flag"),
     ]
-    return raw.select(*cols)
+    return raw.select(*cols, *extra)
 
 
 def read_hits(tables, sites: dict[str, str] | None = None,
-              fields: HitFields = DEFAULT_FIELDS) -> DataFrame:
+              fields: HitFields = DEFAULT_FIELDS, extra: tuple[str, ...] = ()) -> DataFrame:
     """Canonical hits of several sites, unioned by name (no dedup)."""
     sites = sites or SITE_TABLES
     out = None
     for site, table in sites.items():
-        flat = flatten_hits(tables.read(table), site, fields)
+        flat = flatten_hits(tables.read(table), site, fields, extra)
         out = flat if out is None else out.unionByName(flat)
     return out
 
@@ -124,14 +129,14 @@ def site_cart_flags(tables, sites: dict[str, str] | None = None,
 
 
 def profile_field(raw: DataFrame, path: str, site: str, limit: int = 10) -> DataFrame:
-    """Up to ``limit`` distinct values of a field (nulls first) with its type
+    """The ``limit`` smallest distinct values of a field (nulls first) with its type
     name, to decide how the field must be compared."""
     type_name = field_type(raw, path).simpleString()
-    return (raw.select(F.col(path).cast("string").alias("value"))
+    return (raw.select(F.col(path).alias("value"))
             .distinct()
             .orderBy(F.col("value").asc_nulls_first())
             .limit(limit)
-            .select(F.lit(site).alias("site"), "value", F.lit(type_name).alias("type")))
+            .select(F.lit(site).alias("site"), F.col("value").cast("string"), F.lit(type_name).alias("type")))
 
 
 def utc_midnight(day: dt.date) -> dt.datetime:

@@ -42,3 +42,9 @@ def known_bot_keys(registry: DataFrame, ua_path: str = REGISTRY_UA) -> DataFrame
     return (registry.select(key.alias("ua_key"))
             .where(F.col("ua_key").isNotNull() & (F.col("ua_key") != ""))
             .distinct())
+
+
+def registration_times(registry: DataFrame, ua_path: str = REGISTRY_UA) -> DataFrame:
+    """Every registry key with ``registered_at``, the earliest upload of a record with it."""
+    return (registry.select(ua_key(F.col(ua_path)).alias("ua_key"), "uploaded_at").where(F.col("ua_key") != "")
+            .groupBy("ua_key").agg(F.min("uploaded_at").alias("registered_at")))

@@ -6,12 +6,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from clicksift.operators.sessions import (gap_variance, path_entropy, session_features, session_gap_regularity,
-                                          session_rollup, sessionize)
+from clicksift.operators.sessions import (gap_variance, path_entropy, session_features, sequential_browsing,
+                                          session_gap_regularity, session_rollup, sessionize)
 
 from compare import AS_OF
 
@@ -162,3 +163,34 @@ def test_bursts_and_wrong_clocks_do_not_move_the_lookback(spark, scratch):
     spark.createDataFrame([(t,) for t in days + days[:1] * 100], "timestamp timestamp").write.parquet(f"{scratch}/web_hits.parquet")
     got = sorted(r["timestamp"] for r in queries.lookback(spark, scratch, AS_OF).collect())
     assert got == days[2:]
+
+
+def plain_runs(urls):
+    """Distinct numbered pages and the longest unbroken run of numbers under one prefix."""
+    pages = set()
+    for url in urls:
+        found = re.fullmatch(r"(.*/)([0-9]{1,18})", re.split(r"[?#]", url or "", maxsplit=1)[0], re.DOTALL)
+        if found:
+            pages.add((found[1], int(found[2])))
+    longest = 0
+    for prefix, number in pages:
+        length = 1
+        while (prefix, number + length) in pages:
+            length += 1
+        longest = max(longest, length)
+    return len(pages), longest, longest / len(pages) if pages else 0.0
+
+
+@pytest.mark.parametrize("numbers_per_range", [1, 3, 10_000])
+def test_sequential_browsing_equals_plain_search(spark, numbers_per_range):
+    rng = random.Random(2)
+    rows = [("example", u) for u in ["/p/7", "/p/9", "/p/8?x=1", "/p/8", "/c/10"]]
+    rows += [("none", u) for u in [None, "", "/p/", "/p/1x", "/p/1/", "12", "/p?/5", "/p/5\n", "/p/" + "1" * 19, "/p/\u0661"]]
+    rows += [("odd", u) for u in ["/p/007", "/p/8#a", "/P/9", "/p/999999999999999999", "/p/0", "/p/1", "/a\nb/2"]]
+    rows += [(f"s{rng.randrange(20)}", f"/{rng.choice('ab')}/{rng.randrange(40)}") for _ in range(500)]
+    rows += [("crawler", f"/item/{n}") for n in range(1995, 2995)]
+    found = sequential_browsing(spark.createDataFrame(rows, "session_id string, page_url string"), numbers_per_range)
+    sessions = {s for s, _ in rows}
+    assert {r["session_id"]: tuple(r)[1:] for r in found.collect()} == {
+        s: plain_runs([u for own, u in rows if own == s]) for s in sessions}
+    assert plain_runs([u for s, u in rows if s == "example"]) == (4, 3, 0.75)
