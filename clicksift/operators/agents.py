@@ -12,7 +12,7 @@ import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksift.functions.useragent import ua_key
@@ -118,6 +118,25 @@ def new_user_agents(tables, known_keys: DataFrame, as_of: dt.date, days: int = 2
     return canon.join(broadcast_if_small(known_keys), "ua_key", "left_anti")
 
 
+def ua_family(key: Column) -> Column:
+    """A UA key without its version numbers: ``curl/8.6.2`` and ``curl/8.10`` are both ``curl/#``."""
+    return F.regexp_replace(key, "[0-9][0-9.]*", "#")
+
+
+def registered_bot_updates(hits: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """Unregistered UAs that differ from a registered one only in version numbers.
+
+    ``hits`` have ``useragent`` and ``ts``. One row per UA key: ``User_agent``, its
+    smallest spelling; ``registered_as``, the family's smallest registered key;
+    its hits and the first of them."""
+    seen = (hits.select(ua_key(F.col("useragent")).alias("ua_key"), "useragent", "ts").where(F.col("ua_key") != "")
+            .groupBy("ua_key").agg(F.min("useragent").alias("User_agent"), F.count("*").alias("n_hits"), F.min("ts").alias("first_seen")))
+    families = known_keys.groupBy(ua_family(F.col("ua_key")).alias("family")).agg(F.min("ua_key").alias("registered_as"))
+    new = seen.join(known_keys.select("ua_key"), "ua_key", "left_anti")
+    return new.withColumn("family", ua_family(F.col("ua_key"))).join(families, "family").select(
+        "User_agent", "registered_as", "n_hits", "first_seen")
+
+
 def exclude_bot_traffic(hits: DataFrame, known_keys: DataFrame,
                         ua_path: str = DEFAULT_FIELDS.useragent_path) -> DataFrame:
     """Hits whose UA key is not a registry key; hits with a null or blank UA

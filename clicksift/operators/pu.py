@@ -9,8 +9,12 @@ while presenting a clean UA: the disguised-bot candidates.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -21,6 +25,8 @@ from pyspark.sql import types as T
 
 from clicksift.operators.ranks import cumulative_counts
 from clicksift.operators.sessions import FEATURES
+from clicksift.plans.workspace import materialize
+from clicksift.sinks.versions import current_version, publish_version
 
 LABEL = "known_bot_by_ua"
 
@@ -34,7 +40,7 @@ class BoostingParams:
 
 
 def stratified_split(labelled: DataFrame, test_share: float = 0.2, seed: int = 42,
-                     id_col: str = "session_id") -> DataFrame:
+                     id_col: str = "session_id", features: list[str] = FEATURES) -> DataFrame:
     """``id, known_bot_by_ua, is_test``: within each class the sessions are
     ordered by a seeded hash of the id (ties by id) and the first
     ``round(test_share * class size)`` are held out. Exact per class, the
@@ -58,12 +64,12 @@ def pu_class_weights(train: DataFrame, id_col: str = "session_id") -> DataFrame:
     return train.select(id_col, F.col(LABEL).cast("int").alias(LABEL), weight.alias("weight"))
 
 
-def _assemble(df: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep").transform(df)
+def _assemble(df: DataFrame, features: list[str]) -> DataFrame:
+    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(df)
 
 
 def fit_pu_classifier(matrix: DataFrame, split: DataFrame, params: BoostingParams = BoostingParams(),
-                      id_col: str = "session_id") -> GBTClassificationModel | None:
+                      id_col: str = "session_id", features: list[str] = FEATURES) -> GBTClassificationModel | None:
     """Fit boosted trees on the training rows (``is_test`` false), weighted
     as in :func:`pu_class_weights`. Returns None when the training rows hold
     only one class, since there is nothing to separate."""
@@ -77,20 +83,90 @@ def fit_pu_classifier(matrix: DataFrame, split: DataFrame, params: BoostingParam
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                         maxDepth=params.max_depth, maxIter=params.rounds, stepSize=params.learning_rate,
                         seed=params.seed)
-    return gbt.fit(_assemble(train))
+    return gbt.fit(_assemble(train, features))
 
 
 def score_sessions(matrix: DataFrame, labels: DataFrame, model: GBTClassificationModel | None,
-                   id_col: str = "session_id") -> DataFrame:
+                   id_col: str = "session_id", features: list[str] = FEATURES) -> DataFrame:
     """``id, known_bot_by_ua, bot_proba`` for every session, training rows
     included; ``bot_proba`` is null when no model could be trained."""
     base = matrix.join(labels.select(id_col, LABEL), id_col)
     if model is None:
         return base.select(id_col, LABEL, F.lit(None).cast("double").alias("bot_proba"))
-    scored = model.transform(_assemble(base))
+    scored = model.transform(_assemble(base, features))
     return scored.select(id_col, LABEL, vector_to_array("probability")[1].alias("bot_proba"))
 
 
+def load_classifier(spark, path: str) -> GBTClassificationModel:
+    """A classifier that its ``save`` method stored."""
+    return GBTClassificationModel.load(path)
+
+
+def stored_classifier(store: str, matrix: DataFrame, split: DataFrame, params: BoostingParams = BoostingParams(),
+                      id_col: str = "session_id", features: list[str] = FEATURES) -> GBTClassificationModel | None:
+    """The classifier of these training rows from the folder ``store``; it is
+    fitted and stored there first if need be. Rows are told by a checksum, so a
+    changed table, split or setting gets a classifier of its own."""
+    spark = matrix.sparkSession
+    rows = matrix.join(split.where(~F.col("is_test")).select(id_col, LABEL), id_col)
+    sums = rows.agg(F.count("*"), *[F.sum(F.xxhash64(F.lit(seed), id_col, LABEL, *features).cast("decimal(38,0)")) for seed in (1, 2)]).first()
+    root = f"{store}/{hashlib.sha256(repr((tuple(sums), params, features)).encode()).hexdigest()[:32]}"
+    path = current_version(spark, root)
+    if path is not None:
+        return load_classifier(spark, path)
+    model = fit_pu_classifier(matrix, split, params, id_col, features)
+    if model is not None:
+        publish_version(spark, root, model.save)
+    return model
+
+
+FOLDS = 5
+
+
+def leave_out_bots(labelled: DataFrame, matrix: DataFrame, folds: int = FOLDS, params: BoostingParams = BoostingParams(),
+                   cutoff: float = 0.7, id_col: str = "session_id") -> DataFrame:
+    """Whether the classifier finds bots that it was never shown.
+
+    The registered UA keys are dealt into ``folds`` groups. For each group a
+    classifier learns from all other sessions and then scores the group's
+    sessions and the unlabelled ones. One row per key: ``n_sessions``, how many
+    of them score above ``cutoff`` (``n_found``, ``found_share``), and the share of
+    unlabelled sessions that the same classifier scores as high
+    (``unlabelled_share``). These three are null if no other key is registered or
+    no session is unlabelled.
+
+    ``labelled`` and ``matrix`` are read often, so pass materialized ones."""
+    bots = labelled.where(F.col(LABEL) == 1)
+    keys = bots.groupBy("ua_key").agg(F.count("*").alias("n_sessions"))
+    ranked = materialize(cumulative_counts(
+        keys.select(F.lit(0).alias("all"), F.xxhash64(F.lit(params.seed), "ua_key").alias("h"), "ua_key", "n_sessions", F.lit(1).alias("cnt")),
+        "all", "h", order=["ua_key"]))
+    n_keys, unlabelled = ranked.count(), labelled.where(F.col(LABEL) == 0)
+    if n_keys < 2 or unlabelled.isEmpty():
+        return ranked.select("ua_key", "n_sessions", *[F.lit(None).cast(kind).alias(name) for name, kind in (
+            ("n_found", "bigint"), ("found_share", "double"), ("unlabelled_share", "double"))])
+    groups = ranked.select("ua_key", "n_sessions", (F.col("cum_le") % min(folds, n_keys)).alias("fold"))
+    # An unlabelled session has no fold: it is in every training set.
+    placed = materialize(labelled.select(id_col, LABEL, F.when(F.col(LABEL) == 1, F.col("ua_key")).alias("ua_key"))
+                         .join(groups.select("ua_key", "fold"), "ua_key", "left"))
+
+    def judge(fold: int) -> DataFrame:
+        left_out = F.coalesce(F.col("fold") == fold, F.lit(False))
+        model = fit_pu_classifier(matrix, placed.withColumn("is_test", left_out), params, id_col)
+        scored = placed.where(left_out | F.col("fold").isNull())
+        return score_sessions(matrix, scored, model, id_col).join(placed.select(id_col, "ua_key"), id_col).groupBy(
+            F.lit(fold).alias("fold"), "ua_key").agg(F.count_if(F.col("bot_proba") > cutoff).alias("n_found"), F.count("*").alias("n"))
+
+    # Boosting is a long row of small jobs; the folds' jobs run side by side.
+    with ThreadPool(min(folds, n_keys)) as pool:
+        judged = materialize(reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(labelled.sparkSession)(judge), range(min(folds, n_keys)))))
+    share = F.col("n_found") / F.col("n")
+    # One row per fold.
+    others = judged.where(F.col("ua_key").isNull()).select("fold", share.alias("unlabelled_share"))
+    found = judged.where(F.col("ua_key").isNotNull()).join(F.broadcast(others), "fold")
+    return found.select("ua_key", F.col("n").alias("n_sessions"), "n_found", share.alias("found_share"), "unlabelled_share")
+
+
 def feature_importances(spark, model: GBTClassificationModel | None) -> DataFrame:
     """One row per feature with its share of the trees' gain, largest first;
     all 0 when there is no model or no split."""

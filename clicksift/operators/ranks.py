@@ -7,8 +7,9 @@ the buckets before it from a small table; and a window partitioned by
 ``(key, bucket)`` adds the running count inside the bucket. The edges only
 balance the work: the cumulative counts are exact.
 
-The edges (``keys x buckets`` doubles) are the only values that reach the
-Spark driver; they turn into a binary-search ``CASE`` expression.
+With few keys, such as the features of a model, the edges turn into a
+binary-search ``CASE`` expression. With more than ``MAX_KEYS`` they stay a table
+that is joined to the values. The ranks are the same.
 """
 
 from __future__ import annotations
@@ -54,26 +55,25 @@ def cumulative_counts(counts: DataFrame, key: str, value: str, buckets: int | No
     ties among rows with equal values, so each row then gets its own
     position; without it, values must be distinct per key.
 
-    ``buckets`` per key defaults to one per ~2 million rows (at most 256);
+    ``buckets`` per key defaults to one per ~2 million rows of the largest key (at most 256);
     a single bucket needs no edges at all."""
     # The counts are read more than once (size, edges, ranks): compute them once.
     counts = materialize(counts)
+    sizes = counts.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).agg(
+        F.max("rows").alias("largest"), F.count(F.lit(1)).alias("keys")).first()
     if buckets is None:
-        stats = counts.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("keys")).first()
-        per_key = stats["rows"] / max(stats["keys"], 1)
-        buckets = int(min(MAX_BUCKETS, max(1, -(-per_key // ROWS_PER_BUCKET))))
-        if stats["keys"] > MAX_KEYS:
-            raise ValueError(f"more than {MAX_KEYS} keys to rank")
-    edges_by_key = {}
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        edge_rows = (counts.groupBy(key)
-                     .agg(F.percentile_approx(value, probs, 10_000).alias("e"))
-                     .limit(MAX_KEYS + 1).collect())
-        if len(edge_rows) > MAX_KEYS:
-            raise ValueError(f"more than {MAX_KEYS} keys to rank")
-        edges_by_key = {r[key]: sorted(set(r["e"] or [])) for r in edge_rows}
-    with_bucket = counts.withColumn("__b", _bucket_expr(F.col(key), F.col(value), edges_by_key))
+        buckets = int(min(MAX_BUCKETS, max(1, -(-(sizes["largest"] or 0) // ROWS_PER_BUCKET))))
+    if buckets == 1:
+        with_bucket = counts.withColumn("__b", F.lit(0))
+    else:
+        edges = counts.groupBy(key).agg(
+            F.array_distinct(F.percentile_approx(value, [i / buckets for i in range(1, buckets)], 10_000)).alias("__edges"))
+        if sizes["keys"] <= MAX_KEYS:
+            edges_by_key = {r[key]: sorted(r["__edges"] or []) for r in edges.collect()}
+            with_bucket = counts.withColumn("__b", _bucket_expr(F.col(key), F.col(value), edges_by_key))
+        else:
+            below = F.size(F.filter("__edges", lambda e: e < F.col(value)))
+            with_bucket = counts.join(edges, key).withColumn("__b", below).drop("__edges")
     totals = with_bucket.groupBy(key, "__b").agg(F.sum("cnt").alias("__t"))
     w = Window.partitionBy(key).orderBy("__b")
     offsets = (totals
@@ -81,8 +81,9 @@ def cumulative_counts(counts: DataFrame, key: str, value: str, buckets: int | No
                                                F.lit(0)))
                .withColumn("n", F.sum("__t").over(Window.partitionBy(key)))
                .select(key, "__b", "__off", "n"))
-    # keys x buckets rows at most: a size known before the join.
-    joined = with_bucket.join(F.broadcast(offsets), [key, "__b"])
+    # Keys x buckets rows at most: a size known before the join.
+    few = sizes["keys"] <= MAX_KEYS
+    joined = with_bucket.join(F.broadcast(offsets) if few else offsets, [key, "__b"])
     w_in = (Window.partitionBy(key, "__b").orderBy(value, *(order or []))
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (joined.withColumn("cum_le", F.col("__off") + F.sum("cnt").over(w_in))

@@ -26,8 +26,8 @@ from clicksift.functions.useragent import keyword_vote
 from clicksift.operators import agents, classify as cls, delivery, outliers, pu, reports, rule_audit, sessions, traffic
 from clicksift.operators.classify import builtin_detectors, classify_rows
 from clicksift.plans import behaviour, discovery
-from clicksift.plans.workspace import materialize, run_folder
-from clicksift.sinks.files import read_csv, write_csv_file, write_review
+from clicksift.plans.workspace import checkpoint_dir, materialize, run_folder
+from clicksift.sinks.files import read_csv, write_csv_file, write_csv_folder, write_review
 from clicksift.sinks.versions import current_version, publish_version
 from clicksift.sources import hits as hit_source
 from clicksift.sources.registry import known_bot_keys as registry_keys
@@ -160,6 +160,13 @@ def approx_distinct_user_agents(spark, folder):
     return reports.approx_distinct_user_agents(_all_hits(spark, folder))
 
 
+def registered_bot_updates(spark, folder):
+    """New versions of registered bots on the three sites, and which detectors know them by themselves."""
+    updates = materialize(cls.spread(agents.registered_bot_updates(_all_hits(spark, folder), _keys(spark, folder))))
+    return cls.classify_user_agents(updates, _rules(spark, folder)).select(
+        "User_agent", "registered_as", "detected_by", "n_hits", "first_seen")
+
+
 def exclude_bot_traffic(spark, folder):
     return agents.exclude_bot_traffic(_web(spark, folder), _keys(spark, folder))
 
@@ -300,13 +307,13 @@ def bot_delta(spark, folder):
 
 
 def classify_user_agent_file(spark, folder):
-    """Verdict for every line of the uploaded list, written as an audit CSV
-    and read back."""
+    """Verdict for every line of the uploaded list, written as a folder of CSV
+    files, one per task, and read back."""
     lines = user_agent_lines(tables(spark, folder).read("ua_list"))
     out = (classify_rows(lines, "user_agent", _rules(spark, folder))
            .select("upload_row_id", F.col("user_agent").alias("User_agent"), *cls.VERDICT_COLUMNS))
-    path = run_folder(spark, "file-audit") + "/verdicts.csv"
-    write_csv_file(out, path, ["upload_row_id"])
+    path = run_folder(spark, "file-audit") + "/verdicts"
+    write_csv_folder(out, path)
     schema = T.StructType([T.StructField("upload_row_id", T.LongType()), T.StructField("User_agent", T.StringType()),
                            T.StructField("is_bot", T.BooleanType()), T.StructField("votes", T.IntegerType()),
                            T.StructField("detected_by", T.StringType()), T.StructField("category", T.StringType())])
@@ -532,8 +539,25 @@ def _labelled(spark, folder, as_of: dt.date) -> DataFrame:
                                        as_of, SESSION_DAYS)
 
 
+def _classifiers(spark) -> str:
+    """Where the application keeps fitted classifiers, so that its reports share them."""
+    return f"{checkpoint_dir(spark)}/clicksift-classifiers"
+
+
 def _behaviour(spark, folder, as_of: dt.date) -> behaviour.BehaviourModel:
-    return behaviour.score_behaviour(_labelled(spark, folder, as_of))
+    return behaviour.score_behaviour(_labelled(spark, folder, as_of), store=_classifiers(spark))
+
+
+def validate_behavioral_model(spark, folder, as_of: dt.date):
+    """Per registered user agent, how many of its sessions a classifier finds that never saw it."""
+    labelled = materialize(_labelled(spark, folder, as_of))
+    return pu.leave_out_bots(labelled, materialize(sessions.feature_matrix(labelled)))
+
+
+def score_new_sessions(spark, folder, train_until: dt.date):
+    """Bot probabilities of all sites' sessions since ``train_until``, by a stored classifier of the earlier ones."""
+    found = behaviour.site_sessions(_all_hits(spark, folder), open_registry(tables(spark, folder)))
+    return behaviour.score_new_sessions(found, train_until, _classifiers(spark))
 
 
 def stratified_split(spark, folder, as_of: dt.date):
@@ -634,12 +658,16 @@ def stream_new_bot_detection(spark, folder):
 
 
 def stream_sessionize(spark, folder):
-    t = tables(spark, folder)
+    """All web sessions, from a stream that is stopped, restarted with the end of its input, and read back."""
     base = run_folder(spark, "stream-sessions")
-    hits = flat_stream(table_stream(t, "web_hits"))
-    _run_stream(streaming_sessions.stream_sessions(hits, f"{base}/state", f"{base}/checkpoint",
-                                                   available_now=True))
-    return streaming_sessions.sessions(spark, f"{base}/state")
+    hits = flat_stream(table_stream(tables(spark, folder), "web_hits"))
+    streaming_sessions.prepare_ends(spark, f"{base}/ends")
+    run = lambda: _run_stream(streaming_sessions.stream_sessions(
+        hits, f"{base}/sessions", f"{base}/checkpoint", f"{base}/ends", available_now=True))
+    run()
+    streaming_sessions.end_input(spark, f"{base}/ends")
+    run()
+    return streaming_sessions.sessions(spark, f"{base}/sessions")
 
 
 # --- delivery quality -------------------------------------------------------------

@@ -17,16 +17,9 @@ from clicksift.sources.signatures import read_signatures, rule_matchers
 
 RULE_SCHEMA = "rule_id bigint, detector string, priority int, pattern string, category string"
 
-# A tiny catalogue, made up for the tests: named AI agents with categories,
-# plus one rule for each of the other two rule sets.
-TEST_RULES = [
-    (1, "taxonomy", 10, "gptbot", "AI Data Scraper"),
-    (2, "taxonomy", 10, "claudebot", "AI Data Scraper"),
-    (3, "taxonomy", 11, "chatgpt-user", "AI Assistant"),
-    (4, "taxonomy", 11, "claude-user", "AI Assistant"),
-    (5, "taxonomy", 12, "oai-searchbot", "AI Search Crawler"),
-    (6, "taxonomy", 12, "perplexitybot", "AI Search Crawler"),
-    (7, "taxonomy", 13, "perplexity-user", "AI Assistant"),
+# A tiny catalogue, made up for the tests: seven agents in three categories,
+# plus general rules for each rule set.
+TEST_RULES = [(n, "taxonomy", 10 + n, f"sample-agent-{n}x", f"Kind {n % 3}") for n in range(1, 8)] + [
     (8, "taxonomy", 900, "bot", "Crawler"),
     (9, "crawler_list", 100, "^curl/", None),
     (10, "catalogue", 500, "(?=.*probe)uptime", None),
@@ -82,7 +75,7 @@ def test_threshold_voters_and_category_below_threshold(spark, rules):
 
 
 def test_allowlist_wins_over_detectors(spark, rules):
-    ua = "CUBOT curl/7.1 GPTBot robot  vacuum"
+    ua = "CUBOT curl/7.1 sample-agent-1x robot  vacuum"
     out = verdicts(spark, rules, [ua])[ua]
     assert (out.is_bot, out.votes, out.detected_by) == (False, 0, "allowlist")
 

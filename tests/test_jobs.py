@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicksift.operators import reports
+from clicksift.operators import pu, reports
 from clicksift.operators.pu import BoostingParams
+from clicksift.operators.sessions import FEATURES, feature_matrix
 from clicksift.plans import behaviour, discovery, queries
 from clicksift.sinks.files import publish, read_csv, write_csv_file
+from clicksift.sources.hits import read_hits
 from clicksift.sources.registry import RegistryNotFound, resolve_registry_name
 from clicksift.sources.tables import TableDirectory
 
@@ -136,6 +138,73 @@ def test_pu_model_separates_registered_bots(spark, tables_root):
     assert unlabelled_outliers.join(review, "session_id", "left_anti").count() == 0
 
 
+@pytest.fixture(scope="module")
+def labelled(spark, tables_root):
+    t = TableDirectory(spark, f"{tables_root}/sf0.01")
+    return behaviour.labelled_sessions(t.read("web_hits"), t.read("bot_registry"), AS_OF, 10).checkpoint()
+
+
+def test_stored_classifier_is_fitted_once(spark, labelled, scratch, monkeypatch):
+    few = BoostingParams(rounds=3)
+    first = behaviour.score_behaviour(labelled, params=few, store=scratch)
+    expected = sorted(first.proba.collect())
+
+    def fit(*args, **options):
+        raise AssertionError("fitted again")
+
+    monkeypatch.setattr(pu, "fit_pu_classifier", fit)
+    monkeypatch.setattr(behaviour, "fit_pu_classifier", fit)
+    again = behaviour.score_behaviour(labelled, params=few, store=scratch)
+    assert sorted(again.proba.collect()) == expected
+    assert pu.feature_importances(spark, again.model).collect() == pu.feature_importances(spark, first.model).collect()
+    assert pu.evaluate_pu_classifier(spark, again.proba, again.split).first()["area_under_pr"] > 0.5
+    given = behaviour.score_behaviour(labelled, model=first.model)
+    review = lambda m: behaviour.review_list(m).select("session_id", "bot_proba").collect()
+    assert review(given) == review(again) != []
+    with pytest.raises(AssertionError, match="fitted again"):
+        behaviour.score_behaviour(labelled.where("n_hits > 1"), params=few, store=scratch).model
+
+
+def test_importances_add_up(spark, labelled):
+    m = behaviour.score_behaviour(labelled, params=BoostingParams(rounds=3))
+    found = pu.feature_importances(spark, m.model).collect()
+    assert {r["feature"] for r in found} == set(FEATURES)
+    assert sum(r["importance"] for r in found) == pytest.approx(1)
+    assert [r["importance"] for r in found] == sorted((r["importance"] for r in found), reverse=True)
+
+
+def test_one_class_trains_nothing(spark, labelled, scratch):
+    people = labelled.where("known_bot_by_ua = 0")
+    m = behaviour.score_behaviour(people, store=scratch)
+    assert m.model is None
+    assert m.proba.where("bot_proba is not null").count() == 0 < m.proba.count()
+    assert pu.evaluate_pu_classifier(spark, m.proba, m.split).first()["area_under_pr"] is None
+
+
+def test_left_out_bots_are_found_by_their_behaviour(spark, labelled):
+    matrix = feature_matrix(labelled).checkpoint()
+    found = pu.leave_out_bots(labelled, matrix, folds=3, params=BoostingParams(rounds=5)).collect()
+    known = {r["ua_key"]: r["n"] for r in labelled.where("known_bot_by_ua = 1").groupBy("ua_key").agg(F.count("*").alias("n")).collect()}
+    assert {r["ua_key"]: r["n_sessions"] for r in found} == known
+    assert all(r["found_share"] == r["n_found"] / r["n_sessions"] <= 1 for r in found)
+    assert sum(r["n_found"] for r in found) / sum(known.values()) > sum(r["unlabelled_share"] for r in found) / len(found)
+    one = labelled.where(F.col("ua_key").isin(next(iter(known))) | (F.col("known_bot_by_ua") == 0))
+    assert [tuple(r)[2:] for r in pu.leave_out_bots(one, matrix).collect()] == [(None, None, None)]
+
+
+def test_new_sessions_are_scored_by_earlier_ones(spark, tables_root, scratch):
+    t = TableDirectory(spark, f"{tables_root}/odd")
+    sessions = behaviour.site_sessions(read_hits(t), t.read("bot_registry")).checkpoint()
+    day, few = dt.date(2026, 12, 13), BoostingParams(rounds=3)
+    found = behaviour.score_new_sessions(sessions, day, scratch, few).collect()
+    later = sessions.where("session_start >= timestamp'2026-12-13'")
+    assert len(found) == later.count() == len({(r["site"], r["visitor_id"], r["session_start"]) for r in found})
+    fewer = behaviour.score_new_sessions(sessions.where("session_start < timestamp'2026-12-13' or n_hits > 2"), day, scratch, few).collect()
+    assert fewer and set(fewer) < set(found)
+    means = [sum(own) / len(own) for own in ([r["bot_proba"] for r in found if r["known_bot_by_ua"] == k] for k in (0, 1))]
+    assert means[0] < means[1]
+
+
 def test_arrival_lateness_against_exact_counts(spark, tables_root):
     import numpy as np
     folder = f"{tables_root}/odd"

@@ -108,3 +108,16 @@ def test_constant_feature_adds_nothing(spark):
     scores = {r.session_id: r.ecod_score for r in ecod_scores(matrix(spark, x)).collect()}
     only_first = numpy_ecod(x[:, :1])
     assert [scores[f"s{i:04d}"] for i in range(10)] == pytest.approx(list(only_first))
+
+
+@pytest.mark.parametrize("buckets", [1, 5])
+def test_ranks_of_many_keys(spark, buckets):
+    rng = np.random.default_rng(4)
+    rows = {(f"k{k}", float(v)) for k, v in zip(rng.integers(0, 1500, 6000), rng.normal(size=6000).round(1))} | {("big", float(v)) for v in range(500)}
+    counts = spark.createDataFrame([(k, v, 2) for k, v in sorted(rows)], "key string, value double, cnt int")
+    own = {}
+    for key, value in sorted(rows):
+        own.setdefault(key, []).append(value)
+    assert len(own) > 1000
+    for r in cumulative_counts(counts, "key", "value", buckets).collect():
+        assert (r["cum_le"], r["n"]) == (2 * (own[r["key"]].index(r["value"]) + 1), 2 * len(own[r["key"]]))

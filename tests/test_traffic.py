@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import defaultdict
 
 import pytest
@@ -148,3 +149,24 @@ def test_field_values_are_in_their_own_order(spark):
     rows = profile_field(raw, "n", "web").collect()
     assert [r["value"] for r in rows] == [None, "1", "2", "10", *map(str, range(20, 26))]
     assert {r["type"] for r in rows} == {"int"}
+
+
+def test_new_versions_of_registered_bots(spark, odd, tables_root):
+    hits = read_hits(odd).collect()
+    known = {r["ua_key"] for r in known_bot_keys(odd.read("bot_registry")).collect()}
+    family = lambda key: re.sub("[0-9][0-9.]*", "#", key)
+    registered = {}
+    for key in sorted(known, key=str.encode, reverse=True):
+        registered[family(key)] = key
+    expected = {}
+    for h in hits:
+        key = (h["useragent"] or "").strip(" ").lower()
+        if key and key not in known and family(key) in registered:
+            expected.setdefault(key, []).append(h)
+    found = queries.registered_bot_updates(spark, f"{tables_root}/odd").collect()
+    assert len(found) == len(expected) > 0
+    for r in found:
+        key = r["User_agent"].strip(" ").lower()
+        own = expected[key]
+        assert r["User_agent"] == min((h["useragent"] for h in own), key=str.encode)
+        assert (r["registered_as"], r["n_hits"], r["first_seen"]) == (registered[family(key)], len(own), min(h["ts"] for h in own))
