@@ -68,7 +68,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _most_frequent(counts: DataFrame, size: int) -> _Common:
-    rows = counts.orderBy(F.desc("n"), "word").limit(size).collect()
+    """About ``size`` of the most frequent words, at most a tenth more.
+
+    Words are first counted by how frequent they are, in a few hundred classes.
+    These show from which class on words are taken, so that only words that are
+    taken reach the driver, whatever the number of partitions. Of the last
+    class, a share is chosen by hash."""
+    level = F.floor(8 * F.log2("n")).cast("int")
+    left, least, share = size, 0, 1.0
+    for row in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        least, share = row["level"], min(left / row["words"], 1.0)
+        left -= row["words"]
+        if left <= 0:
+            break
+    chosen = (level > least) | ((level == least) & (F.pmod("word", F.lit(1 << 20)) <= int(share * (1 << 20))))
+    rows = sorted(counts.where(chosen).collect(), key=lambda r: (-r["n"], r["word"]))
     hashes = np.array([r["word"] for r in rows], np.int64).view(np.uint64)
     order = np.argsort(hashes)
     return _Common(hashes[order], order, np.array([r["n"] for r in rows], np.int64))
@@ -91,7 +105,7 @@ def score_fluency(docs: DataFrame, text: str = "text", keep: list[str] | None =
     texts = numbered.select("node", "text")
     counts = materialize(texts.select("text").mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
     known = _most_frequent(counts, common)
-    if not len(known.hashes):
+    if counts.isEmpty():
         return numbered.select("row", F.lit(0).cast("bigint").alias("n_words"), F.lit(None).cast("double").alias("score"))
     backoff = float(np.log(BACKOFF / (counts.agg(F.sum("n")).first()[0] + 1)))
     model = spark.sparkContext.broadcast(known)

@@ -92,9 +92,8 @@ URL_RULES = [Rule("com", "/", "allow"), Rule("example.com", "/en/", "block"), Ru
 
 
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's verdict: that of the longest fitting rule, else its host's reputation.
-
-    The pages that a rule decides are the labelled outcomes reputations rest on."""
+    """Every page's verdict: that of the longest fitting rule, else its host's reputation,
+    which rests on how many of the host's pages the rules block."""
     return judge_urls(read(spark, folder, "pages").select("page_id", "url"), URL_RULES).select(
         "row.page_id", "host", "path", "rule", "verdict", "block_bound")
 

@@ -2,9 +2,10 @@
 
 A rule names a host and the start of a path, and fits that host with all its
 subdomains. Pages that no rule fits are judged by their host's reputation:
-the rate of blocked pages among its labelled pages, shrunk towards the rate
-of its registered domain, that towards the rate of its suffix, and that
-towards the rate of all pages. Each step is a beta-binomial update: the level
+the share of its pages that a rule blocks, shrunk towards the share of its
+registered domain, that towards the share of its suffix, and that towards the
+share of all pages. So a host that is mostly blocked is blocked whole, and one
+with a few blocked pages isn't. Each step is a beta-binomial update: the level
 above gives the prior, worth ``strength`` pages, where the strength follows
 from how far rates differ between hosts. A page is blocked when even the lower
 bound of its host's posterior rate is above ``max_block_rate``.
@@ -61,30 +62,30 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 def host_reputation(hosts: DataFrame) -> DataFrame:
     """The posterior of each host's rate of blocked pages.
 
-    ``hosts`` has one row per ``host``, with the numbers of its ``labelled``
-    and of those its ``blocked`` pages. Adds ``rate`` and ``block_bound``, the
-    lower bound. Hosts without labels get their domain's rate, and so on;
-    without any label the rate of all pages is 0."""
+    ``hosts`` has one row per ``host``, with the numbers of its ``pages`` and of
+    those that are ``blocked``. Adds ``rate`` and ``block_bound``, the lower
+    bound. Hosts without pages get their domain's rate, and so on; without any
+    page the rate of all is 0."""
     labels = F.split("host", r"\.")
     last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
     levels = hosts.withColumn("suffix", F.when(last(2).isin(*LONG_SUFFIXES), last(2)).otherwise(last(1)))
     levels = levels.withColumn("domain", F.when(F.col("suffix") == last(2), last(3)).otherwise(last(2)))
-    counts = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
-    overall = levels.agg(*counts, F.sum(F.try_divide(F.col("blocked") * F.col("blocked"), "labelled")).alias("square")).first()
-    labelled, blocked = overall["labelled"] or 0, overall["blocked"] or 0
-    mean = blocked / labelled if labelled else 0.0
+    counts = [F.sum("pages").alias("pages"), F.sum("blocked").alias("blocked")]
+    overall = levels.agg(*counts, F.sum(F.try_divide(F.col("blocked") * F.col("blocked"), "pages")).alias("square")).first()
+    pages, blocked = overall["pages"] or 0, overall["blocked"] or 0
+    mean = blocked / pages if pages else 0.0
     # Method of moments: the more rates vary between hosts, the less the level above counts.
-    spread = (overall["square"] or 0.0) / labelled - mean * mean if labelled else 0.0
+    spread = (overall["square"] or 0.0) / pages - mean * mean if pages else 0.0
     strength = min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0) if spread > 0 else 10.0
-    posterior = lambda prior, level: ((F.col(f"{level}_blocked") + strength * prior) / (F.col(f"{level}_labelled") + strength))
-    named = lambda df, level: df.withColumnsRenamed({"labelled": f"{level}_labelled", "blocked": f"{level}_blocked"})
+    posterior = lambda prior, level: ((F.col(f"{level}_blocked") + strength * prior) / (F.col(f"{level}_pages") + strength))
+    named = lambda df, level: df.withColumnsRenamed({"pages": f"{level}_pages", "blocked": f"{level}_blocked"})
     domains = levels.groupBy("suffix", "domain").agg(*counts)
     suffixes = named(domains.groupBy("suffix").agg(*counts), "suffix").withColumn("suffix_rate", posterior(F.lit(mean), "suffix"))
     domains = named(domains, "domain").join(suffixes.select("suffix", "suffix_rate"), "suffix") \
         .withColumn("domain_rate", posterior(F.col("suffix_rate"), "domain"))
     rated = named(levels, "host").join(domains.select("suffix", "domain", "domain_rate"), ["suffix", "domain"]) \
         .withColumn("rate", posterior(F.col("domain_rate"), "host"))
-    deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("host_labelled") + strength + 1))
+    deviation = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("host_pages") + strength + 1))
     return rated.select("host", "rate", F.greatest(F.col("rate") - CAUTION * deviation, F.lit(0.0)).alias("block_bound"))
 
 
@@ -98,9 +99,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", max_block_
                           host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     ruled = parsed.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
     hosts = materialize(ruled.groupBy("host").agg(
-        F.count("fit").alias("labelled"), F.count(F.when(F.col("fit.verdict") == "block", 1)).alias("blocked"),
-        F.count("*").alias("pages")))
-    known = materialize(host_reputation(hosts.drop("pages")).join(hosts.select("host", "pages"), "host"))
+        F.count("*").alias("pages"), F.count(F.when(F.col("fit.verdict") == "block", 1)).alias("blocked")))
+    known = materialize(host_reputation(hosts).join(hosts.select("host", "pages"), "host"))
     judged = split_hot_join(ruled, known, ["host"], "pages")
     own = F.when(F.col("block_bound") > max_block_rate, "block").otherwise("allow")
     return judged.select("row", "host", "path", F.col("fit.name").alias("rule"),

@@ -8,8 +8,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from clicksift.llm.language_model import BACKOFF, score_fluency
+from clicksift.llm.language_model import BACKOFF, _most_frequent, score_fluency
 
 
 def plain_scores(docs):
@@ -50,3 +51,15 @@ def test_empty_tables(spark):
     frame = spark.createDataFrame([(1, None)], "doc_id long, text string")
     assert score_fluency(frame).first()["score"] is None
     assert score_fluency(frame.limit(0)).count() == 0
+
+
+def test_frequent_words_are_chosen_before_they_are_collected(spark):
+    """With 100 partitions of rare words, the driver gets about as many as are asked for."""
+    counts = spark.range(0, 400_000, 1, 100).select(F.xxhash64("id").alias("word"), F.when(F.col("id") < 500, F.col("id") + 10).otherwise(1).alias("n"))
+    found = _most_frequent(counts, 2000)
+    assert 1500 < len(found.counts) < 2200
+    assert list(found.counts[:500]) == list(range(509, 9, -1))
+    assert len(_most_frequent(counts, 100).counts) < 110
+    assert len(_most_frequent(counts.where("n > 1"), 2000).counts) == 500
+    words = dict(zip(found.hashes.view("int64").tolist(), found.counts[found.ranks].tolist(), strict=True))
+    assert all(words[r["word"]] == r["n"] for r in counts.where("n > 1").collect())
