@@ -1,6 +1,8 @@
 """Deleting passages that a document shares with an earlier one.
 
-A single short line says little, so lines are made rare: each is hashed
+Lines can be long paragraphs, so they are cut at the ends of sentences too: a
+changed word costs its own sentence only. In what follows, such a sentence is a
+line. A single short line says little, so lines are made rare: each is hashed
 together with the lines after it until the run has ``PASSAGE_BYTES`` bytes.
 Any common passage of that length starts with the same run in both
 documents. A document is compared with the first document that holds one of
@@ -29,9 +31,13 @@ from clicksift.llm.words import hashed_words, mix, separators
 from clicksift.operators.joins import split_hot_join
 from clicksift.plans.workspace import materialize
 
-PASSAGE_BYTES = 200
+#: A passage of 50 words has about 300 bytes, and whole sentences of this size in it.
+PASSAGE_BYTES = 120
+#: An earlier document is sent once for so many later ones that are compared with it.
+PAIRS_PER_COPY = 1000
 
-_LINE = separators((0x0A, 0x0A))
+#: Line feeds and the marks ``. ! ?``.
+_LINE = separators((0x0A, 0x0A), (0x21, 0x21), (0x2E, 0x2E), (0x3F, 0x3F))
 _LINES = "node bigint, id bigint, lines array<bigint>, starts array<int>, ends array<int>, runs array<bigint>"
 _ODD = 0x9E3779B97F4A7C15
 
@@ -108,23 +114,49 @@ def _longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-def shared_lines(later: dict, earlier: dict, passage: int) -> list[int]:
+class _Earlier:
+    """A document that later ones are compared with, prepared for looking up lines and runs."""
+
+    def __init__(self, body: pa.StructScalar):
+        self.lines, self.runs = (body[name].values.to_numpy() for name in ("lines", "runs"))
+        self._lines, self._runs = np.argsort(self.lines, kind="stable"), np.argsort(self.runs, kind="stable")
+        self._sorted_lines, self._sorted_runs = self.lines[self._lines], self.runs[self._runs]
+
+    def among(self, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions in ``lines`` and in this document of the lines that both have."""
+        first, last = (np.searchsorted(self._sorted_lines, lines, side) for side in ("left", "right"))
+        bounds = np.zeros(len(self.lines) + 1, np.int64)
+        np.add.at(bounds, first, 1)
+        np.add.at(bounds, last, -1)
+        return np.flatnonzero(last > first), np.sort(self._lines[np.cumsum(bounds[:-1]) > 0])
+
+    def places(self, runs: np.ndarray) -> np.ndarray:
+        """The last position of each of ``runs``; -1 if it isn't here."""
+        at = np.searchsorted(self._sorted_runs, runs, "right") - 1
+        return np.where((at >= 0) & (runs != 0) & (self._sorted_runs[at] == runs), self._runs[at], -1)
+
+
+def shared_lines(later: pa.StructScalar, earlier: _Earlier, passage: int) -> list[int]:
     """The lines of ``later`` in passages of at least ``passage`` bytes that ``earlier`` has too."""
+    lines, starts, ends, runs = (later[name].values.to_numpy() for name in ("lines", "starts", "ends", "runs"))
+    new, old = earlier.among(lines)
+    # Lines that only one document has align with nothing.
+    pairs = [(int(new[i]), int(old[j])) for i, j in patience_diff(lines[new].tolist(), earlier.lines[old].tolist())]
     shared: set[int] = set()
-    pairs = patience_diff(later["lines"], earlier["lines"])
     first = 0
     for n in range(1, len(pairs) + 1):
         if n == len(pairs) or pairs[n] != (pairs[n - 1][0] + 1, pairs[n - 1][1] + 1):
-            if later["ends"][pairs[n - 1][0]] - later["starts"][pairs[first][0]] >= passage:
+            if ends[pairs[n - 1][0]] - starts[pairs[first][0]] >= passage:
                 shared.update(range(pairs[first][0], pairs[n - 1][0] + 1))
             first = n
-    place = {run: j for j, run in enumerate(earlier["runs"]) if run}
-    for i, run in enumerate(later["runs"]):
-        if run in place and i not in shared:
-            j = place[run]
-            while i < len(later["lines"]) and j < len(earlier["lines"]) and later["lines"][i] == earlier["lines"][j]:
-                shared.add(i)
-                i, j = i + 1, j + 1
+    places = earlier.places(runs)
+    for i in np.flatnonzero(places >= 0).tolist():
+        if i in shared:
+            continue
+        j = int(places[i])
+        while i < len(lines) and j < len(earlier.lines) and lines[i] == earlier.lines[j]:
+            shared.add(i)
+            i, j = i + 1, j + 1
     return sorted(shared)
 
 
@@ -132,7 +164,7 @@ def delete_shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
                            keep: list[str] | None = None) -> DataFrame:
     """The ``keep`` columns of ``docs`` (by default all) as a struct ``row``, with the remaining ``text``, ``n_lines`` and ``n_deleted``.
 
-    Lines end at line feeds; empty ones don't count. The earlier of two
+    Lines end at line feeds and at the marks ``. ! ?``; empty ones don't count. The earlier of two
     documents is the one with the smaller ``doc_id`` (null before all, equal
     ids by their order in the table); it stays whole unless it shares
     passages with still earlier ones. Null and empty texts stay as they are;
@@ -150,19 +182,27 @@ def delete_shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     pairs = materialize(split_hot_join(runs.select("node", "run"), firsts, ["run"], "n")
                         .where("earlier <> node").select("node", "earlier").distinct())
     body = F.struct("lines", "starts", "ends", "runs")
-    known = materialize(pairs.groupBy("earlier").agg(F.count("*").alias("n"))
-                        .join(lines.select(F.col("node").alias("earlier"), body.alias("old")), "earlier"))
-    both = split_hot_join(pairs.join(lines.select("node", body.alias("new")), "node"), known, ["earlier"], "n")
+    # A document that very many others are compared with is sent in several copies, each to its share of them.
+    copies = materialize(pairs.groupBy("earlier").agg(F.count("*").alias("n")).withColumn("copies", F.ceil(F.col("n") / PAIRS_PER_COPY)))
+    placed = split_hot_join(pairs, copies, ["earlier"], "n").select("node", "earlier", F.pmod(F.xxhash64("node"), "copies").alias("copy"))
+    old = copies.join(lines.select(F.col("node").alias("earlier"), body.alias("old")), "earlier").select(
+        "earlier", "old", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1)).alias("copy"))
+    both = placed.join(lines.select("node", body.alias("new")), "node").join(old, ["earlier", "copy"])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, earlier = None, None
         for batch in batches:
-            for at in range(0, len(batch), 64):
-                rows = batch.slice(at, 64).to_pylist()
-                found = [(r["node"], i) for r in rows for i in shared_lines(r["new"], r["old"], passage)]
-                yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in found], pa.int64()),
-                                                  pa.array([i for _, i in found], pa.int32())], ["node", "line"])
-
-    deleted = (both.select("node", "new", "old").mapInArrow(align, "node bigint, line int")
+            nodes, lines = [], []
+            for i, (node, name) in enumerate(zip(batch.column("node").to_pylist(), batch.column("earlier").to_pylist(), strict=True)):
+                # The join leaves comparisons with the same document next to each other.
+                if name != known:
+                    known, earlier = name, _Earlier(batch.column("old")[i])
+                found = shared_lines(batch.column("new")[i], earlier, passage)
+                nodes += [node] * len(found)
+                lines += found
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(lines, pa.int32())], ["node", "line"])
+
+    deleted = (both.select("node", "earlier", "new", "old").mapInArrow(align, "node bigint, line int")
                .groupBy("node").agg(F.array_sort(F.collect_set("line")).alias("deleted")))
     start = lambda i: F.get("starts", i)
     cut = (lines.select("node", "starts", F.size("starts").alias("n_lines")).join(deleted, "node", "left")

@@ -66,3 +66,20 @@ def test_odd_rows(spark):
     found = run(spark, [(1, None, "a"), (2, "", "b"), (3, "\n\n", "c"), (4, long, "d"), (5, long + "\n" + "y" * 9, "e"), (None, long, "f")])
     assert found == {1: (None, 0), 2: ("", 0), 3: ("\n\n", 0), None: (long, 0), 4: ("", 1), 5: ("y" * 9, 1)}
     assert run(spark, []) == {}
+
+
+def test_a_changed_word_costs_its_own_sentence(spark):
+    rng = random.Random(3)
+    sentences = [line(rng) + rng.choice(".!?") for _ in range(12)]
+    changed = [*sentences[:5], sentences[5].replace(" ", " new ", 1), *sentences[6:]]
+    found = run(spark, [(1, " ".join(sentences), ""), (2, " ".join(changed), "")])
+    assert found[1] == (" ".join(sentences), 0)
+    assert found[2][0].strip() == changed[5] and found[2][1] == 11
+
+
+def test_very_long_texts_and_many_copies(spark):
+    rng = random.Random(4)
+    long = "\n".join(line(rng) for _ in range(30_000))
+    found = run(spark, [(0, long, ""), (1, long + "\nown", ""), *[(i, long[:500], "") for i in range(2, 2500)]])
+    assert found[0] == (long, 0) and found[1] == ("own", 30_000)
+    assert all(len(found[i][0]) < 120 for i in range(2, 2500))
