@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +39,14 @@ PAIRS_PER_COPY = 1000
 
 #: Line feeds and the marks ``. ! ?``.
 _LINE = separators((0x0A, 0x0A), (0x21, 0x21), (0x2E, 0x2E), (0x3F, 0x3F))
-_LINES = "node bigint, id bigint, lines array<bigint>, starts array<int>, ends array<int>, runs array<bigint>"
+_LINES = "node bigint, id bigint, lines array<bigint>, sizes array<int>, starts array<int>"
 _ODD = 0x9E3779B97F4A7C15
 
 
-def _runs(lines: np.ndarray, start: np.ndarray, end: np.ndarray, until: np.ndarray, passage: int) -> np.ndarray:
-    """For each line a hash of the shortest run from it with ``passage`` bytes; 0 where its text ends before."""
-    last = np.searchsorted(end, start + passage)
+def _runs(lines: np.ndarray, sizes: np.ndarray, until: np.ndarray | int, passage: int) -> np.ndarray:
+    """For each line a hash of the shortest run of lines from it with ``passage`` bytes; 0 where its text ends before."""
+    end = np.cumsum(sizes)
+    last = np.searchsorted(end, end - sizes + passage)
     whole = last < until
     last = np.where(whole, last, 0)
     steps = np.arange(len(lines) + 1)
@@ -55,21 +57,32 @@ def _runs(lines: np.ndarray, start: np.ndarray, end: np.ndarray, until: np.ndarr
     return np.where(whole, value | np.uint64(1), np.uint64(0))
 
 
-def _hash_lines(passage: int):
-    def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of every text: hashes, sizes and where they start."""
+    for batch in batches:
+        for block in hashed_words(batch.column("text"), _LINE, lower=False):
+            lists = [pa.array(block.hashes.view(np.int64)), pa.array(block.end - block.start, pa.int32()),
+                     pa.array(block.start - block.offsets[:-1][block.documents()], pa.int32())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(c).slice(block.first, block.last - block.first) for c in ("node", "id")]
+                + [pa.ListArray.from_arrays(pa.array(block.bounds, pa.int32()), values) for values in lists],
+                ["node", "id", "lines", "sizes", "starts"])
+
+
+def _list_runs(passage: int):
+    """One row for each run. Runs are made anew wherever they are needed, which costs less than storing them."""
+
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in hashed_words(batch.column("text"), _LINE, lower=False):
-                document = block.documents()
-                bounds = pa.array(block.bounds, pa.int32())
-                runs = _runs(block.hashes, block.start, block.end, block.bounds[1:][document], passage)
-                offset = block.offsets[:-1][document]
-                lists = [pa.array(block.hashes.view(np.int64)), pa.array(block.start - offset, pa.int32()),
-                         pa.array(block.end - offset, pa.int32()), pa.array(runs.view(np.int64))]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(c).slice(block.first, block.last - block.first) for c in ("node", "id")]
-                    + [pa.ListArray.from_arrays(bounds, values) for values in lists],
-                    ["node", "id", "lines", "starts", "ends", "runs"])
-    return lines_of
+            lines, sizes = (batch.column(c).flatten().to_numpy() for c in ("lines", "sizes"))
+            count = pc.list_value_length(batch.column("lines")).to_numpy()
+            document = np.repeat(np.arange(len(count)), count)
+            runs = _runs(lines.view(np.uint64), sizes, np.cumsum(count)[document], passage)
+            whole = np.flatnonzero(runs)
+            owner = pa.array(document[whole])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").take(owner), batch.column("id").take(owner), pa.array(runs[whole].view(np.int64))], ["node", "id", "run"])
+    return runs_of
 
 
 def patience_diff(later: list[int], earlier: list[int]) -> list[tuple[int, int]]:
@@ -114,11 +127,19 @@ def _longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
-class _Earlier:
+class _Body:
+    """A document's lines and runs."""
+
+    def __init__(self, body: pa.StructScalar, passage: int):
+        self.lines, self.sizes = (body[name].values.to_numpy() for name in ("lines", "sizes"))
+        self.runs = _runs(self.lines.view(np.uint64), self.sizes, len(self.lines), passage)
+
+
+class _Earlier(_Body):
     """A document that later ones are compared with, prepared for looking up lines and runs."""
 
-    def __init__(self, body: pa.StructScalar):
-        self.lines, self.runs = (body[name].values.to_numpy() for name in ("lines", "runs"))
+    def __init__(self, body: pa.StructScalar, passage: int):
+        super().__init__(body, passage)
         self._lines, self._runs = np.argsort(self.lines, kind="stable"), np.argsort(self.runs, kind="stable")
         self._sorted_lines, self._sorted_runs = self.lines[self._lines], self.runs[self._runs]
 
@@ -136,9 +157,9 @@ class _Earlier:
         return np.where((at >= 0) & (runs != 0) & (self._sorted_runs[at] == runs), self._runs[at], -1)
 
 
-def shared_lines(later: pa.StructScalar, earlier: _Earlier, passage: int) -> list[int]:
+def shared_lines(later: _Body, earlier: _Earlier, passage: int) -> list[int]:
     """The lines of ``later`` in passages of at least ``passage`` bytes that ``earlier`` has too."""
-    lines, starts, ends, runs = (later[name].values.to_numpy() for name in ("lines", "starts", "ends", "runs"))
+    lines, ends = later.lines, np.cumsum(later.sizes)
     new, old = earlier.among(lines)
     # Lines that only one document has align with nothing.
     pairs = [(int(new[i]), int(old[j])) for i, j in patience_diff(lines[new].tolist(), earlier.lines[old].tolist())]
@@ -146,10 +167,11 @@ def shared_lines(later: pa.StructScalar, earlier: _Earlier, passage: int) -> lis
     first = 0
     for n in range(1, len(pairs) + 1):
         if n == len(pairs) or pairs[n] != (pairs[n - 1][0] + 1, pairs[n - 1][1] + 1):
-            if ends[pairs[n - 1][0]] - starts[pairs[first][0]] >= passage:
+            start = pairs[first][0]
+            if ends[pairs[n - 1][0]] - ends[start] + later.sizes[start] >= passage:
                 shared.update(range(pairs[first][0], pairs[n - 1][0] + 1))
             first = n
-    places = earlier.places(runs)
+    places = earlier.places(later.runs)
     for i in np.flatnonzero(places >= 0).tolist():
         if i in shared:
             continue
@@ -175,13 +197,13 @@ def delete_shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
         F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"), F.col(text).alias("text"),
         F.col(doc_id).cast("bigint").alias("id"), F.col("__node").alias("node"))
     lines = materialize(numbered.select("node", "id", F.coalesce("text", F.lit("")).alias("text"))
-                        .mapInArrow(_hash_lines(passage), _LINES))
-    runs = lines.select("node", F.struct("id", "node").alias("place"), F.explode("runs").alias("run")).where("run <> 0")
-    firsts = materialize(runs.groupBy("run").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+                        .mapInArrow(_hash_lines, _LINES))
+    runs = lines.select("node", "id", "lines", "sizes").mapInArrow(_list_runs(passage), "node bigint, id bigint, run bigint")
+    firsts = materialize(runs.groupBy("run").agg(F.min(F.struct("id", "node")).alias("first"), F.count("*").alias("n"))
                          .where("n > 1").select("run", F.col("first.node").alias("earlier"), "n"))
     pairs = materialize(split_hot_join(runs.select("node", "run"), firsts, ["run"], "n")
                         .where("earlier <> node").select("node", "earlier").distinct())
-    body = F.struct("lines", "starts", "ends", "runs")
+    body = F.struct("lines", "sizes")
     # A document that very many others are compared with is sent in several copies, each to its share of them.
     copies = materialize(pairs.groupBy("earlier").agg(F.count("*").alias("n")).withColumn("copies", F.ceil(F.col("n") / PAIRS_PER_COPY)))
     placed = split_hot_join(pairs, copies, ["earlier"], "n").select("node", "earlier", F.pmod(F.xxhash64("node"), "copies").alias("copy"))
@@ -196,8 +218,8 @@ def delete_shared_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
             for i, (node, name) in enumerate(zip(batch.column("node").to_pylist(), batch.column("earlier").to_pylist(), strict=True)):
                 # The join leaves comparisons with the same document next to each other.
                 if name != known:
-                    known, earlier = name, _Earlier(batch.column("old")[i])
-                found = shared_lines(batch.column("new")[i], earlier, passage)
+                    known, earlier = name, _Earlier(batch.column("old")[i], passage)
+                found = shared_lines(_Body(batch.column("new")[i], passage), earlier, passage)
                 nodes += [node] * len(found)
                 lines += found
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(lines, pa.int32())], ["node", "line"])
