@@ -26,7 +26,7 @@ from clicksift.llm.words import ALPHANUMERIC, Words, hashed_words
 from clicksift.plans.workspace import materialize
 
 COMMON = 65_536
-FREQUENT = 1024
+FREQUENT = 2048
 BACKOFF = 0.4
 BLOCK_BYTES = 2 << 20
 
@@ -157,11 +157,18 @@ def score_fluency(docs: DataFrame, text: str = "text", keep: list[str] | None =
     pairs = (texts.mapInArrow(explode_pairs, "before bigint, word bigint, node bigint, times int")
              .withColumn("elsewhere", F.sum("times").over(Window.partitionBy("before", "word")) - F.col("times"))
              .select("node", "times", "elsewhere", F.when(seen, F.col("before")).otherwise(F.col("word")).alias("needed")))
-    ranks = spark.createDataFrame(pa.table([pa.array(np.arange(len(known.counts))), pa.array(known.counts)], ["needed", "count"]))
-    both = (pairs.where("needed >= 0").join(F.broadcast(ranks), "needed")
-            .unionByName(pairs.where("needed < 0").join(counts.toDF("needed", "count"), "needed")))
-    score = F.when(seen, F.log("elsewhere") - F.log("count")).otherwise(F.lit(backoff) + F.log("count"))
-    rest = both.select("node", (F.col("times") * score).alias("sum"), F.lit(0).cast("bigint").alias("n"))
+    ranks = spark.createDataFrame(pa.table([pa.array(np.arange(len(known.counts))), pa.array(np.log(known.counts))], ["needed", "log"]))
+    # A score is one part that is known here, plus or minus the logarithm of the count. Where a common word is
+    # needed, both are added up by document at once. The name of the document, which is no word, then stands
+    # for the word, so that these rows spread evenly in the join that the others need.
+    sign = F.when(seen, -F.col("times")).otherwise(F.col("times"))
+    here = F.col("times") * F.when(seen, F.log("elsewhere")).otherwise(F.lit(backoff))
+    rare = F.col("needed") < 0
+    parts = pairs.join(F.broadcast(ranks), "needed", "left").groupBy(
+        "node", F.when(rare, F.col("needed")).otherwise(F.col("node")).alias("missing")).agg(
+        F.sum(here + F.when(rare, 0.0).otherwise(sign * F.col("log"))).alias("sum"), F.sum(F.when(rare, sign)).alias("sign"))
+    rest = parts.join(counts.select(F.col("word").alias("missing"), F.log("n").alias("log")), "missing", "left").select(
+        "node", (F.col("sum") + F.coalesce(F.col("sign") * F.col("log"), F.lit(0.0))).alias("sum"), F.lit(0).cast("bigint").alias("n"))
     sums = (texts.mapInArrow(score_frequent, "node bigint, sum double, n bigint").unionByName(rest)
             .groupBy("node").agg((F.sum("sum") / F.sum("n")).alias("score"), (F.sum("n") + 1).alias("n_words")))
     return numbered.drop("text").join(sums, "node", "left").select("row", F.coalesce("n_words", F.lit(0)).alias("n_words"), "score")
