@@ -2,8 +2,9 @@
 
 Vectors are parted by length into bands, so that a very long one cannot blur
 the differences between short ones. Each band is spread over shards of about
-``SHARD_VECTORS`` by hash, and each shard gets a graph of its own (``vector_graph``). Every block of queries is
-searched in every shard, and the best results over all shards are kept.
+``SHARD_VECTORS`` by hash, and each shard gets a graph of its own (``vector_graph``). Blocks of queries travel
+to every shard, shards stay where they are, and the best results over all shards are kept. What is moved
+is the queries times the number of shards; so shards are as large as a task can hold.
 Equal vectors are one point of a graph, which carries as many of their ids as
 a result can hold. One more coordinate gives all vectors of a shard the same length, so
 that the nearest vectors are those with the largest inner products.
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from clicksift.llm.vector_graph import build, search
 from clicksift.plans.workspace import materialize
 
-SHARD_VECTORS = 10_000
-QUERY_BLOCK = 2_000
+SHARD_VECTORS = 50_000
+QUERY_BLOCK = 20_000
 #: The longest vectors of a band are up to this many times as long as its shortest.
 BAND_WIDTH = 16
 
@@ -95,9 +96,9 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, vec_id: st
         order = np.random.default_rng(7).permutation(len(table))
         table = table.take(pa.array(order))
         graph, entry = build(_lengthened(_matrix(table["v"], dim)))
-        return pa.table([pa.array([dim], pa.int32()), pa.array([entry], pa.int32()), pa.array([graph.ravel()], pa.list_(pa.int32())),
+        return pa.table([table["dim"][:1], table["band"][:1], table["shard"][:1], pa.array([entry], pa.int32()), pa.array([graph.ravel()], pa.list_(pa.int32())),
                          pa.array([_matrix(table["v"], dim).ravel()], pa.list_(pa.float64())),
-                         pa.array([table["ids"].to_pylist()], pa.list_(pa.list_(pa.int64())))], ["dim", "entry", "graph", "points", "ids"])
+                         pa.array([table["ids"].to_pylist()], pa.list_(pa.list_(pa.int64())))], ["dim", "band", "shard", "entry", "graph", "points", "ids"])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +111,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, vec_id: st
                 extended, wanted = _lengthened(points), np.column_stack([_directions(asked), np.zeros(len(asked))]).astype(np.float32)
                 out: list[tuple[int, int, float]] = []
                 for at in range(0, len(asked), 256):
-                    found = search(extended, graph, entry, wanted[at:at + 256], beam=max(3 * k, 64))
+                    found = search(extended, graph, entry, wanted[at:at + 256], beam=max(8 * k, 64))
                     score = np.where(found >= 0, np.einsum("qrd,qd->qr", points[found], asked[at:at + 256]), -np.inf)
                     best = np.argsort(-score, axis=1, kind="stable")[:, :k + 1]
                     for q in range(len(found)):
@@ -125,12 +126,15 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, vec_id: st
                 .withColumns({"dim": F.size("v"), "band": _band(F.col("v"))})
                 .withColumn("shard", F.pmod(F.xxhash64("v"), shards_of[F.col("band")])))
     indexes = materialize(distinct.groupBy("dim", "band", "shard").applyInArrow(
-        index, "dim int, entry int, graph array<int>, points array<double>, ids array<array<bigint>>"))
+        index, "dim int, band int, shard bigint, entry int, graph array<int>, points array<double>, ids array<array<bigint>>"))
     blocks = max(1, -(-sum(sizes.values()) // (20 * QUERY_BLOCK)))
     asked = (rows.where("asks").dropDuplicates(["id"]).groupBy("dim", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
              .agg(F.collect_list(F.struct("id", "v")).alias("q"))
              .select("dim", F.col("q.id").alias("askers"), F.flatten("q.v").alias("asked")))
-    pairs = asked.join(indexes, "dim").repartition(sum(shards.values()) * blocks)
+    # One row of names per shard, without its vectors.
+    home, tasks = ["dim", "band", "shard"], 2 * sum(shards.values())
+    sent = asked.join(F.broadcast(indexes.select(*home)), "dim").repartition(tasks, *home)
+    pairs = sent.join(indexes.repartition(tasks, *home), home)
     found = pairs.mapInArrow(ask, "query_id bigint, vec_id bigint, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
