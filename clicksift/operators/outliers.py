@@ -95,6 +95,30 @@ def ecod_scores(matrix: DataFrame, features=FEATURES, id_col: str = "session_id"
     return per_row.select(id_col, (score + F.lit(0.0)).alias("ecod_score"))
 
 
+def score_evidence(matrix: DataFrame, chosen: DataFrame, features=FEATURES, id_col: str = "session_id") -> DataFrame:
+    """What is most unusual about each of the ``chosen`` rows of a feature matrix.
+
+    A score is the largest of three sums of tail terms (see :func:`ecod_tails`).
+    ``main_feature`` has the largest term of that sum; ``feature_value`` is the
+    row's value of it, ``feature_median`` the median of all rows, and ``tail_share``
+    the share of rows at least as extreme on that side. Terms and sums are
+    compared rounded to six decimals; ties go to the left tail, then the right,
+    and to the earlier feature."""
+    long = to_long(matrix, features, id_col)
+    tails = materialize(ecod_tails(long))
+    own = split_hot_join(long.join(chosen.select(id_col), id_col, "left_semi"), tails, ["feature", "value"], "cnt")
+    order = F.array_position(F.array(*[F.lit(f) for f in features]), F.col("feature"))
+    rounded = lambda c: F.round(c, SCORE_DECIMALS)
+    # The greatest of these structs is the main term of its side.
+    term = lambda side: F.struct(rounded(F.col(side)).alias("term"), (-order).alias("order"), "feature", "value", F.exp(-F.col(side)).alias("share"))
+    sides = own.groupBy(id_col).agg(*[F.struct(rounded(F.sum(side)).alias("sum"), F.lit(-i).alias("order"), F.max(term(side)).alias("main")).alias(side)
+                                      for i, side in enumerate(("L", "R", "A"))])
+    main = F.greatest("L", "R", "A")["main"]
+    medians = exact_quantiles(long, "feature", "value", [0.5]).select("feature", F.col("q").alias("feature_median"))
+    return sides.select(id_col, main.alias("main")).select(id_col, "main.*").join(F.broadcast(medians), "feature").select(
+        id_col, F.col("feature").alias("main_feature"), F.col("value").alias("feature_value"), "feature_median", F.col("share").alias("tail_share"))
+
+
 def _flag(scores: DataFrame, cutoff: float | None, id_col: str) -> DataFrame:
     rounded = F.round(F.col("ecod_score"), SCORE_DECIMALS)
     if cutoff is None:

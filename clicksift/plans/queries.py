@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from clicksift.functions.useragent import keyword_vote
 from clicksift.operators import agents, classify as cls, delivery, outliers, pu, reports, rule_audit, sessions, traffic
 from clicksift.operators.classify import builtin_detectors, classify_rows
+from clicksift.operators.joins import broadcast_if_small
 from clicksift.plans import behaviour, discovery
 from clicksift.plans.workspace import checkpoint_dir, materialize, run_folder
 from clicksift.sinks.files import read_csv, write_csv_file, write_csv_folder, write_review
@@ -623,6 +624,15 @@ def behavioral_review(spark, folder, as_of: dt.date):
     write_review(review, run_folder(spark, "review") + "/review.csv")
     return review
 
+def review_evidence(spark, folder, as_of: dt.date):
+    """What is unusual about each session of the review list, and whether it
+    bought. The sessions' hits are written in time order under the run folder."""
+    m = _behaviour(spark, folder, as_of)
+    review = materialize(behaviour.review_list(m).select("session_id"))
+    hits = materialize(_session_hits(spark, folder, as_of).join(broadcast_if_small(review), "session_id", "left_semi"))
+    hits.orderBy("session_id", "ts", "event_id").write.parquet(run_folder(spark, "review") + "/hits.parquet")
+    bought = hits.groupBy("session_id").agg(F.count_if(F.col("event_type") == "purchase").alias("n_purchases"))
+    return outliers.score_evidence(m.matrix, review).join(bought, "session_id")
 
 
 # --- streams --------------------------------------------------------------------

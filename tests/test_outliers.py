@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from clicksift.operators.outliers import ecod_anomalies, ecod_scores, robust_scale
+from clicksift.operators.outliers import ecod_anomalies, ecod_scores, robust_scale, score_evidence
 from clicksift.operators.pu import pu_class_weights, stratified_split
 from clicksift.operators.ranks import cumulative_counts, exact_quantiles, value_counts
 from clicksift.operators.sessions import FEATURES
@@ -121,3 +121,25 @@ def test_ranks_of_many_keys(spark, buckets):
     assert len(own) > 1000
     for r in cumulative_counts(counts, "key", "value", buckets).collect():
         assert (r["cum_le"], r["n"]) == (2 * (own[r["key"]].index(r["value"]) + 1), 2 * len(own[r["key"]]))
+
+
+def plain_evidence(x, i):
+    """Feature, value, median and tail share of the main term of row ``i``'s largest sum."""
+    le, ge = (x <= x[i]).mean(axis=0), (x >= x[i]).mean(axis=0)
+    skewed_left = ((x - x.mean(axis=0)) ** 3).sum(axis=0) < 0
+    sides = [le, ge, np.where(skewed_left, le, ge)]
+    sums = [round(float(-np.log(share).sum()), 6) for share in sides]
+    share = sides[sums.index(max(sums))]
+    terms = [round(float(t), 6) for t in -np.log(share)]
+    j = terms.index(max(terms))
+    return FEATURES[j], x[i, j], float(np.median(x[:, j])), share[j]
+
+
+def test_evidence_names_the_main_term(spark, data):
+    rows = matrix(spark, data)
+    found = {r["session_id"]: tuple(r)[1:] for r in score_evidence(rows, rows.where("session_id < 's0150'")).collect()}
+    assert len(found) == 150
+    for i in range(150):
+        name, *numbers = plain_evidence(data, i)
+        assert found[f"s{i:04d}"][0] == name
+        assert found[f"s{i:04d}"][1:] == pytest.approx(tuple(numbers))

@@ -100,3 +100,13 @@ def test_row_caps(spark):
     assert [cap_rows(rows, n).count() for n in (None, 0, 7, 80)] == [50, 0, 7, 50]
     with pytest.raises(ValueError):
         cap_rows(rows, -1)
+
+
+def test_review_comes_with_evidence(spark, folder):
+    review = {r["session_id"] for r in queries.behavioral_review(spark, folder, AS_OF).collect()}
+    found = queries.review_evidence(spark, folder, AS_OF).collect()
+    assert {r["session_id"] for r in found} == review and len(found) == len(review) > 0
+    bought = {}
+    for h in queries._session_hits(spark, folder, AS_OF).collect():
+        bought[h["session_id"]] = bought.get(h["session_id"], 0) + (h["event_type"] == "purchase")
+    assert all(r["n_purchases"] == bought[r["session_id"]] and 0 < r["tail_share"] <= 1 for r in found)
