@@ -10,6 +10,10 @@ document, so their counts are broadcast. Any other pair holds a word that
 makes up less than ``1 / FREQUENT`` of the corpus. These pairs are exploded
 and counted in partitions by pair. Each then needs the count of one of its
 words: those of the ``COMMON`` words are broadcast, the others are joined.
+
+A pair is one number, so that Spark can sort pairs by radix: two common words
+are packed by their ranks, other pairs are a hash from which, given the first
+word, the second is found again.
 """
 
 from __future__ import annotations
@@ -19,19 +23,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksift.llm.words import ALPHANUMERIC, Words, hashed_words
 from clicksift.plans.workspace import materialize
 
-COMMON = 65_536
+COMMON = 262_144
 FREQUENT = 2048
 BACKOFF = 0.4
 BLOCK_BYTES = 2 << 20
 
 # Set in all hashes of words: as signed numbers they are negative, and ranks are not.
 _HASH = np.uint64(1 << 63)
+# How far the first word of a pair is rotated; odd, so that repeated words don't cancel out.
+_TURN = 21
 
 
 class _Common(NamedTuple):
@@ -55,11 +61,40 @@ class _Common(NamedTuple):
         last = (1 << bits) - 1
         return keys >> 2 * bits, word[keys >> bits & last], word[keys & last], times
 
+    def frequent_cells(self, words: Words) -> np.ndarray:
+        """``before * FREQUENT + word`` of every pair of two frequent words, repeats included."""
+        some = self.ranks < FREQUENT
+        hashes, ranks = self.hashes[some], self.ranks[some]
+        word = words.hashes | _HASH
+        at = np.minimum(np.searchsorted(hashes, word), len(hashes) - 1)
+        rank = np.where(hashes[at] == word, ranks[at], -1)
+        document = words.documents()
+        both = (np.minimum(rank[1:], rank[:-1]) >= 0) & (document[1:] == document[:-1])
+        return rank[:-1][both] * FREQUENT + rank[1:][both]
+
 
 def _are_frequent(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (np.minimum(before, word) >= 0) & (np.maximum(before, word) < FREQUENT)
 
 
+def _one_number(before: np.ndarray, word: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair as a number, and the first word where the number doesn't hold it.
+
+    That word is 0 and the number not negative only where both words are common."""
+    common = np.minimum(before, word) >= 0
+    first = before.view(np.uint64)
+    turned = (first << np.uint64(_TURN) | first >> np.uint64(64 - _TURN)).view(np.int64)
+    return np.where(common, before << bits | word, word ^ turned), np.where(common, 0, before)
+
+
+def _both_words(pair: Column, first: Column, bits: int) -> tuple[Column, Column]:
+    """The two words that :func:`_one_number` made a pair of."""
+    common = (first == 0) & (pair >= 0)
+    turned = F.shiftleft(first, _TURN).bitwiseOR(F.shiftrightunsigned(first, 64 - _TURN))
+    return (F.when(common, F.shiftright(pair, bits)).otherwise(first),
+            F.when(common, pair.bitwiseAND(F.lit((1 << bits) - 1))).otherwise(pair.bitwiseXOR(turned)))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in hashed_words(batch.column("text"), ALPHANUMERIC, block_bytes=BLOCK_BYTES):
@@ -82,10 +117,12 @@ def _most_frequent(counts: DataFrame, size: int) -> _Common:
         if left <= 0:
             break
     chosen = (level > least) | ((level == least) & (F.pmod("word", F.lit(1 << 20)) <= int(share * (1 << 20))))
-    rows = sorted(counts.where(chosen).collect(), key=lambda r: (-r["n"], r["word"]))
-    hashes = np.array([r["word"] for r in rows], np.int64).view(np.uint64)
+    rows = counts.where(chosen).select("word", "n").toArrow()
+    word, n = rows["word"].to_numpy(), rows["n"].to_numpy()
+    ranked = np.lexsort((word, -n))
+    hashes = word[ranked].view(np.uint64)
     order = np.argsort(hashes)
-    return _Common(hashes[order], order, np.array([r["n"] for r in rows], np.int64))
+    return _Common(hashes[order], order, n[ranked])
 
 
 def score_fluency(docs: DataFrame, text: str = "text", keep: list[str] | None = None, common: int = COMMON) -> DataFrame:
@@ -109,14 +146,13 @@ def score_fluency(docs: DataFrame, text: str = "text", keep: list[str] | None =
         return numbered.select("row", F.lit(0).cast("bigint").alias("n_words"), F.lit(None).cast("double").alias("score"))
     backoff = float(np.log(BACKOFF / (counts.agg(F.sum("n")).first()[0] + 1)))
     model = spark.sparkContext.broadcast(known)
+    bits = len(known.counts).bit_length()
 
     def count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(FREQUENT * FREQUENT, np.int64)
         for batch in batches:
             for words in hashed_words(batch.column("text"), ALPHANUMERIC, block_bytes=BLOCK_BYTES):
-                _, before, word, times = model.value.pairs(words)
-                some = _are_frequent(before, word)
-                np.add.at(counts, before[some] * FREQUENT + word[some], times[some])
+                np.add.at(counts, model.value.frequent_cells(words), 1)
         cell = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(counts[cell])], ["cell", "n"])
 
@@ -149,14 +185,16 @@ def score_fluency(docs: DataFrame, text: str = "text", keep: list[str] | None =
             for words in hashed_words(batch.column("text"), ALPHANUMERIC, block_bytes=BLOCK_BYTES):
                 owner, before, word, times = model.value.pairs(words)
                 rest = ~_are_frequent(before, word)
-                yield pa.RecordBatch.from_arrays([pa.array(before[rest]), pa.array(word[rest]), pa.array(nodes[words.first + owner[rest]]),
-                                                  pa.array(times[rest].astype(np.int32))], ["before", "word", "node", "times"])
+                pair, first = _one_number(before[rest], word[rest], bits)
+                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(first), pa.array(nodes[words.first + owner[rest]]),
+                                                  pa.array(times[rest].astype(np.int32))], ["pair", "first", "node", "times"])
 
     # A pair seen elsewhere needs the count of its first word, any other that of its second.
     seen = F.col("elsewhere") > 0
-    pairs = (texts.mapInArrow(explode_pairs, "before bigint, word bigint, node bigint, times int")
-             .withColumn("elsewhere", F.sum("times").over(Window.partitionBy("before", "word")) - F.col("times"))
-             .select("node", "times", "elsewhere", F.when(seen, F.col("before")).otherwise(F.col("word")).alias("needed")))
+    before, word = _both_words(F.col("pair"), F.col("first"), bits)
+    pairs = (texts.mapInArrow(explode_pairs, "pair bigint, first bigint, node bigint, times int")
+             .withColumn("elsewhere", F.sum("times").over(Window.partitionBy("pair")) - F.col("times"))
+             .select("node", "times", "elsewhere", F.when(seen, before).otherwise(word).alias("needed")))
     ranks = spark.createDataFrame(pa.table([pa.array(np.arange(len(known.counts))), pa.array(np.log(known.counts))], ["needed", "log"]))
     # A score is one part that is known here, plus or minus the logarithm of the count. Where a common word is
     # needed, both are added up by document at once. The name of the document, which is no word, then stands

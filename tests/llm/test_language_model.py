@@ -40,9 +40,9 @@ def test_scores_equal_plain_counts(spark, options):
 
 
 def test_rare_words_are_told_apart(spark):
-    """More distinct words than are common: a pair that no other document has is no evidence of fluency."""
+    """A pair that no other document has is no evidence of fluency, with more distinct words than are common."""
     docs = [(0, " ".join(f"w{i} w{i}" for i in range(70_000))), (1, "qa qb qc qd"), (2, "qa qb qc qd"), (3, "ra rb rc rd")]
-    found = {r["row"]["doc_id"]: r["score"] for r in score_fluency(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    found = {r["row"]["doc_id"]: r["score"] for r in score_fluency(spark.createDataFrame(docs, "doc_id long, text string"), common=30_000).collect()}
     assert found[1] == found[2] == pytest.approx(math.log(1 / 2))
     assert found[3] == pytest.approx(math.log(BACKOFF / (140_000 + 12 + 1)))
 
