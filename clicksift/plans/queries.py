@@ -38,6 +38,7 @@ from clicksift.sources.signatures import read_signatures as split_signatures
 from clicksift.sources.signatures import require_rules
 from clicksift.sources.tables import TableDirectory
 from clicksift.sources.uploads import user_agent_lines
+from clicksift.streaming import pace
 from clicksift.streaming import sessions as streaming_sessions
 from clicksift.streaming import verdicts as streaming_verdicts
 from clicksift.streaming.sources import flat_stream, table_stream
@@ -680,6 +681,16 @@ def stream_sessionize(spark, folder):
     return streaming_sessions.sessions(spark, f"{base}/sessions")
 
 
+def stream_fast_visitors(spark, folder):
+    """Minutes in which an unregistered visitor has over 20 hits on all sites together."""
+    t = tables(spark, folder)
+    base = run_folder(spark, "stream-pace")
+    hits = reduce(DataFrame.unionByName, [flat_stream(table_stream(t, table), site)
+                                          for site, table in hit_source.SITE_TABLES.items()])
+    _run_stream(pace.stream_fast_visitors(hits, _keys(spark, folder), f"{base}/sink", f"{base}/checkpoint", available_now=True))
+    return pace.fast_visitors(spark, f"{base}/sink")
+
+
 # --- delivery quality -------------------------------------------------------------
 
 def _deliveries(spark, folder) -> DataFrame:
