@@ -1,13 +1,15 @@
 """Streaming classification: a verdict for every arriving hit, and
 discovery of new bots as hits arrive.
 
-Both run as ``foreachBatch`` streams with exactly-once commits
-(:mod:`.commits`). The signature catalogue and the registry are read once
-when the stream starts.
+Both run as ``foreachBatch`` streams, and Spark repeats a batch that a crash
+interrupted. The signature catalogue and the registry are read once when the
+stream starts.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clicksift.functions.useragent import ua_key
 from clicksift.operators.classify import VERDICT_COLUMNS, builtin_detectors, classify, classify_rows
 from clicksift.plans.workspace import materialize
-from clicksift.streaming.commits import commit, read_part
+from clicksift.sources.tables import filesystem
 
 HIT_VERDICT_SCHEMA = T.StructType([
     T.StructField("hit_id", T.LongType()), T.StructField("timestamp", T.TimestampType()),
@@ -41,27 +43,38 @@ def _start(stream: DataFrame, handler, checkpoint: str, output_mode: str, availa
     return writer.start()
 
 
+def _whole_outputs(spark: SparkSession, folders: str) -> list[str]:
+    """Those of the folders matching ``folders`` that Spark has marked as completely written."""
+    fs, marks = filesystem(spark, f"{folders}/_SUCCESS")
+    return [str(mark.getPath().getParent()) for mark in fs.globStatus(marks) or []]
+
+
 def stream_classify_hits(hits: DataFrame, rules: DataFrame, sink: str, checkpoint: str, min_votes: int = 1,
                          ua_col: str = "useragent", available_now: bool = False,
                          processing_time: str | None = None) -> StreamingQuery:
     """Append ``hit_id, timestamp, useragent`` plus the verdict of every
     arriving hit to ``sink``. Each batch classifies its distinct UA strings
-    once and joins the verdicts back."""
+    once and joins the verdicts back.
+
+    Every try at a batch writes to a new folder below that of the batch. A batch
+    with a whole output isn't written again, and :func:`classified_hits` reads
+    whole outputs only."""
     detectors, categorizer = builtin_detectors(rules)
     rows = hits.select("hit_id", "timestamp", F.col(ua_col).alias("useragent"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out = classify_rows(batch, "useragent", min_votes=min_votes, detectors=detectors,
-                            categorizer=categorizer)
-        commit(batch.sparkSession, sink, batch_id,
-               {"verdicts": out.select("hit_id", "timestamp", "useragent", *VERDICT_COLUMNS)})
+        if not _whole_outputs(batch.sparkSession, f"{sink}/{batch_id}/*"):
+            out = classify_rows(batch, "useragent", min_votes=min_votes, detectors=detectors,
+                                categorizer=categorizer)
+            out.select("hit_id", "timestamp", "useragent", *VERDICT_COLUMNS).write.parquet(f"{sink}/{batch_id}/{uuid.uuid4().hex}")
 
     return _start(rows, handle, checkpoint, "append", available_now, processing_time)
 
 
 def classified_hits(spark: SparkSession, sink: str) -> DataFrame:
-    """Every committed hit verdict."""
-    return read_part(spark, sink, "verdicts", HIT_VERDICT_SCHEMA).drop("batch_id")
+    """Every hit verdict so far, each once."""
+    outputs = _whole_outputs(spark, f"{sink}/*/*")
+    return spark.read.schema(HIT_VERDICT_SCHEMA).parquet(*outputs) if outputs else spark.createDataFrame([], HIT_VERDICT_SCHEMA)
 
 
 def stream_new_bots(hits: DataFrame, known_keys: DataFrame, rules: DataFrame, sink: str, checkpoint: str,
@@ -70,8 +83,8 @@ def stream_new_bots(hits: DataFrame, known_keys: DataFrame, rules: DataFrame, si
     """Discover new bots as hits arrive (``useragent`` and ``timestamp``
     columns). A stateful aggregate keeps, per UA key outside the registry,
     its smallest spelling and first time seen; every batch classifies the
-    keys whose entry changed and commits them. :func:`new_bots` reads the
-    latest entry of each key. The registry is read once, at the start."""
+    keys whose entry changed and appends them to ``sink``. :func:`new_bots` reads
+    the latest entry of each key. The registry is read once, at the start."""
     detectors, categorizer = builtin_detectors(rules)
     keyed = (hits.where(F.col("useragent").isNotNull())
              .select(ua_key(F.col("useragent")).alias("ua_key"), "useragent", "timestamp")
@@ -80,22 +93,22 @@ def stream_new_bots(hits: DataFrame, known_keys: DataFrame, rules: DataFrame, si
     latest = new.groupBy("ua_key").agg(F.min("useragent").alias("User_agent"),
                                        F.min("timestamp").alias("first_seen"))
 
+    hits.sparkSession.createDataFrame([], NEW_BOT_SCHEMA).write.mode("ignore").parquet(sink)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Both minima only ever fall, so an entry that was committed before is unchanged.
-        seen = read_part(batch.sparkSession, sink, "keys", NEW_BOT_SCHEMA)
+        # Both minima only ever fall, so an entry that was written before is unchanged.
+        seen = batch.sparkSession.read.schema(NEW_BOT_SCHEMA).parquet(sink)
         same = [batch[c].eqNullSafe(seen[c]) for c in ("ua_key", "User_agent", "first_seen")]
         verdicts = classify(batch.join(seen, same, "left_anti"), "User_agent", detectors, min_votes, categorizer)
-        commit(batch.sparkSession, sink, batch_id,
-               {"keys": verdicts.select("ua_key", "User_agent", "is_bot", "category", "first_seen")})
+        verdicts.select("ua_key", "User_agent", "is_bot", "category", "first_seen").write.mode("append").parquet(sink)
 
     return _start(latest, handle, checkpoint, "update", available_now, processing_time)
 
 
 def new_bots(spark: SparkSession, sink: str) -> DataFrame:
-    """One row per new bot key from the latest committed entry of the key."""
-    rows = read_part(spark, sink, "keys", NEW_BOT_SCHEMA)
-    latest = rows.groupBy("ua_key").agg(F.max_by(F.struct("User_agent", "is_bot", "category", "first_seen"),
-                                                 F.col("batch_id")).alias("r"))
+    """One row per new bot key from the latest entry of the key: that with the smallest spelling and time."""
+    rows = spark.read.schema(NEW_BOT_SCHEMA).parquet(sink)
+    latest = rows.groupBy("ua_key").agg(F.min(F.struct("User_agent", "first_seen", "is_bot", "category")).alias("r"))
     return (latest.where(F.col("r.is_bot"))
             .select(F.col("r.User_agent").alias("User_agent"), F.col("r.category").alias("category"),
                     F.col("r.first_seen").alias("first_seen")))
