@@ -3,9 +3,9 @@
 Sessionization splits each visitor's hits at silences longer than ``gap``
 whole seconds. A plain window partitioned by visitor would put all hits of
 one visitor in one task, and the heaviest visitors are bots that may hold a
-third of all hits. So the timeline of each heavy visitor is cut into short
-time buckets (a visitor is heavy above ``heavy_visitor_hits`` hits, found by
-a pre-aggregated count; every other visitor is one bucket):
+third of all hits. So only ordinary visitors get one. The timeline of each heavy
+visitor (above ``heavy_visitor_hits`` hits, found by a pre-aggregated count) is
+cut into short time buckets:
 
 1. a window partitioned by ``(visitor, bucket)`` gives the gap to the previous
    hit inside the bucket and a running count of session starts;
@@ -14,7 +14,7 @@ a pre-aggregated count; every other visitor is one bucket):
    across the bucket edge and the number of sessions before the bucket;
 3. the summary joins back on ``(visitor, bucket)``.
 
-Every step partitions by ``(visitor, bucket)`` or runs on the summaries, so a
+Each of these steps partitions by ``(visitor, bucket)`` or runs on the summaries, so a
 hot visitor is spread over as many tasks as it has buckets.
 """
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clicksift.functions.useragent import ua_key
 from clicksift.operators.joins import broadcast_if_small
+from clicksift.plans.workspace import materialize
 
 DEFAULT_GAP_SECONDS = 1800
 # Visitors above this many hits are windowed in time buckets of their own.
@@ -49,17 +50,20 @@ def whole_seconds(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("bigint")
 
 
-def _buckets(hits: DataFrame, sec: Column, bucket_seconds: int | None, heavy_visitor_hits: int,
-             heavy_bucket_seconds: int) -> DataFrame:
-    if bucket_seconds is not None:
-        return hits.withColumn("__bucket", F.floor(sec / F.lit(bucket_seconds)))
-    heavy = (hits.groupBy("visitor_id").agg(F.count(F.lit(1)).alias("__n"))
-             .where(F.col("__n") > heavy_visitor_hits)
-             .orderBy(F.desc("__n"), F.asc("visitor_id")).limit(MAX_HEAVY_VISITORS)
-             .select("visitor_id", F.lit(True).alias("__heavy")))
-    marked = hits.join(F.broadcast(heavy), "visitor_id", "left")
-    bucket = F.when(F.col("__heavy"), F.floor(sec / F.lit(heavy_bucket_seconds))).otherwise(F.lit(0))
-    return marked.withColumn("__bucket", bucket.cast("bigint")).drop("__heavy")
+def _with_sessions(hits: DataFrame, gap: int, flags: Column) -> DataFrame:
+    """Add the new-session flag and the session id to hits with ``gap_seconds``;
+    ``flags`` is the number of the visitor's sessions up to each hit."""
+    starts = F.col("gap_seconds").isNull() | (F.col("gap_seconds") > gap)
+    return (hits.withColumn("new_session_flag", F.when(starts, 1).otherwise(0).cast("int"))
+            .withColumn("session_id", F.concat(F.col("visitor_id"), F.lit("_"), flags.cast("string"))))
+
+
+def _in_one_window(hits: DataFrame, gap: int) -> DataFrame:
+    """Sessions of visitors whose hits fit into one task each: a single shuffle."""
+    order = Window.partitionBy("visitor_id").orderBy("ts", "event_id")
+    sec = whole_seconds(F.col("ts"))
+    return _with_sessions(hits.withColumn("gap_seconds", (sec - F.lag(sec).over(order)).cast("bigint")), gap, F.sum("new_session_flag").over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
 
 def sessionize(hits: DataFrame, gap: int = DEFAULT_GAP_SECONDS, bucket_seconds: int | None = None,
@@ -78,9 +82,20 @@ def sessionize(hits: DataFrame, gap: int = DEFAULT_GAP_SECONDS, bucket_seconds:
     ``heavy_bucket_seconds``. The result is the same either way."""
     if gap < 0 or (bucket_seconds is not None and bucket_seconds <= 0) or heavy_bucket_seconds <= 0:
         raise ValueError("gap must be >= 0 and bucket widths > 0")
-    sec = whole_seconds(F.col("ts"))
-    h = _buckets(hits.withColumn("__sec", sec), F.col("__sec"), bucket_seconds, heavy_visitor_hits,
-                 heavy_bucket_seconds)
+    if bucket_seconds is not None:
+        return _in_buckets(hits, gap, bucket_seconds)
+    heavy = materialize(hits.groupBy("visitor_id").count().where(F.col("count") > heavy_visitor_hits)
+                        .orderBy(F.desc("count"), "visitor_id").limit(MAX_HEAVY_VISITORS).select("visitor_id"))
+    if heavy.isEmpty():
+        return _in_one_window(hits, gap)
+    rest = hits.join(F.broadcast(heavy), "visitor_id", "left_anti")
+    return _in_one_window(rest, gap).unionByName(
+        _in_buckets(hits.join(F.broadcast(heavy), "visitor_id", "left_semi"), gap, heavy_bucket_seconds))
+
+
+def _in_buckets(hits: DataFrame, gap: int, bucket_seconds: int) -> DataFrame:
+    """Sessions of visitors whose hits are spread over many tasks, by time."""
+    h = hits.withColumn("__sec", whole_seconds(F.col("ts"))).withColumn("__bucket", F.floor(F.col("__sec") / F.lit(bucket_seconds)))
     w_in = Window.partitionBy("visitor_id", "__bucket").orderBy("ts", "event_id")
     h = (h.withColumn("__in_gap", F.col("__sec") - F.lag("__sec").over(w_in))
          .withColumn("__in_flag", F.coalesce((F.col("__in_gap") > gap).cast("int"), F.lit(0)))
@@ -101,12 +116,7 @@ def sessionize(hits: DataFrame, gap: int = DEFAULT_GAP_SECONDS, bucket_seconds:
     joined = h.join(summary, ["visitor_id", "__bucket"])
     gap_seconds = F.coalesce(F.col("__in_gap"), F.col("__first_gap"))
     number = F.col("__before") + F.col("__first_flag") + F.col("__in_run")
-    out = (joined
-           .withColumn("gap_seconds", gap_seconds.cast("bigint"))
-           .withColumn("new_session_flag",
-                       F.when(F.col("gap_seconds").isNull() | (F.col("gap_seconds") > gap), 1)
-                       .otherwise(0).cast("int"))
-           .withColumn("session_id", F.concat(F.col("visitor_id"), F.lit("_"), number.cast("string"))))
+    out = _with_sessions(joined.withColumn("gap_seconds", gap_seconds.cast("bigint")), gap, number)
     return out.drop("__sec", "__bucket", "__in_gap", "__in_flag", "__in_run",
                     "__first_gap", "__first_flag", "__before")
 

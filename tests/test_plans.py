@@ -25,17 +25,27 @@ def test_lookback_reaches_the_scan(spark, tables_root):
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in text
 
 
-def test_sessions_never_window_over_a_whole_visitor_of_hits(spark, tables_root):
-    text = plan(queries.sessionize(spark, f"{tables_root}/sf0.001", AS_OF))
-    assert "BroadcastHashJoin" in text  # heavy visitors are marked map-side
+def test_sessions_never_window_over_a_whole_heavy_visitor(spark, tables_root):
+    from clicksift.operators.sessions import sessionize
+    from clicksift.sources.hits import flatten_hits
+
+    hits = flatten_hits(spark.read.parquet(f"{tables_root}/sf0.001/web_hits.parquet")).where("visitor_id is not null")
+    text = plan(sessionize(hits, heavy_visitor_hits=100))
+    # Heavy visitors are told apart map-side: the window by visitor gets the hits of all others only.
+    joins = [line for line in text.splitlines() if "BroadcastHashJoin" in line]
+    assert any("LeftAnti" in j for j in joins) and any("LeftSemi" in j for j in joins)
     windows = [line for line in text.splitlines() if "Window [" in line]
-    assert windows
-    # Windows over hits are partitioned by (visitor, time bucket); only the
+    # Windows over heavy visitors' hits are partitioned by (visitor, time bucket); only the
     # per-bucket summaries are windowed by visitor alone.
     over_hits = [w for w in windows if "lag(__sec" in w or "__in_flag" in w]
     assert over_hits and all("__bucket" in w for w in over_hits)
 
 
+def test_sessions_of_ordinary_visitors_shuffle_once(spark, tables_root):
+    text = plan(queries.sessionize(spark, f"{tables_root}/sf0.001", AS_OF))
+    assert text.count("Exchange hashpartitioning") == 1 and "Join" not in text
+
+
 def test_scan_reads_only_needed_columns(spark, tables_root):
     text = plan(queries.distinct_user_agents(spark, f"{tables_root}/sf0.001", AS_OF))
     assert "ReadSchema: struct<timestamp:timestamp,_ridgeline:struct<device:struct<useragent:string>>>" in text
