@@ -165,6 +165,28 @@ def test_stored_classifier_is_fitted_once(spark, labelled, scratch, monkeypatch)
         behaviour.score_behaviour(labelled.where("n_hits > 1"), params=few, store=scratch).model
 
 
+def test_many_training_rows_are_merged(spark, monkeypatch):
+    names = ["size", "pace", "same"]
+    high = F.col("id") % 10 == 0
+    rows = spark.range(20_000).select(
+        F.col("id").cast("string").alias("session_id"), high.cast("int").alias("known_bot_by_ua"), F.lit(False).alias("is_test"),
+        (F.rand(1) + F.when(high, 0.9).otherwise(0.0)).alias("size"), F.rand(2).alias("pace"), F.lit(1.0).alias("same")).checkpoint()
+    train = rows.withColumns({"label": F.col("known_bot_by_ua").cast("double"), "weight": F.lit(0.5)})
+    merged = pu.merge_similar(train, names, values_per_class=8).groupBy("label").agg(F.count("*"), F.sum("weight")).collect()
+    assert {r[0]: r[2] for r in merged} == {0.0: 9_000, 1.0: 1_000}
+    assert all(r[1] <= 16 * 16 for r in merged)
+    seen = []
+    fit = pu.GBTClassifier.fit
+    monkeypatch.setattr(pu.GBTClassifier, "fit", lambda self, data: seen.append(data.count()) or fit(self, data))
+    monkeypatch.setattr(pu, "MAX_EXACT_ROWS", 10_000)
+    matrix = rows.select("session_id", *names)
+    model = pu.fit_pu_classifier(matrix, rows.select("session_id", "known_bot_by_ua", "is_test"), BoostingParams(rounds=3), features=names)
+    assert seen[0] < 2_500
+    scored = pu.score_sessions(matrix, rows, model, features=names).join(rows.select("session_id", "size"), "session_id")
+    low, top = (scored.where(c).agg(F.min("bot_proba"), F.max("bot_proba")).first() for c in ("size < 0.8", "size > 1.1"))
+    assert low[1] < 0.5 < top[0]
+
+
 def test_importances_add_up(spark, labelled):
     m = behaviour.score_behaviour(labelled, params=BoostingParams(rounds=3))
     found = pu.feature_importances(spark, m.model).collect()
