@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 
 from clicksift.sources.hits import utc_day
 
+# Deliveries that one task groups by hit id; nearly every one is a group of its own.
+DELIVERIES_PER_TASK = 250_000
 
-def resent_hits(hits: DataFrame) -> DataFrame:
+
+def resent_hits(hits: DataFrame, deliveries_per_task: int = DELIVERIES_PER_TASK) -> DataFrame:
     """Per site and hit id delivered more than once: how many deliveries,
     how many of them differ in ingest time, and the delay between the first
-    and the last delivery. Input: ``site, event_id, ingest_ts`` rows."""
-    per_hit = hits.groupBy("site", F.col("event_id").alias("hit_id")).agg(
+    and the last delivery. Input: ``site, event_id, ingest_ts`` rows.
+
+    The number of tasks grows with that of deliveries, so the memory of each doesn't."""
+    tasks = hits.count() // deliveries_per_task + 1
+    dealt = hits.select("site", F.col("event_id").alias("hit_id"), "ingest_ts").repartition(tasks, "site", "hit_id")
+    per_hit = dealt.groupBy("site", "hit_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.countDistinct("ingest_ts").alias("distinct_ingests"),
         F.min("ingest_ts").alias("first_ingest"),

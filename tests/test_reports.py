@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clicksift.functions.useragent import ua_key
 from clicksift.operators import outliers, reports
+from clicksift.operators.delivery import resent_hits
 from clicksift.operators.ranks import approx_quantiles
 from clicksift.plans import queries
 
@@ -123,3 +124,14 @@ def test_disguised_candidates_with_fixed_scores(spark):
     assert got == ["s3"]
     assert [r.session_id for r in reports.disguised_candidates(features, scores, proba, cutoff=0.5).collect()] == \
         ["s3", "s4", "s7"]
+
+
+def test_resent_hits_are_dealt_to_more_tasks_as_deliveries_grow(spark):
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") % 3)
+    once = spark.range(100).select(F.lit("web").alias("site"), F.col("id").alias("event_id"), at.alias("ingest_ts"))
+    late = once.where("event_id < 7").withColumn("ingest_ts", F.col("ingest_ts") + F.expr("interval 5 seconds"))
+    hits = once.unionByName(late).unionByName(late.where("event_id = 3"))
+    found = resent_hits(hits, deliveries_per_task=10)
+    assert found.rdd.getNumPartitions() == 11
+    assert {(r.hit_id, r.deliveries, r.distinct_ingests, r.resend_delay_seconds) for r in found.collect()} == {
+        (i, 3 if i == 3 else 2, 2, 5.0) for i in range(7)}
