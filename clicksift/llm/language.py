@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ SAMPLE_DOCUMENTS = 1_500
 MIN_SHARE = 0.01
 CELLS_BITS = 20
 HASHES = 2
+# Documents judged and handed back at a time.
+SLICE_ROWS = 500
 UNKNOWN = "und"
 
 _BLANK = 0x20
@@ -141,15 +144,18 @@ def identify_language(docs: DataFrame, model: LanguageFilter, text: str = "text"
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array(shared.value.languages or [UNKNOWN], pa.string())
-        for batch in batches:
-            best, score = language_scores(batch.column("text"), shared.value) if shared.value.languages else (
-                np.zeros(len(batch), np.int64), np.zeros(len(batch)))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("lettered"), names.take(pa.array(best)),
+        for part in (batch.slice(i, SLICE_ROWS) for batch in batches for i in range(0, len(batch), SLICE_ROWS)):
+            best, score = np.zeros(len(part), np.int64), np.zeros(len(part))
+            if shared.value.languages:
+                # Whole rows hold their text already; a second column of texts would double what is sent.
+                texts = pc.struct_field(part.column("row"), [place]).cast(pa.string()).fill_null("")
+                best, score = language_scores(pc.binary_join_element_wise(" ", texts, " ", ""), shared.value)
+            yield pa.RecordBatch.from_arrays([part.column("row"), part.column("lettered"), names.take(pa.array(best)),
                                               pa.array(score)], ["row", "lettered", "lang_pred", "score"])
 
+    place = docs.columns.index(text)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("lettered"),
-                       _padded(F.col(text)).alias("text"))
-    found = rows.mapInArrow(judge, rows.drop("text").schema.add("lang_pred", "string").add("score", "double"))
+                       F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+    found = rows.mapInArrow(judge, rows.select("row", "lettered").schema.add("lang_pred", "string").add("score", "double"))
     return found.select("row", F.when(F.col("lettered"), F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
                         F.when(F.col("lettered"), F.col("score")).otherwise(0.0).alias("score"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from clicksift.llm.language import fit_language_filter, identify_language
+from clicksift.llm.language import CELLS_BITS, LanguageFilter, fit_language_filter, identify_language
 from clicksift.llm.quality import fit_quality, score_quality
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "ren"], "bb": ["sch", "ung", "ver", "ö"], "cc": ["eau", "ille", "qué", "oi"]}
@@ -56,3 +58,19 @@ def test_quality_of_odd_texts(spark):
     odd = spark.createDataFrame([(None, 1), ("", 2), ("same", 3), ("same", 3)], "text string, row int")
     assert [r["score"] for r in score_quality(odd, fit_quality(empty)).collect()] == [0.5] * 4
     assert score_quality(empty, fit_quality(odd.withColumnRenamed("row", "quality").where("quality = 1"))).count() == 0
+
+
+def test_language_handles_few_texts_at_a_time(spark, monkeypatch):
+    sent, frame = [], type(spark.range(1))
+    send = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda self, f, schema: sent.append((self.columns, f)) or send(self, f, schema))
+    docs = spark.range(1).selectExpr("id", "'some text' AS text")
+    identify_language(docs, LanguageFilter(["aa"], np.ones((1 << CELLS_BITS, 1), np.uint64), np.zeros(1)))
+    (columns, judge), = sent
+    assert columns == ["row", "lettered"]
+    rows = pa.array([{"id": i, "text": None if i % 7 == 0 else "some text"} for i in range(1_200)])
+    parts = list(judge([pa.RecordBatch.from_arrays([rows, pa.array([True] * 1_200)], columns)]))
+    assert max(map(len, parts)) <= 500
+    found = pa.Table.from_batches(parts).to_pydict()
+    assert found["row"] == rows.to_pylist()
+    assert found["score"] == [float(i % 7 > 0) for i in range(1_200)]
